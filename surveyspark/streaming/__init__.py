@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+Survey record files arrive as complete deliveries, so every job in this
+package is a batch job over whole tables.  No analysis here needs watermarks
+or streaming state; this subpackage is intentionally empty.
+"""
