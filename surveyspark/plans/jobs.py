@@ -327,3 +327,135 @@ def women_anemia_by_region(spark, tables_dir):
     t = _tables(spark, tables_dir)
     women = P.build_population(t, WOMEN, persist=False)
     return X.weighted_prevalence(women, "anemic", "region", WOMEN.weight)
+
+
+# ----------------------------------------------------------------------------
+# Collinearity and models
+# ----------------------------------------------------------------------------
+
+from surveyspark.operators import collinearity as _C  # noqa: E402
+from surveyspark.operators import forest as _FO  # noqa: E402
+from surveyspark.plans import analysis as _A  # noqa: E402
+from surveyspark.plans.spec import EXAMPLE_RUNS  # noqa: E402
+
+_KEY = ["survey_id", "population", "outcome"]
+
+
+def correlation_matrix(spark, tables_dir):
+    _, _, pops = _populations(spark, tables_dir)
+    return _A.correlations(pops, DEFAULT_STUDY).select(
+        "survey_id", "population", "var1", "var2", "r", "n"
+    )
+
+
+def collinear_pairs(spark, tables_dir, threshold: float = DEFAULT_STUDY.collinearity_threshold):
+    _, _, pops = _populations(spark, tables_dir)
+    return _C.collinear_pairs(_A.correlations(pops, DEFAULT_STUDY), threshold).select(
+        "survey_id", "population", "var1", "var2", "r"
+    )
+
+
+def _battery(spark, tables_dir, profile: bool = True):
+    _, _, pops = _populations(spark, tables_dir)
+    return _A.run_fits(spark, pops, DEFAULT_STUDY, profile=profile)
+
+
+def logit_unweighted(spark, tables_dir):
+    fits = _battery(spark, tables_dir, profile=False)
+    c = fits.coefficients.where(F.col("section") == "Unweighted").join(fits.specs, "spec_id")
+    return c.select(
+        *_KEY, "term", "term_order", "estimate", "std_error", "statistic", "p_value", "n"
+    )
+
+
+def logit_profile_ci(spark, tables_dir):
+    fits = _battery(spark, tables_dir)
+    c = fits.coefficients.where(F.col("section") == "Unweighted").join(fits.specs, "spec_id")
+    return c.select(*_KEY, "term", "conf_low", "conf_high")
+
+
+def logit_survey(spark, tables_dir):
+    fits = _battery(spark, tables_dir, profile=False)
+    c = fits.coefficients.where(F.col("section") == "Weighted").join(fits.specs, "spec_id")
+    return c.select(
+        *_KEY, "term", "term_order", "estimate", "std_error", "statistic", "p_value", "n",
+        "df", "conf_low", "conf_high",
+    )
+
+
+def lonely_psu(spark, tables_dir):
+    fits = _battery(spark, tables_dir, profile=False)
+    return fits.lonely.join(fits.specs, "spec_id").select(*_KEY, "term", "rule", "std_error")
+
+
+def odds_ratio_table(spark, tables_dir):
+    from surveyspark.plans.models import ODDS_RATIO_COLUMNS
+
+    return _battery(spark, tables_dir).battery.select(*ODDS_RATIO_COLUMNS)
+
+
+def regression_battery(spark, tables_dir):
+    return _battery(spark, tables_dir).battery.select(
+        *_KEY, "section", "term", "estimate", "std_error", "p_value", "conf_low", "conf_high",
+        "stars", "n", "table_name",
+    )
+
+
+def univariable_screen(spark, tables_dir):
+    _, _, pops = _populations(spark, tables_dir)
+    fits = _A.run_fits(spark, pops, DEFAULT_STUDY, battery=False, univariable=True)
+    return fits.univariable.select(
+        *_KEY, "exposure", "section", "term", "estimate", "std_error", "p_value",
+        "conf_low", "conf_high", "n", F.col("table_name").alias("outcome_table"),
+    )
+
+
+_SENS_COLUMNS = (
+    "survey_id", "run_key", "run_label", "population", "outcome", "section", "term",
+    "estimate", "std_error", "p_value", "n",
+)
+
+
+def sensitivity_auto(spark, tables_dir):
+    _, _, pops = _populations(spark, tables_dir)
+    fits = _A.run_fits(spark, pops, DEFAULT_STUDY, battery=False, auto=True)
+    if fits.sensitivity is None:
+        return _empty_like(spark, _SENS_COLUMNS)
+    return fits.sensitivity.select(*_SENS_COLUMNS)
+
+
+def sensitivity_manual(spark, tables_dir, runs=EXAMPLE_RUNS):
+    _, _, pops = _populations(spark, tables_dir)
+    fits = _A.run_fits(spark, pops, DEFAULT_STUDY, battery=False, manual=tuple(runs))
+    return fits.sensitivity.select(*_SENS_COLUMNS)
+
+
+def _empty_like(spark, columns):
+    from pyspark.sql import types as T
+
+    longs = {"n"}
+    doubles = {"estimate", "std_error", "p_value"}
+    fields = [
+        T.StructField(c, T.LongType() if c in longs else T.DoubleType() if c in doubles
+                      else T.StringType())
+        for c in columns
+    ]
+    return spark.createDataFrame([], T.StructType(fields))
+
+
+def term_labels(spark, tables_dir):
+    from surveyspark.functions.text import term_label
+
+    odds = _battery(spark, tables_dir, profile=False).battery
+    terms = odds.where(F.col("term") != "(Intercept)").select("term").distinct()
+    return terms.select("term", term_label(F.col("term")).alias("label"))
+
+
+def forest_table(spark, tables_dir, x_min: float | None = None, x_max: float | None = None):
+    odds = _battery(spark, tables_dir, profile=False).battery
+    return _FO.forest_table(odds, x_min, x_max)
+
+
+def forest_axis(spark, tables_dir):
+    odds = _battery(spark, tables_dir, profile=False).battery
+    return _FO.forest_axis(_FO.forest_table(odds))

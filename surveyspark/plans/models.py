@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from surveyspark.functions.text import ci_text, stars
 from surveyspark.operators.logit import FitSpec
 from surveyspark.plans.spec import ModelSpec, SensitivityRun, Study
 
@@ -86,27 +87,6 @@ def spec_table(spark: SparkSession, specs: list[FitSpec]) -> DataFrame:
     return spark.createDataFrame(rows, _SPEC_SCHEMA)
 
 
-def stars(p: Column) -> Column:
-    return (
-        F.when(p < 0.001, F.lit("***"))
-        .when(p < 0.01, F.lit("**"))
-        .when(p < 0.05, F.lit("*"))
-        .otherwise(F.lit(""))
-    )
-
-
-def _short(x: Column) -> Column:
-    """Round half-even to 2 decimals and drop trailing zeros: 0.50 -> 0.5, 2.00 -> 2."""
-    return F.regexp_replace(F.format_string("%.2f", F.bround(x, 2)), r"\.?0+$", "")
-
-
-def ci_text(lo: Column, hi: Column) -> Column:
-    return F.when(
-        lo.isNotNull() & hi.isNotNull(),
-        F.concat(F.lit("("), _short(lo), F.lit(", "), _short(hi), F.lit(")")),
-    )
-
-
 def table_name(population_label: Column, outcome: Column, analysis: str = "Regression") -> Column:
     return F.concat(population_label, F.lit(f" - {analysis} - "), outcome)
 

@@ -269,3 +269,13 @@ class Study:
 
 
 DEFAULT_STUDY = Study()
+
+
+# An example user-defined run: rural households only, so residence is dropped.
+RURAL_ONLY = SensitivityRun(
+    key="rural_only",
+    label="Rural households only",
+    filters={"women": "urban = 0", "children": "urban = 0"},
+    drop={"women": ("urban",), "children": ("urban",)},
+)
+EXAMPLE_RUNS = (RURAL_ONLY,)
