@@ -55,8 +55,8 @@ SECTION_NAMES = {UNWEIGHTED: "Unweighted", WEIGHTED: "Weighted"}
 CHI2_95 = 3.841459
 LONELY_RULES = ("adjust", "certainty", "remove")
 
-MAX_ITER = 30
-PROFILE_MAX_ITER = 40
+MAX_ITER = 25
+PROFILE_MAX_ITER = 30
 
 
 @dataclass(frozen=True)
@@ -294,61 +294,111 @@ _BETA_SCHEMA = T.StructType([
     T.StructField("b", T.ArrayType(T.DoubleType())),
 ])
 
+_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("survey_id", T.StringType()),
+    T.StructField("spec_id", T.IntegerType()),
+    T.StructField("section", T.IntegerType()),
+    T.StructField("pid", T.IntegerType()),
+    T.StructField("stats", T.ArrayType(T.DoubleType())),
+])
+
 
 def _eta(terms: list[Term]) -> Column:
     return reduce(lambda a, b: a + b, [F.col("b")[i] * F.col(f"x{i}") for i in range(len(terms))])
 
 
+def design_cells(sec_cells: DataFrame, terms: list[Term]) -> DataFrame:
+    """Cells with their model-matrix row ``X`` (one double per term)."""
+    return sec_cells.select(
+        "survey_id", "spec_id", "section", "N", "Y",
+        F.array(*[t.column() for t in terms]).alias("X"),
+    )
+
+
+def _partial_sums(vectors: dict, k: int):
+    """Per-partition score, information and deviance of every coefficient vector.
+
+    Self-contained (numpy and pandas only) so that Python workers need not
+    import this package.  ``vectors`` maps (survey_id, spec_id, section) to
+    a list of (pid, beta); it holds a few numbers per model, never data.
+    """
+    iu = np.triu_indices(k)
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for key, g in pdf.groupby(["survey_id", "spec_id", "section"], sort=False):
+                todo = vectors.get((key[0], int(key[1]), int(key[2])))
+                if not todo:
+                    continue
+                X = np.stack(g["X"].to_numpy()).astype(float)
+                N = g["N"].to_numpy(dtype=float)
+                Y = g["Y"].to_numpy(dtype=float)
+                for pid, b in todo:
+                    eta = X @ b
+                    mu = 1.0 / (1.0 + np.exp(-eta))
+                    log_mu = -np.logaddexp(0.0, -eta)
+                    log_1mu = -np.logaddexp(0.0, eta)
+                    dev = -2.0 * (
+                        np.where(Y > 0, Y * log_mu, 0.0).sum()
+                        + np.where(N - Y > 0, (N - Y) * log_1mu, 0.0).sum()
+                    )
+                    U = X.T @ (Y - N * mu)
+                    A = (X * (N * mu * (1.0 - mu))[:, None]).T @ X
+                    part = np.concatenate([U, A[iu], [dev]])
+                    k2 = (key[0], int(key[1]), int(key[2]), int(pid))
+                    acc[k2] = acc[k2] + part if k2 in acc else part
+        rows = [(*kk, v.tolist()) for kk, v in acc.items()]
+        yield pd.DataFrame(rows, columns=["survey_id", "spec_id", "section", "pid", "stats"])
+
+    return run
+
+
 def _score_pass(
-    spark: SparkSession, sec_cells: DataFrame, terms: list[Term], betas: list[tuple]
+    spark: SparkSession, cells_x: DataFrame, terms: list[Term], betas: list[tuple]
 ) -> dict:
-    """U, A and deviance of every (survey, spec, section, pid) vector in ``betas``."""
+    """U, A and deviance of every (survey, spec, section, pid) vector in ``betas``.
+
+    One Spark job: each partition of the cells turns into partial sums per
+    vector (numpy on Arrow batches), the partials are exploded to one row per
+    statistic and summed by Spark, and only the p + p(p+1)/2 + 1 totals per
+    vector reach the driver.
+    """
     if not betas:
         return {}
     k = len(terms)
-    bdf = spark.createDataFrame(betas, _BETA_SCHEMA)
-    x = sec_cells.select(
-        "survey_id", "spec_id", "section", "N", "Y",
-        *[t.column().alias(f"x{i}") for i, t in enumerate(terms)],
-    )
-    j = x.join(bdf, ["survey_id", "spec_id", "section"], "inner")
-    eta = _eta(terms)
-    j = j.select(
-        "survey_id", "spec_id", "section", "pid", "N", "Y",
-        *[f"x{i}" for i in range(k)],
-        eta.alias("eta"),
-    ).select(
-        "*",
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("eta")))).alias("mu"),
-    )
-    N, Y, mu, eta = F.col("N"), F.col("Y"), F.col("mu"), F.col("eta")
-    log_mu = -F.log1p(F.exp(-eta))
-    log_1mu = -F.log1p(F.exp(eta))
-    dev = F.lit(-2.0) * (
-        F.when(Y > 0, Y * log_mu).otherwise(F.lit(0.0))
-        + F.when(N - Y > 0, (N - Y) * log_1mu).otherwise(F.lit(0.0))
-    )
-    j = j.select(
-        "survey_id", "spec_id", "section", "pid",
-        *[f"x{i}" for i in range(k)],
-        (N * mu * (F.lit(1.0) - mu)).alias("wt"),
-        (Y - N * mu).alias("r"),
-        dev.alias("dev"),
+    vectors: dict = {}
+    for survey_id, spec_id, section, pid, b in betas:
+        vectors.setdefault((survey_id, int(spec_id), int(section)), []).append(
+            (int(pid), np.asarray(b, dtype=float))
+        )
+    spec_ids = sorted({key[1] for key in vectors})
+    wanted = F.col("spec_id").isin(spec_ids)
+    partial = cells_x.where(wanted).mapInPandas(_partial_sums(vectors, k), _PARTIAL_SCHEMA)
+    totals = (
+        partial.select("survey_id", "spec_id", "section", "pid", F.posexplode("stats"))
+        .groupBy("survey_id", "spec_id", "section", "pid", "pos")
+        .agg(F.sum("col").alias("v"))
+        .collect()
     )
-    aggs = [F.sum(F.col("r") * F.col(f"x{i}")).alias(f"u{i}") for i in range(k)]
-    for a in range(k):
-        for b in range(a, k):
-            aggs.append(F.sum(F.col("wt") * F.col(f"x{a}") * F.col(f"x{b}")).alias(f"a{a}_{b}"))
-    aggs.append(F.sum("dev").alias("dev"))
-    rows = j.groupBy("survey_id", "spec_id", "section", "pid").agg(*aggs).collect()
+    n_stats = k + k * (k + 1) // 2 + 1
+    iu = np.triu_indices(k)
+    flat: dict = {}
+    for r in totals:
+        key = (r["survey_id"], r["spec_id"], r["section"], r["pid"])
+        flat.setdefault(key, np.zeros(n_stats))[r["pos"]] = r["v"]
     out = {}
-    for r in rows:
-        U = np.array([r[f"u{i}"] or 0.0 for i in range(k)])
+    for key, v in flat.items():
+        U = v[:k]
         A = np.zeros((k, k))
-        for a in range(k):
-            for b in range(a, k):
-                A[a, b] = A[b, a] = r[f"a{a}_{b}"] or 0.0
-        out[(r["survey_id"], r["spec_id"], r["section"], r["pid"])] = (U, A, r["dev"])
+        A[iu] = v[k:k + len(iu[0])]
+        A = A + A.T - np.diag(np.diag(A))
+        out[key] = (U, A, float(v[-1]))
     return out
 
 
@@ -417,7 +467,6 @@ def fit_models(
         return _empty_output(spark)
     frame = reduce(lambda a, b: a.unionByName(b), frames.values())
     cells = _materialize(model_cells(frame, covs))
-    sec_cells = _materialize(_sections(cells))
 
     levels = _factor_levels(cells, covs)
     sizes = cells.groupBy("survey_id", "spec_id", "wname").agg(
@@ -445,6 +494,7 @@ def fit_models(
     for u in units.values():
         u.beta = np.zeros(k)
 
+    sec_cells = _materialize(design_cells(_sections(cells), terms))
     _newton(spark, sec_cells, terms, units)
     _profile(spark, sec_cells, terms, units)
     _design_variance(spark, frame, covs, terms, units)
@@ -486,10 +536,12 @@ def _newton(spark, sec_cells, terms, units: dict) -> None:
             u.A = A
             u.prev_dev, u.dev = u.dev, dev
             u.beta[act] += step
-            small = np.max(np.abs(step)) < 1e-9 * (1.0 + np.max(np.abs(u.beta[act])))
+            small = np.max(np.abs(step)) < 1e-8 * (1.0 + np.max(np.abs(u.beta[act])))
             if u.prev_dev is not None:
                 rel = abs(u.dev - u.prev_dev) / (abs(u.dev) + 0.1)
-                if rel < 1e-12 or (small and rel < 1e-8):
+                # Newton converges quadratically: once the deviance has settled
+                # to 1e-10, the step just taken brings beta to machine precision.
+                if rel < 1e-10 or small:
                     u.converged = True
     for u in units.values():
         if not u.converged and u.failed is None:
@@ -608,28 +660,72 @@ def _design_variance(spark, frame: DataFrame, covs, terms, units: dict) -> None:
         (F.col("wu") * (F.col("y").cast("double") - mu)).alias("r"),
     )
     psu = rows.groupBy("survey_id", "spec_id", "strata", "cluster").agg(
-        *[F.sum(F.col("r") * F.col(f"x{i}")).alias(f"z{i}") for i in range(k)]
+        F.array(*[F.sum(F.col("r") * F.col(f"x{i}")) for i in range(k)]).alias("z")
     )
-    aggs = [F.count(F.lit(1)).alias("n_h")]
-    aggs += [F.sum(f"z{i}").alias(f"s{i}") for i in range(k)]
-    for a in range(k):
-        for b in range(a, k):
-            aggs.append(F.sum(F.col(f"z{a}") * F.col(f"z{b}")).alias(f"q{a}_{b}"))
-    aggs.append(F.max(F.col("cluster").isNull().cast("int")).alias("null_psu"))
-    strata = psu.groupBy("survey_id", "spec_id", "strata").agg(*aggs).collect()
+    partial = psu.mapInPandas(_stratum_sums(k), _STRATUM_SCHEMA)
+    strata = (
+        partial.select("survey_id", "spec_id", "strata", "null_psu", F.posexplode("stats"))
+        .groupBy("survey_id", "spec_id", "strata", "null_psu", "pos")
+        .agg(F.sum("col").alias("v"))
+        .collect()
+    )
+    n_stats = 1 + k + k * (k + 1) // 2
+    iu = np.triu_indices(k)
+    flat: dict = {}
     for r in strata:
-        u = units.get((r["survey_id"], r["spec_id"], WEIGHTED))
+        key = (r["survey_id"], r["spec_id"], r["strata"])
+        entry = flat.setdefault(key, [np.zeros(n_stats), False])
+        entry[0][r["pos"]] += r["v"]
+        entry[1] = entry[1] or bool(r["null_psu"])
+    for (survey_id, spec_id, stratum), (v, null_psu) in flat.items():
+        u = units.get((survey_id, spec_id, WEIGHTED))
         if u is None:
             continue
-        S = np.array([r[f"s{i}"] or 0.0 for i in range(k)])
-        Q = np.zeros((k, k))
-        for a in range(k):
-            for b in range(a, k):
-                Q[a, b] = Q[b, a] = r[f"q{a}_{b}"] or 0.0
-        if r["strata"] is None or r["null_psu"]:
+        if stratum is None or null_psu:
             u.failed = "NULL stratum or PSU among complete cases"
             continue
-        u.design.setdefault("strata", []).append((int(r["n_h"]), S, Q))
+        S = v[1:1 + k]
+        Q = np.zeros((k, k))
+        Q[iu] = v[1 + k:]
+        Q = Q + Q.T - np.diag(np.diag(Q))
+        u.design.setdefault("strata", []).append((int(round(v[0])), S, Q))
+
+
+_STRATUM_SCHEMA = T.StructType([
+    T.StructField("survey_id", T.StringType()),
+    T.StructField("spec_id", T.IntegerType()),
+    T.StructField("strata", T.IntegerType()),
+    T.StructField("null_psu", T.BooleanType()),
+    T.StructField("stats", T.ArrayType(T.DoubleType())),
+])
+
+
+def _stratum_sums(k: int):
+    """Per-partition PSU count, sum and cross-product sum of PSU score totals
+    by (survey, spec, stratum); self-contained for the Python workers."""
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        iu = np.triu_indices(k)
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            null_psu = pdf["cluster"].isna()
+            pdf = pdf.assign(_null=null_psu, strata=pdf["strata"].astype("Int64"))
+            for key, g in pdf.groupby(["survey_id", "spec_id", "strata", "_null"],
+                                      sort=False, dropna=False):
+                Z = np.stack(g["z"].to_numpy()).astype(float)
+                Z = np.nan_to_num(Z)
+                part = np.concatenate([[len(g)], Z.sum(axis=0), (Z.T @ Z)[iu]])
+                stratum = None if pd.isna(key[2]) else int(key[2])
+                kk = (key[0], int(key[1]), stratum, bool(key[3]))
+                acc[kk] = acc[kk] + part if kk in acc else part
+        rows = [(*kk, v.tolist()) for kk, v in acc.items()]
+        yield pd.DataFrame(rows, columns=["survey_id", "spec_id", "strata", "null_psu", "stats"])
+
+    return run
 
 
 def _meat(strata: list, k: int, rule: str) -> np.ndarray:

@@ -60,6 +60,7 @@ class FitTables:
     coefficients: DataFrame
     lonely: DataFrame
     specs: DataFrame
+    run_keys: tuple[str, ...] = ()
 
 
 def run_fits(
@@ -108,5 +109,5 @@ def run_fits(
 
     return FitTables(
         part("battery"), part("univariable"), part("sensitivity"),
-        out.coefficients, out.lonely, spec_df,
+        out.coefficients, out.lonely, spec_df, tuple(r.key for r, _ in runs),
     )

@@ -459,3 +459,164 @@ def forest_table(spark, tables_dir, x_min: float | None = None, x_max: float | N
 def forest_axis(spark, tables_dir):
     odds = _battery(spark, tables_dir, profile=False).battery
     return _FO.forest_axis(_FO.forest_table(odds))
+
+
+# ----------------------------------------------------------------------------
+# Design summaries and per-model counts
+# ----------------------------------------------------------------------------
+
+from surveyspark.operators import design as _D  # noqa: E402
+from surveyspark.plans import study as _S  # noqa: E402
+from surveyspark.sources import indicators as _I  # noqa: E402
+from surveyspark.sources import ingest as _G  # noqa: E402
+from surveyspark.sources.storage import run_dir as _run_dir  # noqa: E402
+
+
+def _per_population(spark, tables_dir, fn):
+    _, _, pops = _populations(spark, tables_dir)
+    out = None
+    for p in DEFAULT_STUDY.populations:
+        part = fn(pops[p.name], p)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def valid_outcome_counts(spark, tables_dir):
+    """Population size and non-missing count of every outcome, per survey."""
+    return _per_population(spark, tables_dir, _D.valid_outcome_counts)
+
+
+def complete_cases(spark, tables_dir):
+    """Rows and complete cases of every default model, per survey."""
+    return _per_population(spark, tables_dir, _D.complete_cases)
+
+
+def survey_design(spark, tables_dir):
+    """Strata, PSUs, rows, weight totals and design df per survey and population."""
+    return _per_population(spark, tables_dir, _D.survey_design)
+
+
+def outcome_weight_override(spark, tables_dir):
+    """The weight column of each outcome per survey and its weight total."""
+    return _per_population(spark, tables_dir, _D.outcome_weights)
+
+
+def anemia_fuel_association(spark, tables_dir):
+    """Closed-form weighted odds ratio of women's anemia for solid fuel, per survey."""
+    t = _tables(spark, tables_dir)
+    women = P.build_population(t, WOMEN, persist=False)
+    return _D.binary_exposure_association(women, "anemic", "dirtyfuel", WOMEN.weight)
+
+
+# ----------------------------------------------------------------------------
+# Checks and the sample log
+# ----------------------------------------------------------------------------
+
+def select_by_role(spark, tables_dir, role: str | None = None):
+    """Variables of each population's schema by role, in schema order."""
+    rows = _S.select_by_role(_tables(spark, tables_dir), DEFAULT_STUDY, role)
+    return spark.createDataFrame(
+        rows, "population string, role string, variable string, position int"
+    )
+
+
+def spec_binding_check(spark, tables_dir):
+    """Source column and status of every variable spec per survey; warns for
+    each missing column."""
+    check = _S.spec_binding_check(_tables(spark, tables_dir))
+    _S.warn_missing(check)
+    return check
+
+
+def sample_funnel(spark, tables_dir):
+    """Row counts after each step of building the two populations, per survey."""
+    return _S.sample_funnel(_tables(spark, tables_dir))
+
+
+# ----------------------------------------------------------------------------
+# Indicator series
+# ----------------------------------------------------------------------------
+
+DEFAULT_COUNTRY = "Kemaruna"
+
+
+def _indicators(spark, tables_dir):
+    return read_table(spark, tables_dir, "fuel_indicators")
+
+
+def indicator_country_series(spark, tables_dir, country: str = DEFAULT_COUNTRY):
+    """One country's clean-fuel share by year and residence."""
+    return _I.country_series(_indicators(spark, tables_dir), country)
+
+
+def indicator_region_series(spark, tables_dir, region_code: str = "AFR"):
+    """Total clean-fuel share by year of every country in a region."""
+    return _I.region_series(_indicators(spark, tables_dir), region_code)
+
+
+def indicator_world_series(spark, tables_dir):
+    """Total clean-fuel share by year of every country."""
+    return _I.world_series(_indicators(spark, tables_dir))
+
+
+# ----------------------------------------------------------------------------
+# Ingest, export and whole-study runs
+# ----------------------------------------------------------------------------
+
+def ingest_survey_files(spark, tables_dir, out_dir: str | None = None):
+    """Conform the three record files to their declared schemas, write them
+    partitioned by survey and count rows and keys per file and survey."""
+    sources = {n: read_table(spark, tables_dir, n) for n in ("members", "women", "children")}
+    out_dir = out_dir or _run_dir(spark, "ingest")
+    return _G.ingest_survey_files(spark, sources, out_dir)
+
+
+def _analysis(spark, tables_dir):
+    return _S.analyse(_tables(spark, tables_dir), DEFAULT_STUDY)
+
+
+def result_legend(spark, tables_dir):
+    """Sheet numbering of every result table within its destination."""
+    return _S.result_legend(_analysis(spark, tables_dir))
+
+
+def survey_analysis(spark, tables_dir, out_dir: str | None = None):
+    """Every enabled analysis of the default study over all surveys, exported
+    by destination; returns the tables written with their sheet names."""
+    res = _analysis(spark, tables_dir)
+    out_dir = out_dir or _run_dir(spark, "analysis")
+    written = _S.export_results(res, out_dir)
+    legend = spark.read.parquet(f"{out_dir}/legend").drop("survey_id")
+    res.release()
+    return legend.join(written.select("destination").distinct(), "destination")
+
+
+def export_results(spark, tables_dir, out_dir: str | None = None):
+    """Write every non-empty result table to its destination dataset."""
+    res = _analysis(spark, tables_dir)
+    out_dir = out_dir or _run_dir(spark, "export")
+    written = _S.export_results(res, out_dir)
+    res.release()
+    return written
+
+
+def result_snapshot(spark, tables_dir, out_dir: str | None = None):
+    """Store all result tables of a run and read them back: one row per
+    analysis with the rows written and read."""
+    res = _analysis(spark, tables_dir)
+    out_dir = out_dir or _run_dir(spark, "snapshot")
+    path = _S.write_snapshot(res, out_dir)
+    back = _S.read_snapshot(spark, path)
+    rows = []
+    for name, df in back.tables.items():
+        rows.append((name, res.tables[name].count(), df.count()))
+    res.release()
+    return spark.createDataFrame(rows, "analysis string, rows_written bigint, rows_read bigint")
+
+
+def multi_survey_analysis(spark, tables_dir, out_dir: str | None = None,
+                          stop_on_error: bool = False):
+    """Analyse every enabled registry survey separately; status per survey."""
+    out_dir = out_dir or _run_dir(spark, "surveys")
+    return _S.multi_survey_analysis(_tables(spark, tables_dir), out_dir, DEFAULT_STUDY,
+                                    stop_on_error)
