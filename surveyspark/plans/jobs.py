@@ -26,12 +26,29 @@ def _tables(spark: SparkSession, tables_dir: str) -> SurveyTables:
     return SurveyTables.load(spark, tables_dir)
 
 
+# Persisted populations of the default study, per session and table folder.
+# Every analysis job of a session reads the same two populations, so they are
+# derived and cached once; release_populations() frees them.
+_POPULATIONS: dict[tuple[int, str], tuple] = {}
+
+
 def _populations(spark: SparkSession, tables_dir: str):
-    t = _tables(spark, tables_dir)
-    cb = _ingest_codebook(t.value_labels)
-    return t, cb, {
-        p.name: P.build_population(t, p, cb) for p in DEFAULT_STUDY.populations
-    }
+    key = (id(spark.sparkContext._jsc), tables_dir.rstrip("/"))
+    if key not in _POPULATIONS:
+        t = _tables(spark, tables_dir)
+        cb = _ingest_codebook(t.value_labels)
+        _POPULATIONS[key] = (t, cb, {
+            p.name: P.build_population(t, p, cb) for p in DEFAULT_STUDY.populations
+        })
+    return _POPULATIONS[key]
+
+
+def release_populations() -> None:
+    """Unpersist and forget every cached population."""
+    for _, _, pops in _POPULATIONS.values():
+        for df in pops.values():
+            df.unpersist()
+    _POPULATIONS.clear()
 
 
 # ----------------------------------------------------------------------------
@@ -248,13 +265,11 @@ def ingest_codebook(spark, tables_dir):
 
 
 def women_population(spark, tables_dir):
-    t = _tables(spark, tables_dir)
-    return P.build_population(t, WOMEN).select(*P.WOMEN_COLUMNS)
+    return _populations(spark, tables_dir)[2]["women"].select(*P.WOMEN_COLUMNS)
 
 
 def children_population(spark, tables_dir):
-    t = _tables(spark, tables_dir)
-    return P.build_population(t, CHILDREN).select(*P.CHILDREN_COLUMNS)
+    return _populations(spark, tables_dir)[2]["children"].select(*P.CHILDREN_COLUMNS)
 
 
 def apply_schema(spark, tables_dir):
@@ -324,8 +339,7 @@ def crosstab_extra_stratifiers(spark, tables_dir):
 
 def women_anemia_by_region(spark, tables_dir):
     """Weighted anemia prevalence among women by region per survey, with totals."""
-    t = _tables(spark, tables_dir)
-    women = P.build_population(t, WOMEN, persist=False)
+    women = _populations(spark, tables_dir)[2]["women"]
     return X.weighted_prevalence(women, "anemic", "region", WOMEN.weight)
 
 
@@ -503,8 +517,7 @@ def outcome_weight_override(spark, tables_dir):
 
 def anemia_fuel_association(spark, tables_dir):
     """Closed-form weighted odds ratio of women's anemia for solid fuel, per survey."""
-    t = _tables(spark, tables_dir)
-    women = P.build_population(t, WOMEN, persist=False)
+    women = _populations(spark, tables_dir)[2]["women"]
     return _D.binary_exposure_association(women, "anemic", "dirtyfuel", WOMEN.weight)
 
 
