@@ -63,8 +63,10 @@ def correlation_matrix(
     ).select("survey_id", "population", "var1", "var2", "pos1", "pos2", "r", F.col("n").cast("long"))
 
 
-def collinear_pairs(matrix: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Upper-triangle pairs whose rounded ``|r|`` reaches ``threshold``."""
+def collinear_pairs(matrix: DataFrame, threshold: float = 0.5, digits: int = 3) -> DataFrame:
+    """Upper-triangle pairs whose ``|r|``, rounded half-even to ``digits``
+    decimals, reaches ``threshold`` (0.4996 counts, 0.4994 does not)."""
+    rounded = F.abs(F.bround(F.col("r"), digits))
     return matrix.where(
-        (F.col("pos1") < F.col("pos2")) & F.col("r").isNotNull() & (F.abs(F.col("r")) >= threshold)
+        (F.col("pos1") < F.col("pos2")) & F.col("r").isNotNull() & (rounded >= threshold)
     )
