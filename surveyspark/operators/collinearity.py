@@ -38,29 +38,30 @@ def correlation_matrix(
     base = pop_df.select(
         "survey_id", *[_numeric(pop, p).alias(f"c{i}") for i, p in enumerate(preds)]
     ).dropna(subset=[f"c{i}" for i in range(len(preds))])
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.stddev_samp(f"c{i}").alias(f"sd{i}") for i in range(len(preds))]
-    for i in range(len(preds)):
-        for j in range(i + 1, len(preds)):
-            aggs.append(F.covar_samp(f"c{i}", f"c{j}").alias(f"cv{i}_{j}"))
-    stats = base.groupBy("survey_id").agg(*aggs)
+    k = len(preds)
+    # The k sds and k(k-1)/2 covariances and the k*k output rows are written
+    # as SQL text: one expression each instead of a chain of Column calls.
+    aggs = ["count(1) AS n"] + [f"stddev_samp(c{i}) AS sd{i}" for i in range(k)]
+    aggs += [f"covar_samp(c{i}, c{j}) AS cv{i}_{j}" for i in range(k) for j in range(i + 1, k)]
+    stats = base.groupBy("survey_id").agg(*[F.expr(a) for a in aggs])
     pairs = []
     for i, a in enumerate(preds):
         for j, b in enumerate(preds):
-            sd_i, sd_j = F.col(f"sd{i}"), F.col(f"sd{j}")
             if i == j:
-                r = F.when(sd_i > 0, F.lit(1.0))
+                r = f"CASE WHEN sd{i} > 0 THEN 1.0D END"
             else:
                 lo, hi = min(i, j), max(i, j)
-                r = F.try_divide(F.col(f"cv{lo}_{hi}"), F.when((sd_i > 0) & (sd_j > 0), sd_i * sd_j))
-            pairs.append(F.struct(
-                F.lit(a).alias("var1"), F.lit(b).alias("var2"),
-                F.lit(i + 1).alias("pos1"), F.lit(j + 1).alias("pos2"),
-                F.bround(r, digits).alias("r"),
-            ))
-    return stats.select(
-        "survey_id", F.lit(pop.name).alias("population"), "n", F.inline(F.array(*pairs))
-    ).select("survey_id", "population", "var1", "var2", "pos1", "pos2", "r", F.col("n").cast("long"))
+                r = (f"try_divide(cv{lo}_{hi}, "
+                     f"CASE WHEN sd{i} > 0 AND sd{j} > 0 THEN sd{i} * sd{j} END)")
+            pairs.append(
+                f"named_struct('var1', '{a}', 'var2', '{b}', 'pos1', {i + 1}, "
+                f"'pos2', {j + 1}, 'r', bround({r}, {digits}))"
+            )
+    long = stats.selectExpr(
+        "survey_id", f"'{pop.name}' AS population", "CAST(n AS BIGINT) AS n",
+        f"inline(array({', '.join(pairs)}))",
+    )
+    return long.select("survey_id", "population", "var1", "var2", "pos1", "pos2", "r", "n")
 
 
 def collinear_pairs(matrix: DataFrame, threshold: float = 0.5, digits: int = 3) -> DataFrame:

@@ -46,7 +46,7 @@ from surveyspark.functions.distributions import (
     t_quantile,
     t_two_sided_p,
 )
-from surveyspark.plans.populations import level_column, weight_column, weight_name
+from surveyspark.plans.populations import level_column, weight_name_sql, weight_sql
 from surveyspark.plans.spec import ModelSpec, PopulationSpec
 
 INTERCEPT = "(Intercept)"
@@ -133,47 +133,47 @@ def model_frame(
 
     Columns: survey_id, spec_id, y, w (raw weight), wname, strata, cluster
     and one column per covariate (0 / NULL when the model does not use it).
+    Each population row is expanded by ``inline`` into one narrow row per
+    model it belongs to; the expansion is written as one SQL expression.
     """
-    structs = []
     cols = set(pop_df.columns)
+    structs = []
     for s in specs:
         if s.model.outcome not in cols:
             warnings.warn(f"outcome {s.model.outcome} missing for {s.population.name}; "
                           "model skipped", stacklevel=2)
             continue
         preds = _present(pop_df, s)
-        keep = F.col(s.model.outcome).isNotNull()
-        for p in preds:
-            keep = keep & F.col(p).isNotNull()
+        keep = [f"`{s.model.outcome}` IS NOT NULL"] + [f"`{p}` IS NOT NULL" for p in preds]
         if s.condition:
-            keep = keep & F.coalesce(F.expr(s.condition), F.lit(False))
+            keep.append(f"COALESCE(({s.condition}), false)")
         if s.surveys is not None:
-            keep = keep & F.col("survey_id").isin(list(s.surveys))
+            keep.append("survey_id IN (" + ", ".join(f"'{x}'" for x in s.surveys) + ")")
         fields = [
-            F.lit(s.spec_id).alias("spec_id"),
-            F.col(s.model.outcome).cast("int").alias("y"),
-            weight_column(pop_df, s.population, s.model).alias("w"),
-            weight_name(pop_df, s.population, s.model).alias("wname"),
-            F.col("strata").cast("int").alias("strata"),
-            F.col("cluster").cast("long").alias("cluster"),
-            keep.alias("keep"),
+            f"'spec_id', {s.spec_id}",
+            f"'y', CAST(`{s.model.outcome}` AS INT)",
+            f"'w', {weight_sql(pop_df, s.population, s.model)}",
+            f"'wname', {weight_name_sql(pop_df, s.population, s.model)}",
+            "'strata', CAST(strata AS INT)",
+            "'cluster', CAST(cluster AS BIGINT)",
+            "'keep', " + " AND ".join(keep),
         ]
         for c in covs:
+            used = c.name in preds
             if c.factor:
-                used = c.name in preds
-                fields.append((F.col(c.name) if used else F.lit(None)).cast("string").alias(c.name))
                 lvl = level_column(c.name)
-                fields.append(
-                    (F.col(lvl) if used and lvl in cols else F.lit(None)).cast("int").alias(lvl)
-                )
+                fields.append(f"'{c.name}', " + (f"CAST(`{c.name}` AS STRING)" if used
+                                                 else "CAST(NULL AS STRING)"))
+                fields.append(f"'{lvl}', " + (f"CAST(`{lvl}` AS INT)" if used and lvl in cols
+                                              else "CAST(NULL AS INT)"))
             else:
-                used = c.name in preds
-                fields.append((F.col(c.name) if used else F.lit(0.0)).cast("double").alias(c.name))
-        structs.append(F.struct(*fields))
+                fields.append(f"'{c.name}', " + (f"CAST(`{c.name}` AS DOUBLE)" if used
+                                                 else "0.0D"))
+        structs.append("named_struct(" + ", ".join(fields) + ")")
     if not structs:
         return None
     return (
-        pop_df.select("survey_id", F.inline(F.array(*structs)))
+        pop_df.selectExpr("survey_id", f"inline(array({', '.join(structs)}))")
         .where(F.col("keep"))
         .drop("keep")
     )

@@ -431,17 +431,34 @@ _SENS_COLUMNS = (
 
 
 def sensitivity_auto(spark, tables_dir):
+    """Refits of every model without each predictor flagged as collinear in
+    the first population, in the surveys where it was flagged."""
     _, _, pops = _populations(spark, tables_dir)
-    fits = _A.run_fits(spark, pops, DEFAULT_STUDY, battery=False, auto=True)
+    fits = _A.run_fits(spark, pops, DEFAULT_STUDY, battery=False, auto=True, profile=False)
     if fits.sensitivity is None:
         return _empty_like(spark, _SENS_COLUMNS)
     return fits.sensitivity.select(*_SENS_COLUMNS)
 
 
 def sensitivity_manual(spark, tables_dir, runs=EXAMPLE_RUNS):
+    """Refits under user-defined runs (row condition and dropped predictors
+    per population).  In a survey where an automatic run has the same key,
+    the automatic run wins and the manual one gives no rows."""
     _, _, pops = _populations(spark, tables_dir)
-    fits = _A.run_fits(spark, pops, DEFAULT_STUDY, battery=False, manual=tuple(runs))
-    return fits.sensitivity.select(*_SENS_COLUMNS)
+    fits = _A.run_fits(spark, pops, DEFAULT_STUDY, battery=False, manual=tuple(runs),
+                       profile=False)
+    if fits.sensitivity is None:
+        return _empty_like(spark, _SENS_COLUMNS)
+    keys = [r.key for r in runs]
+    auto = [
+        (s, run.key) for run, surveys in _A.auto_runs(pops, DEFAULT_STUDY)
+        if run.key in keys for s in surveys
+    ]
+    out = fits.sensitivity.select(*_SENS_COLUMNS)
+    if auto:
+        clash = spark.createDataFrame(auto, "survey_id string, run_key string")
+        out = out.join(F.broadcast(clash), ["survey_id", "run_key"], "left_anti")
+    return out
 
 
 def _empty_like(spark, columns):

@@ -204,29 +204,41 @@ def build_population(
     return df
 
 
-def weight_column(pop_df: DataFrame, pop: PopulationSpec, model: ModelSpec | None) -> Column:
-    """Raw integer weight (millionths) for a model's outcome, per row."""
-    default = F.col(pop.weight).cast("long")
+def weight_sql(pop_df: DataFrame, pop: PopulationSpec, model: ModelSpec | None) -> str:
+    """SQL for the raw integer weight (millionths) of a model's outcome, per row.
+
+    The population's weight, unless the model follows the registry's
+    ``weight_var`` and the population has the column it names.
+    """
+    default = f"CAST(`{pop.weight}` AS BIGINT)"
     reg = f"{REGISTRY_PREFIX}weight_var"
     if model is None or not model.registry_weight or reg not in pop_df.columns:
         return default
-    expr = None
-    for c in WEIGHT_CANDIDATES:
-        if c in pop_df.columns:
-            cond = F.col(reg) == F.lit(c)
-            val = F.col(c).cast("long")
-            expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return default if expr is None else expr.otherwise(default)
+    present = [c for c in WEIGHT_CANDIDATES if c in pop_df.columns]
+    if not present:
+        return default
+    arms = " ".join(f"WHEN `{reg}` = '{c}' THEN CAST(`{c}` AS BIGINT)" for c in present)
+    return f"CASE {arms} ELSE {default} END"
 
 
-def weight_name(pop_df: DataFrame, pop: PopulationSpec, model: ModelSpec | None) -> Column:
-    """Name of the weight column :func:`weight_column` picks, per row."""
-    default = F.lit(pop.weight)
+def weight_name_sql(pop_df: DataFrame, pop: PopulationSpec, model: ModelSpec | None) -> str:
+    """SQL for the name of the column :func:`weight_sql` picks, per row."""
+    default = f"'{pop.weight}'"
     reg = f"{REGISTRY_PREFIX}weight_var"
     if model is None or not model.registry_weight or reg not in pop_df.columns:
         return default
-    present = [c for c in WEIGHT_CANDIDATES if c in pop_df.columns]
-    return F.when(F.col(reg).isin(present), F.col(reg)).otherwise(default)
+    present = ", ".join(f"'{c}'" for c in WEIGHT_CANDIDATES if c in pop_df.columns)
+    return f"CASE WHEN `{reg}` IN ({present}) THEN `{reg}` ELSE {default} END"
+
+
+def weight_column(pop_df: DataFrame, pop: PopulationSpec, model: ModelSpec | None) -> Column:
+    """Raw integer weight (millionths) for a model's outcome, per row."""
+    return F.expr(weight_sql(pop_df, pop, model))
+
+
+def weight_name(pop_df: DataFrame, pop: PopulationSpec, model: ModelSpec | None) -> Column:
+    """Name of the weight column :func:`weight_column` picks, per row."""
+    return F.expr(weight_name_sql(pop_df, pop, model))
 
 
 WOMEN_COLUMNS = (
