@@ -43,6 +43,24 @@ def _populations(spark: SparkSession, tables_dir: str):
     return _POPULATIONS[key]
 
 
+def publish(df: DataFrame, destination: str, name: str, out_dir: str | None = None,
+            spark: SparkSession | None = None) -> DataFrame:
+    """Write a result table to ``<out_dir>/<destination>/<name>`` partitioned
+    by survey and return it as read back from there.
+
+    The written table is the lineage cut: later reads start from the shared
+    files, not from the fits or joins that produced them.  Without
+    ``out_dir`` a new run folder below the session's shared directory is used.
+    """
+    from surveyspark.sources.storage import run_dir, write_partitioned
+
+    spark = spark or df.sparkSession
+    base = out_dir or run_dir(spark, "results")
+    path = f"{base.rstrip('/')}/{destination}/{name}"
+    write_partitioned(df, path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def release_populations() -> None:
     """Unpersist and forget every cached population."""
     for _, _, pops in _POPULATIONS.values():
@@ -261,7 +279,8 @@ def decode_labels(spark, tables_dir, column: str = "hv024"):
 
 
 def ingest_codebook(spark, tables_dir):
-    return _ingest_codebook(read_table(spark, tables_dir, "value_labels"))
+    return publish(_ingest_codebook(read_table(spark, tables_dir, "value_labels")),
+                   "tables", "codebook")
 
 
 def women_population(spark, tables_dir):
@@ -325,7 +344,7 @@ def flagged_count(spark, tables_dir):
 
 def crosstab_report(spark, tables_dir):
     cells, levels = _all_cells(spark, tables_dir)
-    return X.crosstab_report(cells, levels)
+    return publish(X.crosstab_report(cells, levels), "crosstabs", "crosstab_report")
 
 
 def crosstab_extra_stratifiers(spark, tables_dir):
@@ -356,10 +375,13 @@ _KEY = ["survey_id", "population", "outcome"]
 
 
 def correlation_matrix(spark, tables_dir):
+    """Predictor correlation matrices per survey and population, written to
+    the diagnostics destination."""
     _, _, pops = _populations(spark, tables_dir)
-    return _A.correlations(pops, DEFAULT_STUDY).select(
+    matrix = _A.correlations(pops, DEFAULT_STUDY).select(
         "survey_id", "population", "var1", "var2", "r", "n"
     )
+    return publish(matrix, "diagnostics", "correlation_matrix")
 
 
 def collinear_pairs(spark, tables_dir, threshold: float = DEFAULT_STUDY.collinearity_threshold):
@@ -409,19 +431,22 @@ def odds_ratio_table(spark, tables_dir):
 
 
 def regression_battery(spark, tables_dir):
-    return _battery(spark, tables_dir).battery.select(
+    """Both fits of every default model, written to the regressions destination."""
+    table = _battery(spark, tables_dir).battery.select(
         *_KEY, "section", "term", "estimate", "std_error", "p_value", "conf_low", "conf_high",
         "stars", "n", "table_name",
     )
+    return publish(table, "regressions", "regression_battery")
 
 
 def univariable_screen(spark, tables_dir):
     _, _, pops = _populations(spark, tables_dir)
     fits = _A.run_fits(spark, pops, DEFAULT_STUDY, battery=False, univariable=True)
-    return fits.univariable.select(
+    screen = fits.univariable.select(
         *_KEY, "exposure", "section", "term", "estimate", "std_error", "p_value",
         "conf_low", "conf_high", "n", F.col("table_name").alias("outcome_table"),
     )
+    return publish(screen, "diagnostics", "univariable_screen")
 
 
 _SENS_COLUMNS = (
@@ -437,7 +462,7 @@ def sensitivity_auto(spark, tables_dir):
     fits = _A.run_fits(spark, pops, DEFAULT_STUDY, battery=False, auto=True, profile=False)
     if fits.sensitivity is None:
         return _empty_like(spark, _SENS_COLUMNS)
-    return fits.sensitivity.select(*_SENS_COLUMNS)
+    return publish(fits.sensitivity.select(*_SENS_COLUMNS), "diagnostics", "sensitivity_auto")
 
 
 def sensitivity_manual(spark, tables_dir, runs=EXAMPLE_RUNS):
@@ -458,7 +483,7 @@ def sensitivity_manual(spark, tables_dir, runs=EXAMPLE_RUNS):
     if auto:
         clash = spark.createDataFrame(auto, "survey_id string, run_key string")
         out = out.join(F.broadcast(clash), ["survey_id", "run_key"], "left_anti")
-    return out
+    return publish(out, "diagnostics", "sensitivity_manual")
 
 
 def _empty_like(spark, columns):
@@ -560,7 +585,7 @@ def spec_binding_check(spark, tables_dir):
 
 def sample_funnel(spark, tables_dir):
     """Row counts after each step of building the two populations, per survey."""
-    return _S.sample_funnel(_tables(spark, tables_dir))
+    return publish(_S.sample_funnel(_tables(spark, tables_dir)), "diagnostics", "sample_log")
 
 
 # ----------------------------------------------------------------------------
