@@ -29,11 +29,11 @@ def _tables(spark: SparkSession, tables_dir: str) -> SurveyTables:
 # Persisted populations of the default study, per session and table folder.
 # Every analysis job of a session reads the same two populations, so they are
 # derived and cached once; release_populations() frees them.
-_POPULATIONS: dict[tuple[int, str], tuple] = {}
+_POPULATIONS: dict[tuple[str, str], tuple] = {}
 
 
 def _populations(spark: SparkSession, tables_dir: str):
-    key = (id(spark.sparkContext._jsc), tables_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
     if key not in _POPULATIONS:
         t = _tables(spark, tables_dir)
         cb = _ingest_codebook(t.value_labels)

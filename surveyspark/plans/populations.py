@@ -199,6 +199,17 @@ def build_population(
     if pop.name == "women":
         df = df.withColumn("male", F.lit(0).cast("int"))
     df = apply_schema(df, pop.variables, codebook)
+    # Keep only what the analyses read, so the persisted copy stays narrow:
+    # keys, derived variables, factor level positions, design and weights.
+    keep = ["survey_id", *pop.key, *[v.name for v in pop.variables], "male",
+            *[level_column(v.name) for v in pop.variables if v.kind == "factor"],
+            "survey_weight", "cluster", "strata", *WEIGHT_CANDIDATES,
+            f"{REGISTRY_PREFIX}weight_var", f"{REGISTRY_PREFIX}hypertension_var"]
+    seen: list[str] = []
+    for c in keep:
+        if c in df.columns and c not in seen:
+            seen.append(c)
+    df = df.select(*seen)
     if persist:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     return df
