@@ -572,3 +572,150 @@ SELECT ParentLocationCode, Location, CAST(Period AS INTEGER) AS Period,
        CAST(FactValueNumeric AS DOUBLE) AS value
 FROM fuel_indicators WHERE Dim1 = 'Total'
 """
+
+# Stacked report: every level (labelled or present) of each stratifier, then
+# a Total row, for blocks where both outcome values occur.
+CROSSTAB_REPORT_SQL = _CROSSTAB_LONG + """
+, sv AS (
+  SELECT * FROM (VALUES ('women', 'region', 'v024'), ('women', 'wealth', 'hv270'),
+                        ('children', 'region', 'hv024'), ('children', 'wealth', 'hv270'))
+    t(population, stratifier, variable)
+),
+lab AS (SELECT DISTINCT survey_id, variable, code, label FROM value_labels),
+present AS (
+  SELECT DISTINCT survey_id, 'women' AS population, 'region' AS stratifier, region AS code
+  FROM wp WHERE region IS NOT NULL
+  UNION SELECT DISTINCT survey_id, 'women', 'wealth', wealth FROM wp WHERE wealth IS NOT NULL
+  UNION SELECT DISTINCT survey_id, 'children', 'region', region FROM cp WHERE region IS NOT NULL
+  UNION SELECT DISTINCT survey_id, 'children', 'wealth', wealth FROM cp WHERE wealth IS NOT NULL
+),
+labelled AS (
+  SELECT l.survey_id, sv.population, sv.stratifier, l.code
+  FROM lab l JOIN sv ON l.variable = sv.variable
+),
+levels AS (
+  SELECT c.survey_id, c.population, c.stratifier, c.code,
+         COALESCE(l.label, CAST(c.code AS VARCHAR)) AS label
+  FROM (SELECT * FROM present UNION SELECT * FROM labelled) c
+  JOIN sv ON c.population = sv.population AND c.stratifier = sv.stratifier
+  LEFT JOIN lab l ON l.survey_id = c.survey_id AND l.variable = sv.variable AND l.code = c.code
+),
+blocks AS (
+  SELECT survey_id, population, outcome, stratifier FROM cells GROUP BY ALL
+  HAVING sum(no_n) > 0 AND sum(yes_n) > 0
+),
+body AS (
+  SELECT b.survey_id, b.population, b.outcome, b.stratifier, v.label,
+         CAST(row_number() OVER (PARTITION BY b.survey_id, b.population, b.outcome,
+                                 b.stratifier ORDER BY v.code) AS INTEGER) AS level_order,
+         COALESCE(c.no_n, 0) AS no_n, COALESCE(c.yes_n, 0) AS yes_n,
+         COALESCE(c.no_raw, 0) AS no_raw, COALESCE(c.yes_raw, 0) AS yes_raw
+  FROM blocks b
+  JOIN levels v ON b.survey_id = v.survey_id AND b.population = v.population
+               AND b.stratifier = v.stratifier
+  LEFT JOIN cells c ON c.survey_id = b.survey_id AND c.population = b.population
+                   AND c.outcome = b.outcome AND c.stratifier = b.stratifier AND c.code = v.code
+),
+total AS (
+  SELECT survey_id, population, outcome, stratifier, 'Total' AS label,
+         CAST(count(*) + 1 AS INTEGER) AS level_order,
+         sum(no_n) AS no_n, sum(yes_n) AS yes_n, sum(no_raw) AS no_raw, sum(yes_raw) AS yes_raw
+  FROM body GROUP BY ALL
+),
+alls AS (
+  SELECT survey_id, population, outcome, stratifier, label, level_order,
+         CAST(no_n AS BIGINT) AS no_n, CAST(yes_n AS BIGINT) AS yes_n,
+         CAST(no_raw AS BIGINT) AS no_raw, CAST(yes_raw AS BIGINT) AS yes_raw
+  FROM (SELECT * FROM body UNION ALL SELECT * FROM total) u
+),
+v AS (
+  SELECT *, CAST(round_even(yes_raw / 1e6, 0) AS BIGINT) AS yes_w,
+         CASE WHEN yes_n < 25 THEN '*' WHEN yes_n <= 49 THEN '()' ELSE '' END AS flag
+  FROM alls
+)
+SELECT survey_id, population, outcome, stratifier AS Stratifier, label AS Variable, level_order,
+       no_n AS No_N_unwtd,
+       round_even(100.0 * no_n / NULLIF(no_n + yes_n, 0), 2) AS No_Pct_unwtd,
+       CASE flag WHEN '*' THEN CAST(yes_n AS VARCHAR) || '*'
+                 WHEN '()' THEN '(' || CAST(yes_n AS VARCHAR) || ')'
+                 ELSE CAST(yes_n AS VARCHAR) END AS Yes_N_unwtd,
+       round_even(100.0 * yes_n / NULLIF(no_n + yes_n, 0), 2) AS Yes_Pct_unwtd,
+       CAST(round_even(no_raw / 1e6, 0) AS BIGINT) AS No_N_wtd,
+       round_even(100.0 * no_raw / NULLIF(no_raw + yes_raw, 0), 2) AS No_Pct_wtd,
+       CASE flag WHEN '*' THEN CAST(yes_w AS VARCHAR) || '*'
+                 WHEN '()' THEN '(' || CAST(yes_w AS VARCHAR) || ')'
+                 ELSE CAST(yes_w AS VARCHAR) END AS Yes_N_wtd,
+       round_even(100.0 * yes_raw / NULLIF(no_raw + yes_raw, 0), 2) AS Yes_Pct_wtd,
+       no_n + yes_n AS Total_N_unwtd,
+       CAST(round_even((no_raw + yes_raw) / 1e6, 0) AS BIGINT) AS Total_N_wtd
+FROM v
+"""
+
+# Predictor correlations per survey and population on rows complete for all
+# predictors; wealth enters as its level position with richest first.
+_PREDICTOR_ROWS = f"""
+WITH wp AS ({WOMEN_ROWS_SQL}), cp AS ({CHILDREN_ROWS_SQL}),
+wl AS (
+  SELECT survey_id, code, label,
+         row_number() OVER (PARTITION BY survey_id
+                            ORDER BY CASE WHEN label = 'richest' THEN 0 ELSE 1 END, code) AS lvl
+  FROM (SELECT DISTINCT survey_id, code, label FROM value_labels WHERE variable = 'hv270') t
+),
+rows0 AS (
+  SELECT p.survey_id, 'women' AS population, dirtyfuel, elec, outsidecook, smoking_frequent,
+         wl.lvl AS wealth_factor, male_head, urban, CAST(NULL AS INTEGER) AS male,
+         CAST(age AS DOUBLE) AS age
+  FROM wp p LEFT JOIN wl ON p.survey_id = wl.survey_id AND p.wealth = wl.code
+  WHERE dirtyfuel IS NOT NULL AND elec IS NOT NULL AND outsidecook IS NOT NULL
+    AND smoking_frequent IS NOT NULL AND wl.lvl IS NOT NULL AND male_head IS NOT NULL
+    AND urban IS NOT NULL AND age IS NOT NULL
+  UNION ALL
+  SELECT p.survey_id, 'children', dirtyfuel, elec, outsidecook, smoking_frequent,
+         wl.lvl, male_head, urban, male, age
+  FROM cp p LEFT JOIN wl ON p.survey_id = wl.survey_id AND p.wealth = wl.code
+  WHERE dirtyfuel IS NOT NULL AND elec IS NOT NULL AND outsidecook IS NOT NULL
+    AND smoking_frequent IS NOT NULL AND wl.lvl IS NOT NULL AND male_head IS NOT NULL
+    AND urban IS NOT NULL AND male IS NOT NULL AND age IS NOT NULL
+),
+rows AS (SELECT *, row_number() OVER () AS rid FROM rows0),
+vars AS (
+  SELECT * FROM (VALUES ('dirtyfuel', 1), ('elec', 2), ('outsidecook', 3),
+                        ('smoking_frequent', 4), ('wealth_factor', 5), ('male_head', 6),
+                        ('urban', 7), ('male', 8), ('age', 9)) t(name, pos)
+),
+long AS (
+  SELECT r.survey_id, r.population, r.rid, v.name, v.pos,
+         CAST(CASE v.name WHEN 'dirtyfuel' THEN dirtyfuel WHEN 'elec' THEN elec
+              WHEN 'outsidecook' THEN outsidecook WHEN 'smoking_frequent' THEN smoking_frequent
+              WHEN 'wealth_factor' THEN wealth_factor WHEN 'male_head' THEN male_head
+              WHEN 'urban' THEN urban WHEN 'male' THEN male ELSE age END AS DOUBLE) AS val
+  FROM rows r, vars v
+  WHERE NOT (r.population = 'women' AND v.name = 'male')
+)
+"""
+
+PREDICTOR_CORRELATIONS_SQL = _PREDICTOR_ROWS + """
+, n AS (SELECT survey_id, population, count(*) AS n FROM rows GROUP BY ALL),
+pairs AS (
+  SELECT a.survey_id, a.population, a.name AS var1, b.name AS var2,
+         covar_samp(a.val, b.val) AS cv, stddev_samp(a.val) AS sa, stddev_samp(b.val) AS sb
+  FROM long a JOIN long b ON a.rid = b.rid
+  GROUP BY ALL
+)
+SELECT p.survey_id, p.population, var1, var2,
+       round_even(CASE WHEN sa > 0 AND sb > 0 THEN cv / (sa * sb) END, 3) AS r,
+       CAST(n.n AS BIGINT) AS n
+FROM pairs p JOIN n USING (survey_id, population)
+"""
+
+COLLINEAR_PREDICTOR_PAIRS_SQL = _PREDICTOR_ROWS + """
+, pairs AS (
+  SELECT a.survey_id, a.population, a.name AS var1, b.name AS var2,
+         round_even(CASE WHEN stddev_samp(a.val) > 0 AND stddev_samp(b.val) > 0
+                         THEN covar_samp(a.val, b.val) / (stddev_samp(a.val) * stddev_samp(b.val))
+                    END, 3) AS r
+  FROM long a JOIN long b ON a.rid = b.rid AND a.pos < b.pos
+  GROUP BY ALL
+)
+SELECT survey_id, population, var1, var2, r FROM pairs WHERE abs(r) >= 0.5
+"""

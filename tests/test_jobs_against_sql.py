@@ -48,6 +48,9 @@ CASES = [
     (jobs.crosstab_totals, sql.CROSSTAB_TOTAL_ROWS_SQL),
     (jobs.suppression_flag, sql.SMALL_COUNT_FLAGS_SQL),
     (jobs.flagged_count, sql.FLAGGED_YES_COUNTS_SQL),
+    (jobs.crosstab_report, sql.CROSSTAB_REPORT_SQL),
+    (jobs.correlation_matrix, sql.PREDICTOR_CORRELATIONS_SQL),
+    (jobs.collinear_pairs, sql.COLLINEAR_PREDICTOR_PAIRS_SQL),
     (jobs.women_anemia_by_region, sql.WEIGHTED_ANEMIA_BY_REGION_SQL),
     (jobs.valid_outcome_counts, sql.OUTCOME_VALID_COUNTS_SQL),
     (jobs.complete_cases, sql.MODEL_COMPLETE_CASES_SQL),
