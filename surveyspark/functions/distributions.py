@@ -8,6 +8,7 @@ function, evaluated by its continued fraction (modified Lentz method).
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 from statistics import NormalDist
 
 _NORMAL = NormalDist()
@@ -83,6 +84,7 @@ def t_cdf(t: float, df: float) -> float:
     return 1.0 - p if t >= 0 else p
 
 
+@lru_cache(maxsize=4096)
 def t_quantile(p: float, df: float) -> float:
     """Inverse of :func:`t_cdf` by bracketing and bisection (to 1e-13)."""
     if df is None or df <= 0:
