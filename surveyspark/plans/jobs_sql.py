@@ -719,3 +719,110 @@ COLLINEAR_PREDICTOR_PAIRS_SQL = _PREDICTOR_ROWS + """
 )
 SELECT survey_id, population, var1, var2, r FROM pairs WHERE abs(r) >= 0.5
 """
+
+# The same report with residence (both populations) and child sex (children)
+# as further stratifiers; their labels come from the 1/2 codes of the
+# codebook, mapped to the 1/0 indicator codes.
+CROSSTAB_EXTRA_STRATIFIERS_SQL = f"""
+WITH wp AS ({WOMEN_ROWS_SQL}), cp AS ({CHILDREN_ROWS_SQL}),
+long AS (
+  SELECT survey_id, 'women' AS population, o.outcome, s.stratifier,
+         CASE s.stratifier WHEN 'region' THEN region WHEN 'wealth' THEN wealth
+                           ELSE urban END AS code,
+         CASE o.outcome WHEN 'anemic' THEN anemic WHEN 'pregterm' THEN pregterm
+                        ELSE hypertension END AS y,
+         raw_weight AS w
+  FROM wp,
+       (VALUES ('anemic'), ('pregterm'), ('hypertension')) o(outcome),
+       (VALUES ('region'), ('wealth'), ('urban')) s(stratifier)
+  UNION ALL
+  SELECT survey_id, 'children' AS population, o.outcome, s.stratifier,
+         CASE s.stratifier WHEN 'region' THEN region WHEN 'wealth' THEN wealth
+                           WHEN 'urban' THEN urban ELSE male END AS code,
+         CASE o.outcome WHEN 'anemic' THEN anemic WHEN 'cough' THEN cough
+                        ELSE low_birthweight END AS y,
+         raw_weight AS w
+  FROM cp,
+       (VALUES ('anemic'), ('cough'), ('low_birthweight')) o(outcome),
+       (VALUES ('region'), ('wealth'), ('urban'), ('male')) s(stratifier)
+),
+cells AS (
+  SELECT survey_id, population, outcome, stratifier, code,
+         CAST(count(*) FILTER (WHERE y = 0) AS BIGINT) AS no_n,
+         CAST(count(*) FILTER (WHERE y = 1) AS BIGINT) AS yes_n,
+         CAST(COALESCE(sum(w) FILTER (WHERE y = 0), 0) AS BIGINT) AS no_raw,
+         CAST(COALESCE(sum(w) FILTER (WHERE y = 1), 0) AS BIGINT) AS yes_raw
+  FROM long WHERE y IS NOT NULL AND code IS NOT NULL
+  GROUP BY ALL
+),
+sv AS (
+  SELECT * FROM (VALUES ('women', 'region', 'v024', false), ('women', 'wealth', 'hv270', false),
+                        ('women', 'urban', 'v025', true),
+                        ('children', 'region', 'hv024', false),
+                        ('children', 'wealth', 'hv270', false),
+                        ('children', 'urban', 'hv025', true),
+                        ('children', 'male', 'hv104', true))
+    t(population, stratifier, variable, mapped)
+),
+lab AS (
+  SELECT DISTINCT l.survey_id, sv.population, sv.stratifier,
+         CASE WHEN NOT sv.mapped THEN l.code WHEN l.code = 1 THEN 1 WHEN l.code = 2 THEN 0 END
+           AS code,
+         l.label
+  FROM value_labels l JOIN sv ON l.variable = sv.variable
+),
+present AS (
+  SELECT DISTINCT survey_id, population, stratifier, code FROM long WHERE code IS NOT NULL
+),
+levels AS (
+  SELECT c.survey_id, c.population, c.stratifier, c.code,
+         COALESCE(l.label, CAST(c.code AS VARCHAR)) AS label
+  FROM (SELECT * FROM present
+        UNION SELECT survey_id, population, stratifier, code FROM lab WHERE code IS NOT NULL) c
+  LEFT JOIN lab l ON l.survey_id = c.survey_id AND l.population = c.population
+                 AND l.stratifier = c.stratifier AND l.code = c.code
+),
+blocks AS (
+  SELECT survey_id, population, outcome, stratifier FROM cells GROUP BY ALL
+  HAVING sum(no_n) > 0 AND sum(yes_n) > 0
+),
+body AS (
+  SELECT b.survey_id, b.population, b.outcome, b.stratifier, v.label,
+         CAST(row_number() OVER (PARTITION BY b.survey_id, b.population, b.outcome,
+                                 b.stratifier ORDER BY v.code) AS INTEGER) AS level_order,
+         COALESCE(c.no_n, 0) AS no_n, COALESCE(c.yes_n, 0) AS yes_n,
+         COALESCE(c.no_raw, 0) AS no_raw, COALESCE(c.yes_raw, 0) AS yes_raw
+  FROM blocks b
+  JOIN levels v ON b.survey_id = v.survey_id AND b.population = v.population
+               AND b.stratifier = v.stratifier
+  LEFT JOIN cells c ON c.survey_id = b.survey_id AND c.population = b.population
+                   AND c.outcome = b.outcome AND c.stratifier = b.stratifier AND c.code = v.code
+),
+total AS (
+  SELECT survey_id, population, outcome, stratifier, 'Total' AS label,
+         CAST(count(*) + 1 AS INTEGER) AS level_order,
+         sum(no_n) AS no_n, sum(yes_n) AS yes_n, sum(no_raw) AS no_raw, sum(yes_raw) AS yes_raw
+  FROM body GROUP BY ALL
+),
+v AS (
+  SELECT survey_id, population, outcome, stratifier, label, level_order,
+         CAST(no_n AS BIGINT) AS no_n, CAST(yes_n AS BIGINT) AS yes_n,
+         CAST(no_raw AS BIGINT) AS no_raw, CAST(yes_raw AS BIGINT) AS yes_raw,
+         CAST(round_even(yes_raw / 1e6, 0) AS BIGINT) AS yes_w,
+         CASE WHEN yes_n < 25 THEN '*' WHEN yes_n <= 49 THEN '()' ELSE '' END AS flag
+  FROM (SELECT * FROM body UNION ALL SELECT * FROM total) u
+)
+SELECT survey_id, population, outcome, stratifier AS Stratifier, label AS Variable, level_order,
+       no_n AS No_N_unwtd,
+       CASE flag WHEN '*' THEN CAST(yes_n AS VARCHAR) || '*'
+                 WHEN '()' THEN '(' || CAST(yes_n AS VARCHAR) || ')'
+                 ELSE CAST(yes_n AS VARCHAR) END AS Yes_N_unwtd,
+       round_even(100.0 * yes_n / NULLIF(no_n + yes_n, 0), 2) AS Yes_Pct_unwtd,
+       CASE flag WHEN '*' THEN CAST(yes_w AS VARCHAR) || '*'
+                 WHEN '()' THEN '(' || CAST(yes_w AS VARCHAR) || ')'
+                 ELSE CAST(yes_w AS VARCHAR) END AS Yes_N_wtd,
+       round_even(100.0 * yes_raw / NULLIF(no_raw + yes_raw, 0), 2) AS Yes_Pct_wtd,
+       no_n + yes_n AS Total_N_unwtd,
+       CAST(round_even((no_raw + yes_raw) / 1e6, 0) AS BIGINT) AS Total_N_wtd
+FROM v
+"""

@@ -49,6 +49,7 @@ CASES = [
     (jobs.suppression_flag, sql.SMALL_COUNT_FLAGS_SQL),
     (jobs.flagged_count, sql.FLAGGED_YES_COUNTS_SQL),
     (jobs.crosstab_report, sql.CROSSTAB_REPORT_SQL),
+    (jobs.crosstab_extra_stratifiers, sql.CROSSTAB_EXTRA_STRATIFIERS_SQL),
     (jobs.correlation_matrix, sql.PREDICTOR_CORRELATIONS_SQL),
     (jobs.collinear_pairs, sql.COLLINEAR_PREDICTOR_PAIRS_SQL),
     (jobs.women_anemia_by_region, sql.WEIGHTED_ANEMIA_BY_REGION_SQL),
