@@ -826,3 +826,58 @@ SELECT survey_id, population, outcome, stratifier AS Stratifier, label AS Variab
        CAST(round_even((no_raw + yes_raw) / 1e6, 0) AS BIGINT) AS Total_N_wtd
 FROM v
 """
+
+# Each variable spec of the default study per registry survey: its source
+# column (the registry's for hypertension) and whether that column has a
+# non-NULL value among the survey's rows of the record table holding it.
+SPEC_SOURCE_STATUS_SQL = """
+WITH specs AS (
+  SELECT * FROM (VALUES
+    ('women', 'anemic', 'v457'), ('women', 'pregterm', 'v228'),
+    ('women', 'hypertension', NULL), ('women', 'dirtyfuel', 'hv226'),
+    ('women', 'elec', 'v119'), ('women', 'outsidecook', 'hv241'),
+    ('women', 'smoking_frequent', 'hv252'), ('women', 'wealth_factor', 'hv270'),
+    ('women', 'male_head', 'v151'), ('women', 'urban', 'v025'), ('women', 'age', 'v012'),
+    ('women', 'age_group', 'v012'), ('women', 'region', 'v024'), ('women', 'wealth', 'hv270'),
+    ('children', 'anemic', 'hc57'), ('children', 'cough', 'h31'),
+    ('children', 'low_birthweight', 'm19'), ('children', 'dirtyfuel', 'hv226'),
+    ('children', 'elec', 'hv206'), ('children', 'outsidecook', 'hv241'),
+    ('children', 'smoking_frequent', 'hv252'), ('children', 'wealth_factor', 'hv270'),
+    ('children', 'male_head', 'hv219'), ('children', 'urban', 'hv025'),
+    ('children', 'male', 'hv104'), ('children', 'age', 'b19'), ('children', 'age_group', 'b19'),
+    ('children', 'region', 'hv024'), ('children', 'wealth', 'hv270')
+  ) t(population, variable, source)
+),
+filled AS (
+  SELECT survey_id, col, n FROM (
+    UNPIVOT (SELECT survey_id, count(v457) AS v457, count(v228) AS v228,
+                    count(s1110a) AS s1110a, count(chd02) AS chd02, count(v119) AS v119,
+                    count(v151) AS v151, count(v025) AS v025, count(v012) AS v012,
+                    count(v024) AS v024
+             FROM women GROUP BY survey_id)
+    ON COLUMNS(* EXCLUDE survey_id) INTO NAME col VALUE n)
+  UNION ALL
+  SELECT survey_id, col, n FROM (
+    UNPIVOT (SELECT survey_id, count(hv226) AS hv226, count(hv241) AS hv241,
+                    count(hv252) AS hv252, count(hv270) AS hv270, count(hc57) AS hc57,
+                    count(hv206) AS hv206, count(hv219) AS hv219, count(hv025) AS hv025,
+                    count(hv104) AS hv104, count(hv024) AS hv024
+             FROM members GROUP BY survey_id)
+    ON COLUMNS(* EXCLUDE survey_id) INTO NAME col VALUE n)
+  UNION ALL
+  SELECT survey_id, col, n FROM (
+    UNPIVOT (SELECT survey_id, count(h31) AS h31, count(m19) AS m19, count(b19) AS b19
+             FROM children GROUP BY survey_id)
+    ON COLUMNS(* EXCLUDE survey_id) INTO NAME col VALUE n)
+),
+per_survey AS (
+  SELECT r.survey_id, s.population, s.variable,
+         CASE WHEN s.variable = 'hypertension' AND s.population = 'women'
+              THEN r.hypertension_var ELSE s.source END AS source_col
+  FROM survey_registry r, specs s
+)
+SELECT p.survey_id, p.population, p.variable, p.source_col,
+       CASE WHEN COALESCE(f.n, 0) > 0 THEN 'ok' ELSE 'missing' END AS status
+FROM per_survey p
+LEFT JOIN filled f ON f.survey_id = p.survey_id AND f.col = p.source_col
+"""

@@ -59,6 +59,7 @@ CASES = [
     (jobs.outcome_weight_override, sql.OUTCOME_WEIGHT_TOTALS_SQL),
     (jobs.anemia_fuel_association, sql.SOLID_FUEL_ANEMIA_ODDS_RATIO_SQL),
     (jobs.sample_funnel, sql.SAMPLE_FUNNEL_SQL),
+    (jobs.spec_binding_check, sql.SPEC_SOURCE_STATUS_SQL),
     (jobs.indicator_country_series, sql.COUNTRY_SERIES_SQL),
     (jobs.indicator_region_series, sql.AFRICA_REGION_SERIES_SQL),
     (jobs.indicator_world_series, sql.WORLD_SERIES_SQL),
