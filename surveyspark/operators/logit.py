@@ -48,6 +48,7 @@ from surveyspark.functions.distributions import (
 )
 from surveyspark.plans.populations import level_column, weight_name_sql, weight_sql
 from surveyspark.plans.spec import ModelSpec, PopulationSpec
+from surveyspark.sources.storage import shared_dir
 
 INTERCEPT = "(Intercept)"
 UNWEIGHTED, WEIGHTED = 0, 1
@@ -432,12 +433,19 @@ def _independent(A: np.ndarray, order: list[int], tol: float = 1e-9) -> tuple[li
 # ----------------------------------------------------------------------------
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Persist a small, re-read input; checkpoint it when the session names a
-    checkpoint folder, so lost executors cost no recomputation."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Cut the lineage of an input every Newton pass re-reads.
+
+    The cells are checkpointed to the session's shared checkpoint folder
+    (computed once through a cache, then written), so a lost executor costs a
+    re-read of small files, never a replay of the joins and the expansion;
+    the checkpointed copy is kept in memory for the passes.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cut = cached.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    cut.count()
+    cached.unpersist()
+    return cut
 
 
 @dataclass
