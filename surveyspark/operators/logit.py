@@ -342,9 +342,9 @@ def _partial_sums(vectors: dict, k: int):
                 Y = g["Y"].to_numpy(dtype=float)
                 for pid, b in todo:
                     eta = X @ b
-                    mu = 1.0 / (1.0 + np.exp(-eta))
                     log_mu = -np.logaddexp(0.0, -eta)
                     log_1mu = -np.logaddexp(0.0, eta)
+                    mu = np.exp(log_mu)
                     dev = -2.0 * (
                         np.where(Y > 0, Y * log_mu, 0.0).sum()
                         + np.where(N - Y > 0, (N - Y) * log_1mu, 0.0).sum()

@@ -427,16 +427,17 @@ def lonely_psu(spark, tables_dir):
 def odds_ratio_table(spark, tables_dir):
     from surveyspark.plans.models import ODDS_RATIO_COLUMNS
 
-    return _battery(spark, tables_dir).battery.select(*ODDS_RATIO_COLUMNS)
+    odds = _battery(spark, tables_dir).battery
+    return odds.orderBy(*_KEY, "section_order", "term_order").select(*ODDS_RATIO_COLUMNS)
 
 
 def regression_battery(spark, tables_dir):
     """Both fits of every default model, written to the regressions destination."""
-    table = _battery(spark, tables_dir).battery.select(
-        *_KEY, "section", "term", "estimate", "std_error", "p_value", "conf_low", "conf_high",
-        "stars", "n", "table_name",
-    )
-    return publish(table, "regressions", "regression_battery")
+    columns = (*_KEY, "section", "term", "estimate", "std_error", "p_value", "conf_low",
+               "conf_high", "stars", "n", "table_name")
+    table = _battery(spark, tables_dir).battery.select(*columns, "section_order", "term_order")
+    written = publish(table, "regressions", "regression_battery")
+    return written.orderBy(*_KEY, "section_order", "term_order").select(*columns)
 
 
 def univariable_screen(spark, tables_dir):
