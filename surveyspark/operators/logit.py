@@ -59,6 +59,9 @@ LONELY_RULES = ("adjust", "certainty", "remove")
 MAX_ITER = 25
 PROFILE_MAX_ITER = 30
 
+# Partitions one model's cells may span in the Newton passes.
+UNIT_SPREAD = 8
+
 
 @dataclass(frozen=True)
 class FitSpec:
@@ -502,7 +505,13 @@ def fit_models(
     for u in units.values():
         u.beta = np.zeros(k)
 
-    sec_cells = _materialize(design_cells(_sections(cells), terms))
+    # Co-locate each unit's cells in at most UNIT_SPREAD partitions (salted by
+    # covariate pattern), so every pass emits at most UNIT_SPREAD partial sums
+    # per coefficient vector however many partitions the cells have.
+    spread = F.pmod(F.xxhash64("X"), F.lit(UNIT_SPREAD))
+    sec_cells = _materialize(
+        design_cells(_sections(cells), terms).repartition("survey_id", "spec_id", "section", spread)
+    )
     _newton(spark, sec_cells, terms, units)
     _profile(spark, sec_cells, terms, units)
     _design_variance(spark, frame, covs, terms, units)
@@ -670,6 +679,10 @@ def _design_variance(spark, frame: DataFrame, covs, terms, units: dict) -> None:
     psu = rows.groupBy("survey_id", "spec_id", "strata", "cluster").agg(
         F.array(*[F.sum(F.col("r") * F.col(f"x{i}")) for i in range(k)]).alias("z")
     )
+    # A stratum's PSUs grow with the data: spread them over at most
+    # UNIT_SPREAD partitions so each stratum yields that many partial sums.
+    spread = F.pmod(F.xxhash64("cluster"), F.lit(UNIT_SPREAD))
+    psu = psu.repartition("survey_id", "spec_id", "strata", spread)
     partial = psu.mapInPandas(_stratum_sums(k), _STRATUM_SCHEMA)
     strata = (
         partial.select("survey_id", "spec_id", "strata", "null_psu", F.posexplode("stats"))
