@@ -12,13 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.functions import recode as R
+from surveyspark.operators import collinearity as _C
 from surveyspark.operators import crosstab as X
+from surveyspark.operators import design as _D
+from surveyspark.operators import forest as _FO
 from surveyspark.operators import link
+from surveyspark.plans import analysis as _A
 from surveyspark.plans import populations as P
-from surveyspark.plans.spec import CHILDREN, DEFAULT_STUDY, EXTRA_STRATIFIERS, WOMEN
+from surveyspark.plans import study as _S
+from surveyspark.plans.spec import CHILDREN, DEFAULT_STUDY, EXAMPLE_RUNS, EXTRA_STRATIFIERS, WOMEN
+from surveyspark.sources import indicators as _I
+from surveyspark.sources import ingest as _G
 from surveyspark.sources.codebook import decode_labels as _decode_labels
 from surveyspark.sources.codebook import factor_levels
 from surveyspark.sources.codebook import ingest_codebook as _ingest_codebook
+from surveyspark.sources.storage import run_dir as _run_dir
 from surveyspark.sources.tables import SurveyTables, read_table
 
 
@@ -366,10 +374,6 @@ def women_anemia_by_region(spark, tables_dir):
 # Collinearity and models
 # ----------------------------------------------------------------------------
 
-from surveyspark.operators import collinearity as _C  # noqa: E402
-from surveyspark.operators import forest as _FO  # noqa: E402
-from surveyspark.plans import analysis as _A  # noqa: E402
-from surveyspark.plans.spec import EXAMPLE_RUNS  # noqa: E402
 
 _KEY = ["survey_id", "population", "outcome"]
 
@@ -522,12 +526,6 @@ def forest_axis(spark, tables_dir):
 # Design summaries and per-model counts
 # ----------------------------------------------------------------------------
 
-from surveyspark.operators import design as _D  # noqa: E402
-from surveyspark.plans import study as _S  # noqa: E402
-from surveyspark.sources import indicators as _I  # noqa: E402
-from surveyspark.sources import ingest as _G  # noqa: E402
-from surveyspark.sources.storage import run_dir as _run_dir  # noqa: E402
-
 
 def _per_population(spark, tables_dir, fn):
     _, _, pops = _populations(spark, tables_dir)

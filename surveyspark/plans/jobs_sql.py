@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in :mod:`surveyspark.plans.jobs`.
+"""Independent SQL statements of what the jobs in :mod:`surveyspark.plans.jobs` return.
 
 Each constant is an independent statement of what a job returns, written in
 plain SQL over the same tables registered as views under their names

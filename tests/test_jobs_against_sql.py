@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly what the SQL
+"""Every job with an independent SQL statement returns exactly what the SQL
 returns in DuckDB over the same tables (rounded to 6 decimals, as a bag of
 rows), on the smallest scale and on the table copy with odd rows."""
 
