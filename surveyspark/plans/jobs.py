@@ -82,16 +82,19 @@ def release_populations() -> None:
 # ----------------------------------------------------------------------------
 
 def merge_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member keys copied under the women's key names (cluster, household, line)."""
     m = read_table(spark, tables_dir, "members")
     return link.merge_keys(m).select(*link.MEMBER_KEY, "v001", "v002", "v003")
 
 
 def de_facto_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members who slept in the household the night before (hv103 = 1)."""
     m = read_table(spark, tables_dir, "members")
     return link.de_facto_filter(m).select(*link.MEMBER_KEY, "hv103")
 
 
 def child_record_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Children's records naming the child's household line, with the analysis columns."""
     return link.child_record_filter(read_table(spark, tables_dir, "children"))
 
 
@@ -103,18 +106,21 @@ def _linked_children(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_children(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De facto members left-joined to their own birth records (hvidx = b16)."""
     return _linked_children(spark, tables_dir).select(
         *link.MEMBER_KEY, "hc57", "b19", "h31", "m19", "m19a"
     )
 
 
 def under_five_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linked member rows of children under five; members without a record drop out."""
     return link.under_five_filter(_linked_children(spark, tables_dir)).select(
         *link.MEMBER_KEY, "b19", "hc57"
     )
 
 
 def link_women(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """De facto members with a woman's interview and its answers."""
     m = link.de_facto_filter(read_table(spark, tables_dir, "members"))
     m = m.select(*link.MEMBER_KEY, "hv226")
     w = read_table(spark, tables_dir, "women").select(*link.WOMAN_KEY, "v005", "v012", "v457")
@@ -122,6 +128,7 @@ def link_women(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def design_columns(spark: SparkSession, tables_dir: str, population: str = "women") -> DataFrame:
+    """A population's design columns under common names, weight scaled to units."""
     if population == "women":
         df, pop = read_table(spark, tables_dir, "women"), WOMEN
     elif population == "members":
@@ -159,6 +166,7 @@ def recode_binary(
     yes_values=(1,),
     no_values=(0,),
 ) -> DataFrame:
+    """A member answer code as a 1/0/NULL indicator by yes and no code sets."""
     m = read_table(spark, tables_dir, "members")
     return m.select(
         *link.MEMBER_KEY,
@@ -168,30 +176,37 @@ def recode_binary(
 
 
 def recode_dirtyfuel(spark, tables_dir):
+    """Households cooking with solid fuel (1) or clean fuel (0)."""
     return _member_recode(spark, tables_dir, "dirtyfuel", "hv226")
 
 
 def recode_electricity(spark, tables_dir):
+    """Households with electricity."""
     return _member_recode(spark, tables_dir, "elec", "hv206")
 
 
 def recode_outsidecook(spark, tables_dir):
+    """Households cooking outdoors (1) or inside (0)."""
     return _member_recode(spark, tables_dir, "outsidecook", "hv241")
 
 
 def recode_smoking(spark, tables_dir):
+    """Homes where someone smokes at least monthly."""
     return _member_recode(spark, tables_dir, "smoking_frequent", "hv252")
 
 
 def recode_male_head(spark, tables_dir):
+    """Households headed by a man."""
     return _member_recode(spark, tables_dir, "male_head", "hv219")
 
 
 def recode_urban(spark, tables_dir):
+    """Urban (1) or rural (0) residence."""
     return _member_recode(spark, tables_dir, "urban", "hv025")
 
 
 def recode_male(spark, tables_dir):
+    """Male (1) or female (0) household members."""
     return _member_recode(spark, tables_dir, "male", "hv104")
 
 
@@ -201,14 +216,17 @@ def _women_recode(spark, tables_dir, name: str, source: str) -> DataFrame:
 
 
 def recode_anemia(spark, tables_dir):
+    """Women with any anemia."""
     return _women_recode(spark, tables_dir, "anemic", "v457")
 
 
 def recode_pregterm(spark, tables_dir):
+    """Women who ever had a terminated pregnancy."""
     return _women_recode(spark, tables_dir, "pregterm", "v228")
 
 
 def recode_hypertension(spark, tables_dir):
+    """Women with hypertension, from the column the registry names per survey."""
     t = _tables(spark, tables_dir)
     w = P._with_registry(t.women, t)
     reg = F.col("registry_hypertension_var")
@@ -221,11 +239,13 @@ def recode_hypertension(spark, tables_dir):
 
 
 def recode_cough(spark, tables_dir):
+    """Children with a cough in the last two weeks."""
     c = read_table(spark, tables_dir, "children")
     return c.select(*link.WOMAN_KEY, "bidx", "h31", R.recode_preset("cough", "h31").alias("cough"))
 
 
 def child_anemia(spark, tables_dir):
+    """Anemic children, defined only for ages 6 to 59 months."""
     u = under_five_filter(spark, tables_dir)
     return u.select(
         *link.MEMBER_KEY, "b19", "hc57", R.child_anemia("hc57", "b19").alias("anemic")
@@ -233,6 +253,7 @@ def child_anemia(spark, tables_dir):
 
 
 def low_birthweight(spark, tables_dir, threshold: int = 2500, valid_sources=(1,)):
+    """Births under the threshold when the weight comes from an accepted source."""
     c = read_table(spark, tables_dir, "children")
     return c.select(
         *link.WOMAN_KEY, "bidx", "m19", "m19a",
@@ -241,6 +262,7 @@ def low_birthweight(spark, tables_dir, threshold: int = 2500, valid_sources=(1,)
 
 
 def age_group(spark, tables_dir):
+    """Women's five-year age groups and children's age bands in months."""
     from surveyspark.plans.spec import (
         CHILD_AGE_BREAKS, CHILD_AGE_LABELS, WOMEN_AGE_BREAKS, WOMEN_AGE_LABELS,
     )
@@ -261,6 +283,7 @@ def age_group(spark, tables_dir):
 
 
 def factor_relevel(spark, tables_dir, variable: str = "hv270", ref: str = "richest"):
+    """Wealth quintile labels with their level position, richest first."""
     t = _tables(spark, tables_dir)
     lv = factor_levels(_ingest_codebook(t.value_labels), variable, ref).select(
         F.col("survey_id").alias("_s"), F.col("code").alias("_c"),
@@ -272,30 +295,36 @@ def factor_relevel(spark, tables_dir, variable: str = "hv270", ref: str = "riche
 
 
 def scale_variable(spark, tables_dir, factor: float = 1 / 12):
+    """A child's age in years from months."""
     c = read_table(spark, tables_dir, "children")
     return c.select(*link.WOMAN_KEY, "bidx", "b19", R.scale_variable("b19", factor).alias("age"))
 
 
 def passthrough_variable(spark, tables_dir):
+    """The region code copied as the region stratifier."""
     m = read_table(spark, tables_dir, "members")
     return m.select(*link.MEMBER_KEY, "hv024", F.col("hv024").alias("region"))
 
 
 def decode_labels(spark, tables_dir, column: str = "hv024"):
+    """Display labels of a stratifier's codes per survey; unlabelled codes as text."""
     t = _tables(spark, tables_dir)
     return _decode_labels(t.members, column, _ingest_codebook(t.value_labels), column)
 
 
 def ingest_codebook(spark, tables_dir):
+    """The code-to-label table of every survey and variable, written as a table."""
     return publish(_ingest_codebook(read_table(spark, tables_dir, "value_labels")),
                    "tables", "codebook")
 
 
 def women_population(spark, tables_dir):
+    """The women's analysis table (persisted for the analyses)."""
     return _populations(spark, tables_dir)[2]["women"].select(*P.WOMEN_COLUMNS)
 
 
 def children_population(spark, tables_dir):
+    """The children's analysis table (persisted for the analyses)."""
     return _populations(spark, tables_dir)[2]["children"].select(*P.CHILDREN_COLUMNS)
 
 
@@ -323,23 +352,28 @@ def _all_cells(spark, tables_dir, stratifiers=None):
 
 
 def crosstab_unweighted(spark, tables_dir):
+    """Outcome no/yes counts and row percentages by stratifier code."""
     return X.crosstab_unweighted(_all_cells(spark, tables_dir)[0])
 
 
 def crosstab_weighted(spark, tables_dir):
+    """Weighted outcome no/yes totals and row percentages by stratifier code."""
     return X.crosstab_weighted(_all_cells(spark, tables_dir)[0])
 
 
 def crosstab_totals(spark, tables_dir):
+    """One Total row per survey, population, outcome and stratifier."""
     return X.crosstab_totals(_all_cells(spark, tables_dir)[0])
 
 
 def suppression_flag(spark, tables_dir):
+    """Small-count flag of each unweighted yes count."""
     u = crosstab_unweighted(spark, tables_dir)
     return u.select(*X.GROUP, "code", "yes_n", R.suppression_flag("yes_n").alias("flag"))
 
 
 def flagged_count(spark, tables_dir):
+    """Yes counts rendered with their small-count flag."""
     cells = _all_cells(spark, tables_dir)[0]
     flag = R.suppression_flag("yes_n")
     return cells.select(
@@ -351,11 +385,13 @@ def flagged_count(spark, tables_dir):
 
 
 def crosstab_report(spark, tables_dir):
+    """The stacked crosstab report, written to the crosstabs destination."""
     cells, levels = _all_cells(spark, tables_dir)
     return publish(X.crosstab_report(cells, levels), "crosstabs", "crosstab_report")
 
 
 def crosstab_extra_stratifiers(spark, tables_dir):
+    """The crosstab report with residence and child sex as further stratifiers."""
     cells, levels = _all_cells(spark, tables_dir, EXTRA_STRATIFIERS)
     return X.crosstab_report(cells, levels).select(
         "survey_id", "population", "outcome", "Stratifier", "Variable", "level_order",
@@ -389,6 +425,7 @@ def correlation_matrix(spark, tables_dir):
 
 
 def collinear_pairs(spark, tables_dir, threshold: float = DEFAULT_STUDY.collinearity_threshold):
+    """Predictor pairs whose rounded |r| reaches the threshold."""
     _, _, pops = _populations(spark, tables_dir)
     return _C.collinear_pairs(_A.correlations(pops, DEFAULT_STUDY), threshold).select(
         "survey_id", "population", "var1", "var2", "r"
@@ -401,6 +438,7 @@ def _battery(spark, tables_dir, profile: bool = True):
 
 
 def logit_unweighted(spark, tables_dir):
+    """Unweighted logistic fits of the default models with model-based inference."""
     fits = _battery(spark, tables_dir, profile=False)
     c = fits.coefficients.where(F.col("section") == "Unweighted").join(fits.specs, "spec_id")
     return c.select(
@@ -409,12 +447,14 @@ def logit_unweighted(spark, tables_dir):
 
 
 def logit_profile_ci(spark, tables_dir):
+    """Profile-likelihood 95% intervals of the unweighted fits."""
     fits = _battery(spark, tables_dir)
     c = fits.coefficients.where(F.col("section") == "Unweighted").join(fits.specs, "spec_id")
     return c.select(*_KEY, "term", "conf_low", "conf_high")
 
 
 def logit_survey(spark, tables_dir):
+    """Survey-weighted logistic fits with linearised design standard errors."""
     fits = _battery(spark, tables_dir, profile=False)
     c = fits.coefficients.where(F.col("section") == "Weighted").join(fits.specs, "spec_id")
     return c.select(
@@ -424,11 +464,13 @@ def logit_survey(spark, tables_dir):
 
 
 def lonely_psu(spark, tables_dir):
+    """Design standard errors under the three single-PSU stratum rules."""
     fits = _battery(spark, tables_dir, profile=False)
     return fits.lonely.join(fits.specs, "spec_id").select(*_KEY, "term", "rule", "std_error")
 
 
 def odds_ratio_table(spark, tables_dir):
+    """Tidy odds-ratio tables, weighted rows above unweighted."""
     from surveyspark.plans.models import ODDS_RATIO_COLUMNS
 
     odds = _battery(spark, tables_dir).battery
@@ -445,6 +487,7 @@ def regression_battery(spark, tables_dir):
 
 
 def univariable_screen(spark, tables_dir):
+    """Each outcome against each single exposure, written to diagnostics."""
     _, _, pops = _populations(spark, tables_dir)
     fits = _A.run_fits(spark, pops, DEFAULT_STUDY, battery=False, univariable=True)
     screen = fits.univariable.select(
@@ -505,6 +548,7 @@ def _empty_like(spark, columns):
 
 
 def term_labels(spark, tables_dir):
+    """Readable chart labels of the regression terms."""
     from surveyspark.functions.text import term_label
 
     odds = _battery(spark, tables_dir, profile=False).battery
@@ -513,11 +557,13 @@ def term_labels(spark, tables_dir):
 
 
 def forest_table(spark, tables_dir, x_min: float | None = None, x_max: float | None = None):
+    """Weighted non-intercept odds ratios with clamped intervals and display text."""
     odds = _battery(spark, tables_dir, profile=False).battery
     return _FO.forest_table(odds, x_min, x_max)
 
 
 def forest_axis(spark, tables_dir):
+    """Log-scale axis limits and ticks of each forest plot."""
     odds = _battery(spark, tables_dir, profile=False).battery
     return _FO.forest_axis(_FO.forest_table(odds))
 
