@@ -290,6 +290,7 @@ def factor_relevel(spark, tables_dir, variable: str = "hv270", ref: str = "riche
         F.col("label").alias("wealth_factor"), "level_index",
     )
     m = t.members
+    lv = F.broadcast(lv)  # fixed-size codebook
     j = m.join(lv, (m["survey_id"] == lv["_s"]) & (m[variable] == lv["_c"]), "left")
     return j.select(*link.MEMBER_KEY, F.col(variable).alias(variable), "wealth_factor", "level_index")
 

@@ -79,6 +79,9 @@ def apply_schema(
                 F.col("label").alias(f"_lbl_{spec.name}"),
                 F.col("level_index").alias(f"_idx_{spec.name}"),
             )
+            # The codebook is a fixed-size table: broadcasting it keeps the
+            # member rows from shuffling on (survey, code), a skewed key.
+            lv = F.broadcast(lv)
             df = df.join(
                 lv,
                 (df["survey_id"] == lv["_fs"]) & (df[spec.source].cast("int") == lv["_fc"]),
@@ -131,7 +134,7 @@ def _registry(tables: SurveyTables) -> DataFrame:
 
 
 def _with_registry(df: DataFrame, tables: SurveyTables) -> DataFrame:
-    reg = _registry(tables)
+    reg = F.broadcast(_registry(tables))  # one row per survey
     return df.join(reg, df["survey_id"] == reg["_rs"], "left").drop("_rs")
 
 
