@@ -630,7 +630,12 @@ def _profile(spark, sec_cells, terms, units: dict) -> None:
             excess = max(d_prof - u.dev, 1e-300)
             r = math.copysign(math.sqrt(excess), c - p["b_hat"])
             target = p["side"] * root_q
-            if abs(excess - q) < 1e-8 * q and np.max(np.abs(sol_u), initial=0.0) < 1e-8:
+            # Converged when the profile equation holds and the Newton
+            # decrement of the other coefficients (the deviance a further step
+            # would still gain) is negligible; a coefficient drifting along a
+            # flat, separated direction gains nothing and does not block it.
+            decrement = float(U[others] @ sol_u) if others else 0.0
+            if abs(excess - q) < 1e-8 * q and abs(decrement) < 1e-9:
                 p["done"], p["value"] = True, c
                 continue
             deriv = -s_eff / r if r != 0 else 0.0
