@@ -264,3 +264,19 @@ def test_aliased_column_is_reported_null(spark):
     assert terms[("AA", "Weighted", "x")]["estimate"] is not None
     assert terms[("AA", "Weighted", "x2")]["estimate"] is None
     assert terms[("AA", "Unweighted", "x2")]["std_error"] is None
+
+
+def test_separated_level_leaves_other_intervals_intact(spark):
+    # Made-up rows: no event ever occurs at the "middle" level (separation).
+    rows = [r[:1] + ((0 if r[4] == "middle" else r[1]),) + r[2:] for r in make_rows(seed=13)]
+    spec = FitSpec(0, POP, POP.models[0], ("x", "age", "f"))
+    out = fit_models(spark, {"test": spark.createDataFrame(rows, SCHEMA)}, [spec])
+    un = {(r["survey_id"], r["term"]): r for r in out.coefficients.collect()
+          if r["section"] == "Unweighted"}
+    for survey in ("AA", "BB"):
+        assert un[(survey, "fmiddle")]["estimate"] < -8
+        assert un[(survey, "fmiddle")]["conf_low"] is None
+        for t in ("(Intercept)", "x", "age", "fpoorest"):
+            r = un[(survey, t)]
+            assert r["conf_low"] is not None and r["conf_high"] is not None
+            assert r["conf_low"] < r["estimate"] < r["conf_high"]
