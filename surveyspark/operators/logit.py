@@ -10,18 +10,22 @@ Plan
    covariates)`` keeps the count, the number of events and the raw weight
    sums.  All predictors of the default study are discrete, so the cells
    are bounded by the number of covariate patterns, not by the rows.
-3. Each Newton (IRLS) iteration is one aggregate over the cells joined to a
-   small table of coefficient vectors: it returns the score ``U``, the
-   information ``A`` and the deviance of every unconverged unit at once.
-   Only these p x p numbers per unit reach the driver, where the Newton step
-   is taken.  Weighted and unweighted fits, univariable screens and
-   sensitivity refits share the same passes, so the number of Spark jobs
-   follows the iterations, not the number of models.
+3. The cells are checkpointed and spread so each unit spans at most
+   ``UNIT_SPREAD`` partitions.  Each Newton (IRLS) iteration is one pass:
+   every partition computes, with NumPy on Arrow batches (``mapInPandas``),
+   partial scores ``U``, information ``A`` and deviances for every
+   coefficient vector of the units it holds; Spark sums the partials by
+   unit.  Only these p x p numbers per unit reach the driver, where the
+   Newton step is taken.  Weighted and unweighted fits, univariable screens
+   and sensitivity refits share the same passes, so the number of Spark
+   jobs follows the iterations, not the number of models.
 4. Profile-likelihood intervals are more units of the same pass: for each
    coefficient and side one vector with that coefficient held fixed,
    solved jointly for the interval end (Venzon and Moolgavkar, 1988).
 5. Design-based variances go back to the rows once, at the solution:
-   scores are summed by PSU, then by stratum, both on Spark; only
+   scores are summed by PSU on Spark, the PSU totals of each stratum are
+   spread over a bounded number of partitions and reduced to per-stratum
+   count, sum and cross-product partials, which Spark sums; only
    per-stratum sums (a fixed number per unit) are collected.
 
 Weights are the raw integers divided by 1e6; rescaling all weights changes
