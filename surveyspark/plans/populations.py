@@ -5,7 +5,7 @@ projection: each spec becomes a composed ``Column``, so a later spec that reads
 an earlier result simply nests its expression and Catalyst folds the whole
 schema into a single code-generated ``Project``.  Factor variables are the one
 exception; they need their survey's labels, which arrive through a join to the
-codebook (a fixed-size table that Spark broadcasts by its own size estimate).
+codebook (a fixed-size table, broadcast explicitly).
 """
 
 from __future__ import annotations
