@@ -232,3 +232,37 @@ def test_stata_files_decode_to_declared_schema(spark, scratch):
     assert kids.where(F.col("b16").isNull()).count() == 2
     counts = sorted(tuple(r) for r in G.key_counts(kids, "children").collect())
     assert counts == [("children", "S1", 3, 2), ("children", "S2", 3, 2)]
+
+
+def test_univariable_fits_have_one_exposure_and_own_complete_cases(spark, small_dir):
+    screen = jobs.univariable_screen(spark, small_dir).collect()
+    pops = {"women": jobs.women_population(spark, small_dir),
+            "children": jobs.children_population(spark, small_dir)}
+    by_fit = {}
+    for r in screen:
+        by_fit.setdefault((r["survey_id"], r["population"], r["outcome"], r["exposure"],
+                           r["section"]), []).append(r)
+    assert by_fit
+    checked = 0
+    for (survey, pop, outcome, exposure, _), rows in list(by_fit.items())[:12]:
+        assert {r["term"] for r in rows} <= {"(Intercept)", exposure}
+        n = pops[pop].where((F.col("survey_id") == survey) & F.col(outcome).isNotNull()
+                            & F.col(exposure).isNotNull()).count()
+        assert all(r["n"] == n for r in rows)
+        assert rows[0]["outcome_table"].endswith(f"Regression - {outcome}")
+        checked += 1
+    assert checked
+
+
+def test_automatic_sensitivity_runs_follow_flagged_pairs(spark, small_dir):
+    pairs = jobs.collinear_pairs(spark, small_dir).where(F.col("population") == "women").collect()
+    flagged = {(r["survey_id"], v) for r in pairs for v in (r["var1"], r["var2"])}
+    runs = jobs.sensitivity_auto(spark, small_dir).collect()
+    seen = {(r["survey_id"], r["run_key"][len("auto_drop_"):]) for r in runs}
+    assert seen == flagged
+    for r in runs:
+        dropped = r["run_key"][len("auto_drop_"):]
+        assert r["run_label"] == f"Exclude {dropped} (collinear)"
+        assert r["term"] != dropped
+        if dropped == "wealth_factor":
+            assert not r["term"].startswith("wealth_factor")
