@@ -75,6 +75,7 @@ def release_populations() -> None:
         for df in pops.values():
             df.unpersist()
     _POPULATIONS.clear()
+    _ANALYSES.clear()
 
 
 # ----------------------------------------------------------------------------
@@ -672,8 +673,18 @@ def ingest_survey_files(spark, tables_dir, out_dir: str | None = None):
     return _G.ingest_survey_files(spark, sources, out_dir)
 
 
+# Results of the whole default study, per session and table folder: the
+# export, legend, snapshot and full-run jobs all read the same results, which
+# are computed once (fit coefficients are small local tables).
+_ANALYSES: dict[tuple[str, str], object] = {}
+
+
 def _analysis(spark, tables_dir):
-    return _S.analyse(_tables(spark, tables_dir), DEFAULT_STUDY)
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    if key not in _ANALYSES:
+        t, cb, pops = _populations(spark, tables_dir)
+        _ANALYSES[key] = _S.analyse(t, DEFAULT_STUDY, populations=pops, codebook=cb)
+    return _ANALYSES[key]
 
 
 def result_legend(spark, tables_dir):
@@ -688,7 +699,6 @@ def survey_analysis(spark, tables_dir, out_dir: str | None = None):
     out_dir = out_dir or _run_dir(spark, "analysis")
     written = _S.export_results(res, out_dir)
     legend = spark.read.parquet(f"{out_dir}/legend").drop("survey_id")
-    res.release()
     return legend.join(written.select("destination").distinct(), "destination")
 
 
@@ -697,7 +707,6 @@ def export_results(spark, tables_dir, out_dir: str | None = None):
     res = _analysis(spark, tables_dir)
     out_dir = out_dir or _run_dir(spark, "export")
     written = _S.export_results(res, out_dir)
-    res.release()
     return written
 
 
@@ -711,7 +720,6 @@ def result_snapshot(spark, tables_dir, out_dir: str | None = None):
     rows = []
     for name, df in back.tables.items():
         rows.append((name, res.tables[name].count(), df.count()))
-    res.release()
     return spark.createDataFrame(rows, "analysis string, rows_written bigint, rows_read bigint")
 
 

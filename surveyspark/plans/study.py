@@ -229,11 +229,19 @@ def _labels(study: Study) -> F.Column:
     return m[F.col("population")]
 
 
-def analyse(tables: SurveyTables, study: Study = DEFAULT_STUDY) -> StudyResults:
-    """Run every enabled analysis of ``study`` over all surveys in ``tables``."""
+def analyse(tables: SurveyTables, study: Study = DEFAULT_STUDY,
+            populations: dict[str, DataFrame] | None = None,
+            codebook: DataFrame | None = None) -> StudyResults:
+    """Run every enabled analysis of ``study`` over all surveys in ``tables``.
+
+    ``populations`` (with their ``codebook``) may be passed when the caller
+    already holds the persisted populations; otherwise they are built here.
+    """
     spark = tables.members.sparkSession
-    codebook = ingest_codebook(tables.value_labels)
-    pops = {p.name: P.build_population(tables, p, codebook) for p in study.populations}
+    codebook = codebook if codebook is not None else ingest_codebook(tables.value_labels)
+    pops = populations or {
+        p.name: P.build_population(tables, p, codebook) for p in study.populations
+    }
     out: dict[str, DataFrame] = {}
     label = _labels(study)
     pop_i = _pop_index(study)
