@@ -9,6 +9,7 @@ folder created and registered as the checkpoint directory.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -16,11 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a new local folder if unset."""
+    """The folder that driver and executors share: the session's checkpoint directory.
+
+    A purely local session without one gets a new local folder.  Any other
+    session must name one in ``spark.checkpoint.dir``: each machine would
+    otherwise write to its own disk.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        raise ValueError(
+            "set spark.checkpoint.dir to a folder that the driver and all executors share; "
+            "results cannot be written to machine-local folders on a cluster"
+        )
     local = tempfile.mkdtemp(prefix="surveyspark-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")
@@ -31,10 +42,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared directory (reliable, not local)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared directory and read back.
+
+    Cuts the lineage: a lost executor costs a read of the written files, not
+    the work behind them.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str = "survey_id",
