@@ -18,9 +18,11 @@ All numbers are little-endian.  The last block is filled up with its last id.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +37,16 @@ BLOCK = 512
 FITTING = 0.95
 MAGIC = b"PFORIDS1"
 #: Words whose ids a task remembers; the list starts anew when it is full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Stands for a missing document id in a file.
 NO_ID = -(1 << 63)
 
 _HEAD = struct.Struct("<IBH")
 _LANES = 64
+#: ASCII signs between a Latin letter and white space are a pre-token of their own.
+_SIGN = rb"[!-/:-@\[-`{-~]"
+_CLOSING = re.compile(
+    rb"(%b(?:(?<=[a-z].)|(?<=\xc3[\xa0-\xb6\xb8-\xbf].))%b*)(?!\S)" % (_SIGN, _SIGN))
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -109,53 +115,57 @@ def decode_blocks(data: bytes, starts: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Ids of texts by a ``tokenizers`` file whose pre-tokens never span white space.
 
-    The file's model must lower-case, drop white space and mark the last token
-    of a word with ``</w>``.  Texts repeat their words, so each word is
-    encoded once and remembered.
+    The file must lower-case texts, drop white space, and make runs of letters
+    and runs of signs pre-tokens of byte-level BPE.  Texts repeat their words,
+    so each word is encoded once and remembered.  Words of Latin letters go
+    straight to the model; all others take the library's whole way.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.model = self.tokenizer.model
+        self.spelling = {i: spell(chr(i))[0][0] for i in range(0xAA, 0x100) if chr(i).isalpha()}
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit integers."""
         data = text.encode()
-        # Special tokens are told from their exact spelling.
-        words = (data if b"<|" in data else data.lower()).split()
+        if b"<|" not in data:  # special tokens are told from their exact spelling
+            data = _CLOSING.sub(rb" \1", data.lower())
+        words = data.split()
         try:
             return b"".join(map(self.known.__getitem__, words))
         except KeyError:
             self._learn([w for w in dict.fromkeys(words) if w not in self.known])
+            if not all(map(self.known.__contains__, words)):
+                self._learn(list(dict.fromkeys(words)))
             return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: list[bytes]) -> None:
-        plain, other = [], []
+        other = []
         for word in words:
             text = word.decode()
             # Letters up to U+00FF stay one pre-token under any normalisation.
-            (plain if text.isalpha() and max(text) <= "\xff" else other).append(text)
-        if plain:
-            ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
-            cuts = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
-            data = ids.tobytes()
-            self.known.update((w.encode(), data[a:b])
-                              for w, a, b in zip(plain, cuts, cuts[1:], strict=False))
-        rest = []
-        for text in other:  # most of these are words before a full stop or a comma
-            stem, sign = text[:-1].encode(), text[-1:].encode()
-            if sign in (b".", b",") and text[:-1].isalpha() and stem in self.known and sign in self.known:
-                self.known[text.encode()] = self.known[stem] + self.known[sign]
+            if text.isalpha() and max(text) <= "\xff":
+                tokens = self.model.tokenize(text.lower().translate(self.spelling))
+                self.known[word] = np.array([t.id for t in tokens], "<u4").tobytes()
             else:
-                rest.append(text)
-        found = self.tokenizer.encode_batch(rest, add_special_tokens=False)
+                other.append(text)
+        found = self.tokenizer.encode_batch(other, add_special_tokens=False)
         self.known.update((w.encode(), np.array(e.ids, "<u4").tobytes())
-                          for w, e in zip(rest, found, strict=True))
+                          for w, e in zip(other, found, strict=True))
+        if len(self.known) > REMEMBERED_WORDS:  # the words of this text stay
+            self.known = {w: self.known[w] for w in words}
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process, so that later tasks know its words."""
+    return WordEncoder(tokenizer_file)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -171,7 +181,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     create_folder(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer_file), struct.pack("<I", end_id)
+        encoder, end = word_encoder(tokenizer_file), struct.pack("<I", end_id)
         doc_ids, doc_sizes, starts, at, held, waiting = [], [], [0], 0, [], 0
         path = f"{folder}/part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:8]}.ids"
         system, place = shared_file(path)
@@ -188,8 +198,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 doc_ids.append(batch.column("doc_id").to_numpy(zero_copy_only=False))
                 for text in batch.column("text"):
                     ids = encoder.encode(text.as_py() or "") + end
-                    if len(encoder.known) > REMEMBERED_WORDS:
-                        encoder.known.clear()
                     doc_sizes.append(len(ids) // 4)
                     held.append(ids)
                     waiting += len(ids)
