@@ -49,7 +49,7 @@ def write_and_read(df: DataFrame, name: str) -> DataFrame:
     the work behind them.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
