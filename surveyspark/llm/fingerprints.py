@@ -13,7 +13,6 @@ edit changes few digests.
 from __future__ import annotations
 
 import base64
-import re
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -28,7 +27,6 @@ HASHES = 3
 #: Cells of each table of a stored fingerprint.
 TABLE_CELLS = 12
 
-_PARAGRAPH = re.compile(r"[^\n]*?[.!?](?=\s)|[^\n]+")
 _SALTS = mix64(np.arange(11, 11 + HASHES, dtype=np.uint64))[:, None]
 
 
@@ -37,7 +35,9 @@ def paragraph_digests(text: str) -> np.ndarray:
     """A 64-bit digest of each paragraph; repeats of a paragraph are numbered and so differ."""
     seen: dict[str, int] = {}
     digests = []
-    for part in _PARAGRAPH.findall(text):
+    for end in ".!?":
+        text = text.replace(end + " ", end + "\n")
+    for part in text.split("\n"):
         part = part.strip()
         if part:
             seen[part] = n = seen.get(part, 0) + 1
@@ -64,34 +64,47 @@ def sketch(digests: np.ndarray, size: int) -> np.ndarray:
 def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
     """Digests only in the first and only in the second text; None if the sketch is too small."""
     size = difference.shape[1] // HASHES
-    table, sides = difference.copy(), ([], [])
-    one, minus = np.uint64(1), np.uint64(0xFFFFFFFFFFFFFFFF)
-    while table.any():
-        found = False
-        for side, count in enumerate((one, minus)):
-            value, check = (table[1], table[2]) if side == 0 else (-table[1], -table[2])
-            pure = (table[0] == count) & (check == mix64(value + one))
-            if pure.any():
-                found = True
-                digests = np.unique(value[pure])
-                sides[side].append(digests)
-                own = sketch(digests, size)
-                table = table - own if side == 0 else table + own
-        if not found or sum(map(len, sides)) > difference.size:
-            return None
-    none = np.zeros(0, dtype=np.uint64)
-    return np.concatenate([none, *sides[0]]), np.concatenate([none, *sides[1]])
+    counts, sums, checks = table = difference.copy()
+    found, signs = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.uint64)]
+    left = difference.shape[1]  # more digests than cells cannot be recovered
+    while left >= 0:
+        # Counts wrap around: 1 stands for the first text, 2**64 - 1 (minus 1) for the second.
+        single = np.flatnonzero(counts + np.uint64(1) <= np.uint64(2))
+        single = single[counts[single] != 0]
+        sign = counts[single]
+        digests = sums[single] * sign
+        pure = checks[single] * sign == mix64(digests + np.uint64(1))
+        digests, first = np.unique(digests[pure], return_index=True)
+        if not len(digests):
+            break
+        sign = sign[pure][first]
+        found.append(digests)
+        signs.append(sign)
+        left -= len(digests)
+        at = _cells(digests, size)
+        for row, value in enumerate((sign, digests * sign, mix64(digests + np.uint64(1)) * sign)):
+            np.subtract.at(table[row], at, np.tile(value, HASHES))
+    if table.any():
+        return None
+    digests, sign = np.concatenate(found), np.concatenate(signs)
+    return digests[sign == 1], digests[sign != 1]
+
+
+@lru_cache(maxsize=8)
+def stored_sketch(text: str) -> np.ndarray:
+    """The sketch that a fingerprint holds."""
+    return sketch(paragraph_digests(text), TABLE_CELLS)
 
 
 def differing_paragraphs(a: str, b: str) -> tuple[np.ndarray, np.ndarray]:
     """Digests of the paragraphs that only ``a`` and only ``b`` has."""
-    ours, theirs, size = paragraph_digests(a), paragraph_digests(b), TABLE_CELLS
-    while True:
+    found, size = peel(stored_sketch(a) - stored_sketch(b)), TABLE_CELLS
+    while found is None:
+        ours, theirs = paragraph_digests(a), paragraph_digests(b)
+        # Twice as many cells as there can be differences nearly always suffice.
+        size = max(2 * size, (len(ours) + len(theirs)) * 2 // HASHES + 1)
         found = peel(sketch(ours, size) - sketch(theirs, size))
-        if found is not None:
-            return found
-        # Half as many cells again as there can be differences nearly always suffice.
-        size = max(2 * size, (len(ours) + len(theirs)) // 2 + 1)
+    return found
 
 
 def likeness(a: str, b: str) -> float:
@@ -103,7 +116,7 @@ def likeness(a: str, b: str) -> float:
 
 def fingerprint(text: str) -> str:
     """The stored sketch of a text, in base64; equal texts have equal fingerprints."""
-    counts, sums, checks = sketch(paragraph_digests(text), TABLE_CELLS)
+    counts, sums, checks = stored_sketch(text)
     data = counts.astype("<u4").tobytes() + sums.astype("<u8").tobytes() + checks.astype("<u4").tobytes()
     return base64.b64encode(data).decode()
 
