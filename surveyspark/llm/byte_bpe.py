@@ -112,7 +112,10 @@ def decode_column(ids: str, ranks_file: str) -> Column:
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
         vocabulary = encoding(ranks_file)
-        return pa.array([vocabulary.decode_bytes(x.as_py()) for x in column], pa.binary())
+        values = column.flatten().to_numpy()
+        ends = np.cumsum(column.value_lengths().fill_null(0).to_numpy())
+        return pa.array([vocabulary.decode_bytes(x.tolist())
+                         for x in np.split(values, ends)[: len(column)]], pa.binary())
 
     return decode(ids)
 
