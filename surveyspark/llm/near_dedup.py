@@ -6,13 +6,14 @@ principle two signatures that differ in at most
 ``CHUNKS * (CHUNK_ERRORS + 1) - 1`` values have a chunk with at most
 ``CHUNK_ERRORS`` differences.  Every way of leaving out that many values of a
 chunk gives a join key, so all those pairs meet on a key.  Pairs that differ
-more may meet too; none is turned away before its full shingle sets are
-compared.  At a similarity of exactly 0.75 a pair meets with probability
+more may meet too.  What is linked is decided on the full shingle sets.  At a similarity of exactly 0.75 a pair meets with probability
 0.9991, at 0.8 with 0.99998.
 
 Groups of copies cost no pairs: equal shingle sets are one node; in a bucket
 every node is first compared with the bucket's smallest one only, and then
-just nodes of different components are compared with each other.
+just nodes of different components are compared with each other, if at least
+half of their signatures agrees.  A pair with similarity 0.75 fails that with a
+chance below one in a million.
 """
 
 from __future__ import annotations
@@ -169,11 +170,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
         .filter("lo < hi").select("key")
     )
-    open_rows = write_and_read(placed.filter("node > a").join(mixed, "key"), "buckets")
+    open_rows = write_and_read(
+        placed.filter("node > a").join(mixed, "key")
+        .join(described.select("node", "signature"), "node"), "buckets")
     x, y = open_rows.alias("x"), open_rows.alias("y")
     rest = (
         x.join(y, F.expr(f"""x.key = y.key AND x.component < y.component
-            AND 100 * least(x.size, y.size) >= {MIN_SIMILARITY_PCT} * greatest(x.size, y.size)"""))
+            AND 100 * least(x.size, y.size) >= {MIN_SIMILARITY_PCT} * greatest(x.size, y.size)
+            AND 2 * size(filter(sequence(0, {_SIZE - 1}), i -> substring(x.signature, 2 * i + 1, 2)
+                = substring(y.signature, 2 * i + 1, 2))) >= {_SIZE}"""))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct().join(first, ["a", "b"], "left_anti")
     )
