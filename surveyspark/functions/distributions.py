@@ -2,7 +2,7 @@
 
 These act on the handful of coefficients a fit returns, so they are plain
 Python.  The t distribution goes through the regularised incomplete beta
-function, evaluated by its continued fraction (modified Lentz method).
+function, evaluated by its continued fraction.
 """
 
 from __future__ import annotations
@@ -24,33 +24,25 @@ def normal_quantile(p: float) -> float:
     return _NORMAL.inv_cdf(p)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """1 / (1 + d1 / (1 + d2 / ...)) of the incomplete beta function (DLMF 8.17.22).
+
+    Evaluated from its last term back, with twice the terms until the value stays.
+    """
+    def term(k: int) -> float:
+        m = k // 2
+        top = -(a + m) * (a + b + m) if k % 2 else m * (b - m)
+        return top * x / ((a + k - 1) * (a + k))
+
+    value, terms = math.inf, 32
+    while terms <= 1 << 20:
+        last, value = value, 1.0
+        for k in range(terms, 0, -1):
+            value = 1.0 + term(k) / value
+        if abs(value - last) <= 4e-16 * abs(value):
             break
-    return h
+        terms *= 2
+    return 1.0 / value
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:
@@ -65,8 +57,8 @@ def regularized_beta(a: float, b: float, x: float) -> float:
     )
     front = math.exp(ln_front)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        return front * _beta_fraction(a, b, x) / a
+    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def t_two_sided_p(t: float, df: float) -> float:
