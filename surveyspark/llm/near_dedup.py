@@ -6,14 +6,16 @@ principle two signatures that differ in at most
 ``CHUNKS * (CHUNK_ERRORS + 1) - 1`` values have a chunk with at most
 ``CHUNK_ERRORS`` differences.  Every way of leaving out that many values of a
 chunk gives a join key, so all those pairs meet on a key.  Pairs that differ
-more may meet too.  What is linked is decided on the full shingle sets.  At a similarity of exactly 0.75 a pair meets with probability
-0.9991, at 0.8 with 0.99998.
-
-Groups of copies cost no pairs: equal shingle sets are one node; in a bucket
-every node is first compared with the bucket's smallest one only, and then
-just nodes of different components are compared with each other, if at least
-half of their signatures agrees.  A pair with similarity 0.75 fails that with a
-chance below one in a million.
+more may meet too.  What is linked is decided on the full shingle sets.  At a
+similarity of exactly 0.75 a pair meets with probability 0.9991, at 0.8 with
+0.99998.
+
+Groups of copies cost no pairs: equal shingle sets are one node, and in a
+bucket every node is first compared with the bucket's smallest one only.  Nodes
+with too many shingles of their own to be similar to any other then leave the
+bucket, and the others are compared with a few picked nodes.  Just nodes that
+are in different components after that are compared with each other, if enough
+of their signatures agrees.
 """
 
 from __future__ import annotations
@@ -36,6 +38,25 @@ MIN_SIMILARITY_PCT = 75
 _SIZE = CHUNKS * CHUNK_WIDTH
 _SEEDS = mix64(np.arange(1, 2 * _SIZE + 1, dtype=np.uint64)).astype(np.uint32)
 _FACTORS, _SHIFTS = (_SEEDS[:_SIZE] | np.uint32(1))[:, None], _SEEDS[_SIZE:][:, None]
+#: Nodes of a bucket that all its nodes are compared with, and the share of such
+#: comparisons that must give a link for another round of them.
+PICKS, PAYING_SHARE = 4, 0.1
+#: A sketch holds four bits of each MinHash value, 16 values to a long.  At a similarity
+#: of 0.75 fewer than this many values agree with a chance below one in 100,000.
+MIN_AGREEING = 48
+_LONGS = -(-_SIZE // 16)
+
+
+def _differing(i: int) -> str:
+    """SQL for the number of values that differ in long ``i`` of the sketches of x and y."""
+    z = f"(x.sketch[{i}] ^ y.sketch[{i}])"
+    any_bit = " | ".join([z, *(f"shiftrightunsigned({z}, {k})" for k in (1, 2, 3))])
+    return f"bit_count(({any_bit}) & {0x1111111111111111}L)"
+
+
+_AGREEING = f"({_SIZE} - {' - '.join(map(_differing, range(_LONGS)))})"
+_COMPARABLE = f"""100 * least(x.size, y.size) >= {MIN_SIMILARITY_PCT} * greatest(x.size, y.size)
+    AND {_AGREEING} >= {MIN_AGREEING}"""
 #: Shingles hashed against all functions at a time.
 _STEP = 2048
 #: 1 where a key reads a value of its chunk, 0 where it leaves the value out.
@@ -52,6 +73,22 @@ def signature(shingles: np.ndarray) -> bytes:
     return (mix64(least.astype(np.uint64)) & np.uint64(0xFFFF)).astype("<u2").tobytes()
 
 
+def sketches(signatures: np.ndarray) -> np.ndarray:
+    """A row of longs with the low four bits of each row's MinHash values."""
+    low = np.zeros((len(signatures), _LONGS * 16), dtype=np.uint64)
+    low[:, :_SIZE] = signatures & np.uint16(15)
+    places = np.arange(16, dtype=np.uint64) * np.uint64(4)
+    return (low.reshape(-1, _LONGS, 16) << places).sum(axis=2, dtype=np.uint64).view(np.int64)
+
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype="<u2")
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), pa.array(list(sketches(values.reshape(-1, _SIZE))), pa.list_(pa.int64()))],
+            ["node", "sketch"])
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, set size, 128-bit set hash and signature of each text."""
     import hashlib
@@ -118,6 +155,76 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long"), "links")
 
 
+def _open_rows(crowded: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of buckets whose nodes are in several components, with their components."""
+    placed = (
+        crowded.join(found, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    mixed = (
+        placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+        .filter("lo < hi").select("key")
+    )
+    return placed.join(mixed, "key")
+
+
+def _spread_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for texts in in_slices(x.as_py() for x in batch.column("text")):
+            sets = shingle_sets(texts)
+            nodes = batch.column("node").slice(at, len(texts)).to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.repeat(nodes, [len(s) for s in sets])),
+                pa.array(np.concatenate(sets).view(np.int64)),
+            ], ["node", "shingle"])
+            at += len(texts)
+
+
+def _linkable_rows(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """``crowded`` without rows whose node is too different from all others.
+
+    A shingle that only one of the nodes has is in no intersection.  With
+    ``common`` other shingles, a similarity of t needs
+    ``(1 + t) * common >= t * (sum of both sizes)``, so the smallest size in the
+    bucket tells whether the node can have a link there at all.
+    """
+    nodes = crowded.select("node").distinct()
+    own = (
+        texts.join(nodes, "node").select("node", "text")
+        .mapInArrow(_spread_shingles, "node long, shingle long")
+        .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+        .filter("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    )
+    least = crowded.groupBy("key").agg(F.min("size").alias("least"))
+    return (
+        crowded.join(own, "node", "left").join(least, "key")
+        .filter(f"""{100 + MIN_SIMILARITY_PCT} * (size - coalesce(own, 0))
+            >= {MIN_SIMILARITY_PCT} * (size + least)""")
+        .drop("own", "least")
+    )
+
+
+def _closest_picks(open_rows: DataFrame) -> DataFrame:
+    """For components that share a bucket, the pair ``(a, b)`` whose signatures agree most.
+
+    One side is any node of a bucket, the other one of its ``PICKS`` picks, so
+    the comparisons grow with the rows, not with their square.
+    """
+    node = F.struct("node", "component", "size", "sketch")
+    picks = open_rows.groupBy("key").agg(F.array(*(
+        F.min_by(node, F.xxhash64("key", "node", F.lit(i))) for i in range(PICKS))).alias("picks"))
+    x, y = open_rows.alias("x"), picks.select("key", F.inline("picks")).alias("y")
+    return (
+        x.join(y, F.expr(f"x.key = y.key AND x.component != y.component AND {_COMPARABLE}"))
+        .groupBy(F.least("x.component", "y.component").alias("lo"),
+                 F.greatest("x.component", "y.component").alias("hi"))
+        .agg(F.max_by(F.struct(F.least("x.node", "y.node").alias("a"),
+                               F.greatest("x.node", "y.node").alias("b")), F.expr(_AGREEING)).alias("pair"))
+        .select("pair.*").distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs(doc_id, text)``.
 
@@ -161,24 +268,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _similar(first, texts)
     found = connected_components(links)
 
-    # Nodes that share a bucket but no component yet, other than with its smallest node.
-    placed = (
-        crowded.join(found, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    mixed = (
-        placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        .filter("lo < hi").select("key")
-    )
-    open_rows = write_and_read(
-        placed.filter("node > a").join(mixed, "key")
-        .join(described.select("node", "signature"), "node"), "buckets")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
+    # Join components that share a bucket, first through a few nodes of each bucket
+    # for as long as that pays, then by comparing all nodes that are left.
+    crowded = write_and_read(_open_rows(crowded.filter("node > a"), found).drop("component"), "buckets")
+    crowded = write_and_read(
+        _linkable_rows(crowded, texts)
+        .join(described.mapInArrow(_sketch, "node long, sketch array<long>"), "node"), "buckets")
+    paying = True
+    while paying:
+        open_rows = write_and_read(_open_rows(crowded, found), "buckets")
+        tried = write_and_read(_closest_picks(open_rows), "pairs")
+        more = _similar(tried, texts)
+        joined = more.count()
+        paying = joined > PAYING_SHARE * tried.count()
+        if joined:
+            links = links.union(more)
+            found = connected_components(links)
+    x, y = (_open_rows(crowded, found).alias(side) for side in "xy")
     rest = (
-        x.join(y, F.expr(f"""x.key = y.key AND x.component < y.component
-            AND 100 * least(x.size, y.size) >= {MIN_SIMILARITY_PCT} * greatest(x.size, y.size)
-            AND 2 * size(filter(sequence(0, {_SIZE - 1}), i -> substring(x.signature, 2 * i + 1, 2)
-                = substring(y.signature, 2 * i + 1, 2))) >= {_SIZE}"""))
+        x.join(y, F.expr(f"x.key = y.key AND x.component < y.component AND {_COMPARABLE}"))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct().join(first, ["a", "b"], "left_anti")
     )

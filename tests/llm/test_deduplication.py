@@ -65,6 +65,21 @@ def test_chains_and_large_groups_of_near_copies_are_joined(spark):
     assert got == {i: c for i, (_, c) in groups_by_brute_force(rows).items()}
 
 
+def test_copies_with_many_edits_are_joined_only_where_similar(spark):
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(250):  # copies of one text with one to seven words changed
+        changed = list(base)
+        for at in rng.sample(range(150), 1 + i % 7):
+            changed[at] = f"v{rng.randrange(100_000)}"
+        rows.append((i * 37 % 250, " ".join(changed)))
+    got = {r.doc_id: r.component_id for r in
+           near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    want = {i: c for i, (_, c) in groups_by_brute_force(rows).items()}
+    assert got == want and 1 < len(set(want.values())) < 250
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_texts):
     docs = spark.createDataFrame(odd_texts, "doc_id long, text string")
     clashing = docs.withColumn("key", F.lit(1)).withColumn("component_id", F.lit("x"))
