@@ -61,7 +61,10 @@ CHI2_95 = 3.841459
 LONELY_RULES = ("adjust", "certainty", "remove")
 
 MAX_ITER = 25
-PROFILE_MAX_ITER = 30
+PROFILE_MAX_ITER = 60
+# Longest step of an interval search on the log-odds scale, and the distance
+# after which a profile that is still flat has no end on that side.
+PROFILE_STEP, FLAT_DISTANCE = 2.0, 30.0
 
 # Partitions one model's cells may span in the Newton passes.
 UNIT_SPREAD = 8
@@ -590,7 +593,7 @@ def _profile(spark, sec_cells, terms, units: dict) -> None:
             se = math.sqrt(max(V[pos, pos], 0.0))
             for side in (-1, 1):
                 beta = u.beta.copy()
-                dc = side * root_q * se
+                dc = side * min(root_q * se, PROFILE_STEP)
                 shift = V[:, pos] / V[pos, pos] * dc if V[pos, pos] > 0 else np.zeros(len(act))
                 beta[act] = u.beta[act] + shift
                 problems.append({
@@ -642,22 +645,20 @@ def _profile(spark, sec_cells, terms, units: dict) -> None:
             if abs(excess - q) < 1e-8 * q and abs(decrement) < 1e-9:
                 p["done"], p["value"] = True, c
                 continue
+            if excess < 1e-3 * q and abs(c - p["b_hat"]) > FLAT_DISTANCE:
+                p["done"] = True  # separated: the deviance never reaches the cut-off
+                continue
             deriv = -s_eff / r if r != 0 else 0.0
             if not math.isfinite(deriv) or deriv < 1e-12:
-                # Flat profile: the deviance never reaches the cut-off (separation).
-                if abs(c - p["b_hat"]) > 50 * max(p["se"], 1.0):
-                    p["done"] = True
-                    continue
-                dc = p["side"] * max(p["se"], 0.1)
+                dc = p["side"] * PROFILE_STEP
             else:
-                dc = (target - r) / deriv
-                limit = 5 * max(p["se"], 0.1)
-                dc = max(-limit, min(limit, dc))
+                limit = min(5 * max(p["se"], 0.1), PROFILE_STEP)
+                dc = max(-limit, min(limit, (target - r) / deriv))
             beta = p["beta"].copy()
             if others:
                 beta[others] += sol_u - sol_a * dc
             beta[j] = c + dc
-            if not np.all(np.isfinite(beta)) or abs(beta[j] - p["b_hat"]) > 100 * max(p["se"], 1.0):
+            if not np.all(np.isfinite(beta)):
                 p["done"] = True
                 continue
             p["beta"] = beta
@@ -880,8 +881,9 @@ def _lonely_rows(spark, terms, units: dict) -> DataFrame:
             cov = _design_cov(u, k, rule)
             if cov is None:
                 continue
-            for pos, j in enumerate(u.terms):
-                var = cov[pos, pos]
+            variances = dict(zip(u.terms, np.diag(cov), strict=True))
+            for j in u.order:  # aliased terms have no standard error
+                var = variances.get(j, 0.0)
                 rows.append((u.survey_id, u.spec.spec_id, terms[j].name, rule,
                              math.sqrt(var) if var > 0 else None))
     return spark.createDataFrame(rows, LONELY_SCHEMA)

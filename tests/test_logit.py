@@ -264,6 +264,11 @@ def test_aliased_column_is_reported_null(spark):
     assert terms[("AA", "Weighted", "x")]["estimate"] is not None
     assert terms[("AA", "Weighted", "x2")]["estimate"] is None
     assert terms[("AA", "Unweighted", "x2")]["std_error"] is None
+    lonely = {(r["term"], r["rule"]): r["std_error"] for r in out.lonely.collect()
+              if r["survey_id"] == "AA"}
+    assert len(lonely) == 9
+    for rule in ("adjust", "certainty", "remove"):
+        assert lonely["x2", rule] is None and lonely["x", rule] > 0
 
 
 def test_separated_level_leaves_other_intervals_intact(spark):
@@ -276,6 +281,16 @@ def test_separated_level_leaves_other_intervals_intact(spark):
     for survey in ("AA", "BB"):
         assert un[(survey, "fmiddle")]["estimate"] < -8
         assert un[(survey, "fmiddle")]["conf_low"] is None
+        # The other end exists: with the term held there, the best fit is worse by the cut-off.
+        X, y, _ = design_matrix([r for r in rows if r[0] == survey and r[2] is not None])
+        end, b = un[(survey, "fmiddle")]["conf_high"], np.zeros(4)
+        for _ in range(50):
+            mu = 1 / (1 + np.exp(-(X[:, :4] @ b + end * X[:, 4])))
+            b += np.linalg.solve((X[:, :4] * (mu * (1 - mu))[:, None]).T @ X[:, :4], X[:, :4].T @ (y - mu))
+        others = X[:, 4] == 0
+        fit, _, _ = irls(X[others, :4], y[others], np.ones(others.sum()))
+        best = deviance(X[others, :4], y[others], fit)
+        assert deviance(X, y, np.append(b, end)) - best == pytest.approx(3.841459, abs=1e-4)
         for t in ("(Intercept)", "x", "age", "fpoorest"):
             r = un[(survey, t)]
             assert r["conf_low"] is not None and r["conf_high"] is not None
