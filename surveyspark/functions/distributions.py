@@ -20,10 +20,6 @@ def normal_two_sided_p(z: float) -> float:
     return 2.0 * _NORMAL.cdf(-abs(z))
 
 
-def normal_quantile(p: float) -> float:
-    return _NORMAL.inv_cdf(p)
-
-
 def _beta_fraction(a: float, b: float, x: float) -> float:
     """1 / (1 + d1 / (1 + d2 / ...)) of the incomplete beta function (DLMF 8.17.22).
 

@@ -231,12 +231,6 @@ def crosstab_report(cells: DataFrame, levels: DataFrame) -> DataFrame:
     return body.unionByName(_report_values(totals))
 
 
-def table_names(cells: DataFrame, pop: PopulationSpec, analysis: str = "Crosstabs") -> DataFrame:
-    return cells.select("survey_id", "outcome").distinct().withColumn(
-        "table_name", F.concat(F.lit(f"{pop.label} - {analysis} - "), F.col("outcome"))
-    )
-
-
 def weighted_prevalence(
     pop_df: DataFrame, outcome: str, by: str, weight: str
 ) -> DataFrame:

@@ -444,7 +444,7 @@ def multi_survey_analysis(
                 run([s])
                 status.append((s, "OK", None, time.time() - t0))
             except Exception as e:
-                status.append((s, "ERROR", str(e)[:2000], time.time() - t0))
+                status.append((s, "ERROR", str(e), time.time() - t0))
                 if stop_on_error:
                     break
     out = spark.createDataFrame(status, STATUS_SCHEMA)
