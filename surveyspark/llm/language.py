@@ -26,7 +26,7 @@ DIMENSIONS = 16
 SAMPLE_PER_LANGUAGE = 1500
 #: Every so many sampled rows are kept out of training to calibrate the scores.
 CALIBRATION_EVERY = 5
-#: Share of accepted predictions that must be right on the calibration rows.
+#: Share of accepted predictions that must be right on the calibration rows, apart from wrong labels.
 PRECISION = 0.99
 UNKNOWN = "und"
 
@@ -128,12 +128,27 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = 4, rate: float = 0.
     sharpness = min((2.0 ** k for k in np.arange(-2, 5, 0.5)), key=loss)
     chances = _softmax(logits * sharpness)
     score, right = chances.max(axis=1), chances.argmax(axis=1) == target[check]
+    return LanguageModel(languages, model.bucket_scores, bias, float(sharpness),
+                         lowest_accepted(score, right))
+
+
+def lowest_accepted(score: np.ndarray, right: np.ndarray) -> float:
+    """The lowest score down to which ``PRECISION`` of the predictions are right.
+
+    Wrong labels make right predictions look wrong at every score, wrong
+    predictions gather at low ones.  So errors only count as far as they exceed
+    the rate among the better half of the scores, by more than chance explains.
+    """
     order = np.argsort(-score, kind="stable")
-    precise = np.cumsum(right[order]) / (rows + 1) >= PRECISION
-    lowest = score[order][np.flatnonzero(precise)[-1]] if precise.any() else 1.0
+    n, half = np.arange(1, len(order) + 1), (len(order) + 1) // 2
+    wrong = np.cumsum(~right[order])
+    mislabelled = wrong[half - 1] / half
+    chance = np.sqrt(mislabelled * (1 - mislabelled) * n * (1 + n / half))
+    precise = wrong <= (1 - PRECISION + mislabelled) * n + chance
     # If all of them may be accepted, a text still needs a majority for one language.
-    return LanguageModel(languages, model.bucket_scores, bias, float(sharpness),
-                         0.5 if precise[-1] else max(0.5, float(lowest)))
+    if precise[-1]:
+        return 0.5
+    return max(0.5, float(score[order][np.flatnonzero(precise)[-1]])) if precise.any() else 1.0
 
 
 def train_language_model(docs: DataFrame, usable: Column | None = None) -> LanguageModel | None:

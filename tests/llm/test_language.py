@@ -1,7 +1,9 @@
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from surveyspark.llm.language import (
-    identify_language, keep_known_languages, subwords, train_language_model)
+    identify_language, keep_known_languages, lowest_accepted, subwords, train_language_model)
 
 
 def test_subwords_stay_inside_words_and_texts():
@@ -23,6 +25,30 @@ def test_accuracy_on_documents_never_seen(spark, data_root):
     assert n > 250 and right > 0.97 and rejected <= 0.02 * n
 
 
+@pytest.mark.parametrize("swapped", [0.0, 0.02, 0.05])
+def test_wrong_labels_do_not_reject_clean_texts(swapped):
+    """Labels are swapped on purpose; a tenth of the predictions, at low scores, is a guess."""
+    precision = []
+    for seed in range(50):
+        rng = np.random.default_rng(seed)
+        score = rng.uniform(0.6, 1, 1200)
+        labelled = rng.random(1200) >= swapped
+        assert (score >= lowest_accepted(score, labelled)).mean() > 0.95
+        right = (score > 0.64) | (rng.random(1200) < 0.5)
+        accepted = score >= lowest_accepted(score, right & labelled)
+        assert accepted.mean() > 0.85
+        precision.append(right[accepted].mean())
+    assert np.mean(precision) > 0.975
+
+
+def test_swapped_labels_of_documents_keep_the_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    # Every 25th label is made wrong for the test.
+    swapped = docs.withColumn("lang", F.expr(
+        "CASE WHEN crc32(CAST(doc_id AS string)) % 25 > 0 THEN lang WHEN lang = 'en' THEN 'fr' ELSE 'en' END"))
+    assert keep_known_languages(swapped).count() > 0.97 * docs.count()
+
+
 def test_odd_rows(spark, odd_texts):
     docs = spark.createDataFrame([(i, t, "xx" if i and i % 2 else "yy", 1.0) for i, t in odd_texts],
                                  "doc_id long, text string, lang string, score double")
