@@ -2,7 +2,7 @@
 
 Each license below gives up to four signatures, in order of priority: its SPDX
 tag, its URL, a sentence that grants it and its bare name.  A signature is only
-tried on texts that contain its keyword.  Where detections overlap, one that
+tried on texts that contain one of its keywords, whatever white space they use.  Where detections overlap, one that
 lies inside another of the same or a higher priority is dropped.
 
 Fixed phrases are counted besides: see ``PHRASES``.
@@ -10,10 +10,13 @@ Fixed phrases are counted besides: see ``PHRASES``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Label, keyword (lower case), SPDX ids, name, and part of its URL.
+#: Label, keywords of the name (lower case, split by |), SPDX ids, name, and part of its URL.
+#: Every match of a name contains one of its keywords.
 #: In names a blank stands for any white space.
 LICENSES = [
     ("gpl-2", "gpl", r"GPL-2\.0(?:-only|-or-later|\+)?", r"GPL ?v?2(?:\.0)?", r"gnu\.org/licenses/(?:old-licenses/)?gpl-2\.0"),
@@ -30,8 +33,8 @@ LICENSES = [
     ("apache-2", "apache", r"Apache-2\.0", r"Apache (?:Software )?Licen[cs]e,? \(?(?:version|v\.?)? ?2(?:\.0)?", r"apache\.org/licenses/LICENSE-2\.0"),
     ("apache-1.1", "apache", r"Apache-1\.1", r"Apache (?:Software )?Licen[cs]e,? \(?(?:version|v\.?)? ?1\.1", r"apache\.org/licenses/LICENSE-1\.1"),
     ("apache-1", "apache", r"Apache-1\.0", r"Apache (?:Software )?Licen[cs]e,? \(?(?:version|v\.?)? ?1\.0", r"apache\.org/licenses/LICENSE-1\.0"),
-    ("mit", "mit", r"MIT", r"(?:MIT|Expat|X11) Licen[cs]e", r"opensource\.org/licenses/mit"),
-    ("mit-0", "mit", r"MIT-0", r"MIT No Attribution", r"opensource\.org/licenses/mit-0"),
+    ("mit", "mit licen|expat licen|x11 licen", r"MIT", r"(?:MIT|Expat|X11) Licen[cs]e", r"opensource\.org/licenses/mit"),
+    ("mit-0", "mit no attribution", r"MIT-0", r"MIT No Attribution", r"opensource\.org/licenses/mit-0"),
     ("mit", "permission is hereby", None, r"Permission is hereby granted, free of charge, to any person obtaining a copy", None),
     ("bsd-2", "bsd", r"BSD-2-Clause(?:-\w+)*", r"(?:2|two)[- ]clause BSD|(?:Simplified|FreeBSD) BSD Licen[cs]e", r"opensource\.org/licenses/bsd-2-clause"),
     ("bsd-3", "bsd", r"BSD-3-Clause(?:-\w+)*", r"(?:3|three)[- ]clause BSD|(?:New|Modified|Revised) BSD Licen[cs]e", r"opensource\.org/licenses/bsd-3-clause"),
@@ -39,7 +42,7 @@ LICENSES = [
     ("0bsd", "bsd", r"0BSD", r"(?:0|zero)[- ]clause BSD", r"opensource\.org/licenses/0bsd"),
     ("bsd", "bsd", None, r"BSD(?:[- ]style)? Licen[cs]e", None),
     ("bsd", "redistribution and use", None, r"Redistribution and use in source and binary forms, with or without modification", None),
-    ("isc", "isc", r"ISC", r"ISC Licen[cs]e", r"opensource\.org/licenses/isc"),
+    ("isc", "isc licen", r"ISC", r"ISC Licen[cs]e", r"opensource\.org/licenses/isc"),
     ("mpl-1.1", "mozilla", r"MPL-1\.1", r"Mozilla Public Licen[cs]e,? \(?(?:version|v\.?)? ?1\.1", r"mozilla\.org/MPL/1\.1|mozilla\.org/MPL/MPL-1\.1"),
     ("mpl-2", "mozilla", r"MPL-2\.0(?:-\w+)*", r"Mozilla Public Licen[cs]e,? \(?(?:version|v\.?)? ?2(?:\.0)?", r"mozilla\.org/(?:en-US/)?MPL/2\.0"),
     ("mpl-2", "mpl", r"MPL-2\.0(?:-\w+)*", r"MPL ?v?2(?:\.0)?", None),
@@ -48,19 +51,19 @@ LICENSES = [
     ("cddl", "cddl", r"CDDL-1\.[01]", r"Common Development and Distribution Licen[cs]e", r"opensource\.org/licenses/cddl"),
     ("cpl-1", "common public", r"CPL-1\.0", r"Common Public Licen[cs]e", r"opensource\.org/licenses/cpl"),
     ("eupl", "european union public", r"EUPL-1\.[12]", r"European Union Public Licen[cs]e", r"joinup\.ec\.europa\.eu/.{0,40}eupl"),
-    ("artistic", "artistic", r"Artistic-[12]\.0", r"Artistic Licen[cs]e", r"opensource\.org/licenses/artistic"),
-    ("bsl-1", "boost", r"BSL-1\.0", r"Boost Software Licen[cs]e", r"boost\.org/LICENSE_1_0"),
+    ("artistic", "artistic licen", r"Artistic-[12]\.0", r"Artistic Licen[cs]e", r"opensource\.org/licenses/artistic"),
+    ("bsl-1", "boost software", r"BSL-1\.0", r"Boost Software Licen[cs]e", r"boost\.org/LICENSE_1_0"),
     ("busl-1.1", "business source", r"BUSL-1\.1", r"Business Source Licen[cs]e", r"mariadb\.com/bsl11"),
     ("sspl-1", "server side public", r"SSPL-1\.0", r"Server Side Public Licen[cs]e", r"mongodb\.com/licensing/server-side-public-license"),
-    ("elastic-2", "elastic", r"Elastic-2\.0", r"Elastic Licen[cs]e(?: 2\.0)?", r"elastic\.co/licensing/elastic-license"),
+    ("elastic-2", "elastic licen", r"Elastic-2\.0", r"Elastic Licen[cs]e(?: 2\.0)?", r"elastic\.co/licensing/elastic-license"),
     ("zlib", "zlib", r"Zlib", r"zlib(?:/libpng)? Licen[cs]e", r"opensource\.org/licenses/zlib"),
     ("libpng", "libpng", r"libpng-2\.0|Libpng", r"libpng Licen[cs]e", r"libpng\.org/pub/png/src/libpng-LICENSE"),
-    ("python-2", "python", r"PSF-2\.0|Python-2\.0", r"Python Software Foundation Licen[cs]e", r"docs\.python\.org/\d/license"),
-    ("php-3", "php", r"PHP-3\.0[01]?", r"PHP Licen[cs]e", r"php\.net/license"),
-    ("ruby", "ruby", r"Ruby", r"Ruby Licen[cs]e", r"ruby-lang\.org/en/about/license"),
+    ("python-2", "python software foundation", r"PSF-2\.0|Python-2\.0", r"Python Software Foundation Licen[cs]e", r"docs\.python\.org/\d/license"),
+    ("php-3", "php licen", r"PHP-3\.0[01]?", r"PHP Licen[cs]e", r"php\.net/license"),
+    ("ruby", "ruby licen", r"Ruby", r"Ruby Licen[cs]e", r"ruby-lang\.org/en/about/license"),
     ("postgresql", "postgresql", r"PostgreSQL", r"PostgreSQL Licen[cs]e", r"opensource\.org/licenses/postgresql"),
     ("openssl", "openssl", r"OpenSSL", r"OpenSSL Licen[cs]e", r"openssl\.org/source/license"),
-    ("curl", "curl", r"curl", r"curl Licen[cs]e", r"curl\.se/docs/copyright"),
+    ("curl", "curl licen", r"curl", r"curl Licen[cs]e", r"curl\.se/docs/copyright"),
     ("unlicense", "unlicense", r"Unlicense", r"The Unlicense", r"unlicense\.org"),
     ("wtfpl", "wtfpl", r"WTFPL", r"WTFPL(?: version 2)?", r"wtfpl\.net"),
     ("ofl-1.1", "open font", r"OFL-1\.[01](?:-\w+)*", r"(?:SIL )?Open Font Licen[cs]e", r"scripts\.sil\.org/OFL"),
@@ -70,17 +73,17 @@ LICENSES = [
     ("afl-3", "academic free", r"AFL-3\.0", r"Academic Free Licen[cs]e", r"opensource\.org/licenses/afl"),
     ("osl-3", "open software", r"OSL-3\.0", r"Open Software Licen[cs]e", r"opensource\.org/licenses/osl"),
     ("qpl-1", "q public", r"QPL-1\.0", r"Q Public Licen[cs]e", r"opensource\.org/licenses/qpl"),
-    ("vim", "vim", r"Vim", r"Vim Licen[cs]e", None),
+    ("vim", "vim licen", r"Vim", r"Vim Licen[cs]e", None),
     ("cecill", "cecill", r"CECILL-(?:2\.1|B|C)", r"CeCILL(?:-[BC])? (?:FREE SOFTWARE )?Licen[cs]e", r"cecill\.info/licences"),
     ("mulan-2", "mulan", r"MulanPSL-2\.0", r"Mulan Permissive Software Licen[cs]e", r"license\.coscl\.org\.cn/MulanPSL2"),
     ("upl-1", "universal permissive", r"UPL-1\.0", r"Universal Permissive Licen[cs]e", r"opensource\.org/licenses/upl"),
     ("cc0", "cc0", r"CC0-1\.0", r"CC0(?: 1\.0)?(?: Universal)?", r"creativecommons\.org/publicdomain/zero"),
-    ("cc-by", "cc", r"CC-BY-[1-4]\.[05]", r"CC[- ]BY(?![- ](?:NC|ND|SA))(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by/"),
-    ("cc-by-sa", "cc", r"CC-BY-SA-[1-4]\.[05]", r"CC[- ]BY[- ]SA(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-sa/"),
-    ("cc-by-nd", "cc", r"CC-BY-ND-[1-4]\.[05]", r"CC[- ]BY[- ]ND(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nd/"),
-    ("cc-by-nc", "cc", r"CC-BY-NC-[1-4]\.[05]", r"CC[- ]BY[- ]NC(?![- ](?:ND|SA))(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc/"),
-    ("cc-by-nc-sa", "cc", r"CC-BY-NC-SA-[1-4]\.[05]", r"CC[- ]BY[- ]NC[- ]SA(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc-sa/"),
-    ("cc-by-nc-nd", "cc", r"CC-BY-NC-ND-[1-4]\.[05]", r"CC[- ]BY[- ]NC[- ]ND(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc-nd/"),
+    ("cc-by", "cc by|cc-by|cc+by", r"CC-BY-[1-4]\.[05]", r"CC[- ]BY(?![- ](?:NC|ND|SA))(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by/"),
+    ("cc-by-sa", "cc by|cc-by|cc+by", r"CC-BY-SA-[1-4]\.[05]", r"CC[- ]BY[- ]SA(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-sa/"),
+    ("cc-by-nd", "cc by|cc-by|cc+by", r"CC-BY-ND-[1-4]\.[05]", r"CC[- ]BY[- ]ND(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nd/"),
+    ("cc-by-nc", "cc by|cc-by|cc+by", r"CC-BY-NC-[1-4]\.[05]", r"CC[- ]BY[- ]NC(?![- ](?:ND|SA))(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc/"),
+    ("cc-by-nc-sa", "cc by|cc-by|cc+by", r"CC-BY-NC-SA-[1-4]\.[05]", r"CC[- ]BY[- ]NC[- ]SA(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc-sa/"),
+    ("cc-by-nc-nd", "cc by|cc-by|cc+by", r"CC-BY-NC-ND-[1-4]\.[05]", r"CC[- ]BY[- ]NC[- ]ND(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc-nd/"),
     ("cc-by", "creative commons", None, r"Creative Commons Attribution(?![- ](?:Non|No|Share))(?: [1-4]\.[05])?", None),
     ("cc-by-sa", "creative commons", None, r"Creative Commons Attribution[- ]Share-?Alike", None),
     ("cc-by-nc", "creative commons", None, r"Creative Commons Attribution[- ]Non-?Commercial(?![- ](?:No|Share))", None),
@@ -88,7 +91,7 @@ LICENSES = [
     ("odc-by", "open data commons", r"ODC-By-1\.0", r"Open Data Commons Attribution Licen[cs]e", r"opendatacommons\.org/licenses/by"),
     ("pddl", "public domain dedication", r"PDDL-1\.0", r"Public Domain Dedication (?:and|&) Licen[cs]e", r"opendatacommons\.org/licenses/pddl"),
     ("ogl-uk", "open government", r"OGL-UK-[1-3]\.0", r"Open Government Licen[cs]e", r"nationalarchives\.gov\.uk/doc/open-government-licence"),
-    ("openrail", "openrail", None, r"(?:BigScience |CreativeML )?Open ?RAIL(?:-[MDS]+)?(?: Licen[cs]e)?", None),
+    ("openrail", "openrail|open rail", None, r"(?:BigScience |CreativeML )?Open ?RAIL(?:-[MDS]+)?(?: Licen[cs]e)?", None),
     ("public-domain", "public domain", None, r"(?:dedicated|released|placed|is) (?:to|into|in) the public domain", None),
     ("all-rights-reserved", "rights reserved", None, r"All rights reserved", None),
 ]
@@ -110,16 +113,18 @@ _PHRASE = (rf"(?i)(?<!{_IN_WORD})(?:" + "|".join(_BETWEEN.join(p.split()) for p
 
 
 def signature_rules() -> list[tuple[int, str, str, str]]:
-    """``(priority, label, keyword, pattern)`` of every signature."""
+    """``(priority, label, keywords, pattern)`` of every signature; keywords are split by |."""
     rules = []
     for label, keyword, tag, name, url in LICENSES:
         if tag:
             rules.append((0, label, "spdx-license", rf"SPDX-License-Identifier: ?(?:{tag})(?![\w.-])"))
         if url:
-            rules.append((1, label, url.split(r"\.")[0].lower(), rf"https?://(?:www\.)?(?:{url})"))
+            host = re.match(r"(?:\\\.|[\w-])+", url)[0].replace("\\", "")
+            rules.append((1, label, host, rf"https?://(?:www\.)?(?:{url})"))
         rules.append((2, label, keyword, rf"{_GRANT}(?:{name})(?!\w)"))
         rules.append((3, label, keyword, rf"(?<!\w)(?:{name})(?!\w)"))
-    return [(p, label, key, "(?i)" + pattern.replace(" ?", r"\s*").replace(" ", r"\s+"))
+    # Encoded names have a plus for a blank.
+    return [(p, label, key, "(?i)" + pattern.replace("[- ]", "(?:[-+]| )").replace(" ?", r"\s*").replace(" ", r"\s+"))
             for p, label, key, pattern in rules]
 
 
@@ -156,17 +161,18 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
     inside another one of the same or a higher priority are left out.
     """
     rules = signature_rules()
-    keywords = sorted({key for _, _, key, _ in rules})
+    keywords = sorted({word for _, _, key, _ in rules for word in key.split("|")})
     table = F.array(*(F.struct(F.lit(i).alias("rule"), F.lit(p).alias("priority"),
-                               F.lit(label).alias("label"), F.lit(key).alias("keyword"),
+                               F.lit(label).alias("label"),
+                               F.array(*map(F.lit, key.split("|"))).alias("keywords"),
                                F.lit(pattern).alias("pattern"))
                       for i, (p, label, key, pattern) in enumerate(rules)))
-    gate = r"(?i)licen[cs]e|gpl|cc0|cc[- ]by|creative\s*commons|public domain|hereby granted|redistribution and use|rights reserved|mpl|bsd|wtfpl|openrail"
-    some = docs.filter(F.col("text").rlike(gate)).withColumn("low", F.lower("text"))
+    # White space becomes single blanks, so that line breaks do not hide a keyword.
+    some = docs.withColumn("low", F.regexp_replace(F.lower("text"), r"\s+", " "))
     some = some.withColumn("present", F.filter(
         F.array(*map(F.lit, keywords)), lambda k: F.contains(F.col("low"), k)))
-    tried = some.select("key", "text", F.explode(F.filter(
-        table, lambda r: F.array_contains(F.col("present"), r["keyword"]))).alias("r"))
+    tried = some.filter(F.size("present") > 0).select("key", "text", F.explode(F.filter(
+        table, lambda r: F.arrays_overlap("present", r["keywords"]))).alias("r"))
     pattern = F.col("r.pattern")
     hits = (
         tried.filter(F.rlike("text", pattern))

@@ -46,3 +46,16 @@ def test_signatures_and_suppression(spark):
     assert got == {i: (labels, score) for i, _, labels, score in rows}
     assert len(signature_rules()) > 200
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_every_signature_fires_on_its_own(spark):
+    rows = [
+        ("https://www.eclipse.org/legal/epl-v10.html", "epl-1"), ("http://scripts.sil.org/OFL", "ofl-1.1"),
+        ("https://curl.se/docs/copyright.html", "curl"), ("MIT No Attribution", "mit-0"),
+        ("All rights\nreserved", "all-rights-reserved"), ("the Expat\r\n  License", "mit"),
+        ("Redistribution and\nuse in source and binary forms, with or\nwithout modification", "bsd"),
+        ("BigScience Open RAIL-M", "openrail"), ("https://license.coscl.org.cn/MulanPSL2", "mulan-2"),
+        ("is in the public\tdomain", "public-domain"), ("two\r\nclause BSD", "bsd-2"), ("https://mozilla.org/MPL/MPL-1.1.html", "mpl-1.1")]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {
+        i: label for i, (_, label) in enumerate(rows)}
