@@ -42,6 +42,34 @@ def test_keys_need_nested_lengths_that_add_up():
     assert [x[2] for x in find_secrets("ssh-ed25519 " + base64.b64encode(blob).decode())] == ["key"]
 
 
+def ssh(*fields):
+    return b"".join(len(x).to_bytes(4, "big") + x for x in fields)
+
+
+def test_keys_are_found_however_they_are_stored():
+    def keys(text):
+        return [text[a:b] for a, b, kind in find_secrets(text) if kind == "key"]
+
+    public = ssh(b"ssh-ed25519", bytes(range(32)))
+    for cipher, tag in ((b"none", b""), (b"aes256-gcm@openssh.com", bytes(16))):
+        private = (b"openssh-key-v1\0" + ssh(cipher, b"none", b"") + b"\0\0\0\1"
+                   + ssh(public, bytes(range(136))) + tag)
+        text = base64.b64encode(private).decode()
+        lines = "\n".join(text[i : i + 70] for i in range(0, len(text), 70))
+        assert keys(f"-----BEGIN OPENSSH PRIVATE KEY-----\n{lines}\n-----END") == [lines]
+
+    text = base64.b64encode(KEY).decode()
+    escaped = "\\n".join(text[i : i + 64] for i in range(0, len(text), 64))
+    assert keys(f'"private_key": "-----BEGIN PRIVATE KEY-----\\n{escaped}\\n-----END') == [escaped]
+
+    for more in range(3):
+        one = base64.b64encode(der(0x30, der(2, b"\0") + der(4, bytes(60 + more)))).decode().rstrip("=")
+        assert keys(f"KEY={one}\nDEBUG=1") == [one]
+        assert keys(f"MAIN\n{one}\n{one}\nend") == [one, one]
+    line = base64.b64encode(public).decode()
+    assert keys(f"ssh-ed25519 {line}\nssh-ed25519 {line}\n") == [line, line]
+
+
 def test_column_over_odd_rows(spark, odd_texts):
     rows = spark.createDataFrame([*odd_texts, (20, "𝒳 password=letmein1")], "doc_id long, start string")
     got = {r.doc_id: [tuple(s) for s in r.found]
