@@ -4,10 +4,10 @@ A fingerprint is an invertible Bloom lookup sketch of a text's paragraphs:
 every paragraph's digest is added to one cell of each of ``HASHES`` tables.
 Subtracting two sketches cancels what both texts share.  Cells with a single
 digest left are peeled off until the differing digests are known.  If too many
-differ for the sketch, larger ones are compared until peeling succeeds.
+differ for the sketch, the digests themselves are compared.
 
-Paragraphs end at line breaks; long ones are cut after sentences, so that an
-edit changes few digests.
+Paragraphs end at line breaks and sentences.  What is still long is cut at places
+chosen by the characters around them, so that an edit changes few digests.
 """
 
 from __future__ import annotations
@@ -27,9 +27,29 @@ HASHES = 3
 #: Cells of each table of a stored fingerprint.
 TABLE_CELLS = 12
 
+#: Longer paragraphs are cut, on average after every ``PIECE`` characters.
+LONG = 96
+PIECE = 32
+
 _SALTS = mix64(np.arange(11, 11 + HASHES, dtype=np.uint64))[:, None]
 
 
+def pieces(part: str) -> list[str]:
+    """A long paragraph, cut wherever a hash of the last four characters says so.
+
+    Text that repeats itself may have no such place; it is cut evenly.
+    """
+    code = np.frombuffer(part.encode("utf-32-le"), dtype="<u4")
+    pairs = code[1:] * np.uint32(0x85EBCA6B) + code[:-1]
+    hashed = (pairs[2:] * np.uint32(0xC2B2AE35) + pairs[:-2]) * np.uint32(0x9E3779B1)
+    cuts = np.flatnonzero(hashed < np.uint32(2**32 // PIECE)) + 4
+    found, start = [], 0
+    for end in (*cuts.tolist(), len(part)):
+        found += [part[i : min(i + 8 * PIECE, end)] for i in range(start, end, 8 * PIECE)]
+        start = end
+    return found
+
+
 @lru_cache(maxsize=8)
 def paragraph_digests(text: str) -> np.ndarray:
     """A 64-bit digest of each paragraph; repeats of a paragraph are numbered and so differ."""
@@ -37,9 +57,9 @@ def paragraph_digests(text: str) -> np.ndarray:
     digests = []
     for end in ".!?":
         text = text.replace(end + " ", end + "\n")
-    for part in text.split("\n"):
-        part = part.strip()
-        if part:
+    for paragraph in text.split("\n"):
+        paragraph = paragraph.strip()
+        for part in pieces(paragraph) if len(paragraph) > LONG else (paragraph,) if paragraph else ():
             seen[part] = n = seen.get(part, 0) + 1
             digests.append(blake2b(part.encode(), digest_size=8, salt=n.to_bytes(8, "little")).digest())
     return np.frombuffer(b"".join(digests), dtype="<u8").astype(np.uint64)
@@ -98,12 +118,11 @@ def stored_sketch(text: str) -> np.ndarray:
 
 def differing_paragraphs(a: str, b: str) -> tuple[np.ndarray, np.ndarray]:
     """Digests of the paragraphs that only ``a`` and only ``b`` has."""
-    found, size = peel(stored_sketch(a) - stored_sketch(b)), TABLE_CELLS
-    while found is None:
+    found = peel(stored_sketch(a) - stored_sketch(b))
+    if found is None:
         ours, theirs = paragraph_digests(a), paragraph_digests(b)
-        # Twice as many cells as there can be differences nearly always suffice.
-        size = max(2 * size, (len(ours) + len(theirs)) * 2 // HASHES + 1)
-        found = peel(sketch(ours, size) - sketch(theirs, size))
+        found = (np.setdiff1d(ours, theirs, assume_unique=True),
+                 np.setdiff1d(theirs, ours, assume_unique=True))
     return found
 
 

@@ -18,6 +18,19 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(a, b):
     assert likeness(a, b) == pytest.approx(len(ours & theirs) / len(ours | theirs) if ours | theirs else 1)
 
 
+@pytest.mark.parametrize("text", [
+    " ".join(f"word{i * i % 977}" for i in range(300)),
+    "".join(chr(0x4E00 + i * i * i % 2003) for i in range(1500)),
+    ";".join(f"x{i}=f({i * 31 % 97})" for i in range(200)),
+    "ab " * 700,
+], ids=["words", "no blanks", "code", "repeated"])
+def test_edits_of_one_long_paragraph_change_few_digests(text):
+    """All texts are made up."""
+    assert likeness(text, text[: len(text) * 3 // 4] + "another end") > 0.5
+    assert likeness(text, "A new start. " + text[50:]) > 0.7
+    assert likeness(text, text[::-1].upper() + "Z") < 0.1
+
+
 def test_column_over_odd_rows(spark, odd_texts):
     rows = spark.createDataFrame(
         [(i, t, (t or "") + "\nAn added line.") for i, t in odd_texts], "doc_id long, text string, new string")
