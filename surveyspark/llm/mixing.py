@@ -66,7 +66,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
         .alias("target"))
 
 
-def mix_sources(docs: DataFrame, seed: str = "mix") -> DataFrame:
+def mix_sources(docs: DataFrame, seed: str = "mix", carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id, size, source_size, target, taken, copies`` for each row of ``docs``.
 
     Reads ``doc_id``, ``text`` and ``source``.  ``size`` counts words (null
@@ -74,11 +74,12 @@ def mix_sources(docs: DataFrame, seed: str = "mix") -> DataFrame:
     the mix takes the row (0 to 2) and ``taken`` how many words that makes.
     Null is a source of its own.  Rows without words are never taken.  Rows
     with the same ``doc_id`` get the same rank; the tie is broken by size, and
-    rows equal in both are taken together or not at all.
+    rows equal in both are taken together or not at all.  The columns named in
+    ``carry`` follow the others.
     """
     sized = write_and_read(
         docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                    word_count("text").alias("size")), "sizes")
+                    word_count("text").alias("size"), *carry), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = write_and_read(targets, "targets")
 
@@ -126,12 +127,15 @@ def mix_sources(docs: DataFrame, seed: str = "mix") -> DataFrame:
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra")).otherwise(0)
     return cut.union(rest).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"),
-        copies.cast("int").alias("copies"))
+        copies.cast("int").alias("copies"), *carry)
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it; all columns stay."""
-    taken = mix_sources(docs).filter("copies > 0").select("doc_id", "copies").distinct()
-    many = docs.join(taken.withColumnRenamed("copies", "_copies"), "doc_id")
+    # Ids may be null or repeated, so rows are numbered; written, they keep their numbers.
+    rows = write_and_read(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    taken = mix_sources(rows, carry=("_row",)).filter("copies > 0").select(
+        "_row", F.col("copies").alias("_copies"))
+    many = rows.join(taken, "_row")
     return many.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
         docs.columns)

@@ -1,5 +1,5 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +62,15 @@ def test_mix_of_odd_rows(spark, odd_texts):
     assert len(got) == len(odd_texts)
     assert all(r.copies == 0 for r in got if r.size == 0)
     assert mix_sources(docs.limit(0)).count() == 0 == take_mix(docs.limit(0)).count()
+
+
+def test_rows_with_null_or_repeated_ids_are_taken_as_often_as_the_mix_says(spark, odd_texts):
+    twice = [(7, " ".join(f"w{j}" for j in range(n)), s) for n, s in ((5, "a"), (40, "b"), (90, "c"), (3, "b"))]
+    nameless = [(None, f"a row without an id, number {i}", s) for i in range(4) for s in "abc"]
+    docs = spark.createDataFrame([(i, t, "abc"[n % 3]) for n, (i, t) in enumerate(odd_texts)] + twice + nameless,
+                                 "doc_id long, text string, source string").withColumn(
+                                     "place", F.monotonically_increasing_id()).localCheckpoint()
+    want = {r.place: r.copies for r in mix_sources(docs, carry=("place",)).collect() if r.copies}
+    assert len({want.get(r.place, 0) for r in docs.filter("doc_id = 7").collect()}) > 1
+    assert any(r.place in want for r in docs.filter("doc_id IS NULL").collect())
+    assert Counter(r.place for r in take_mix(docs).collect()) == want
