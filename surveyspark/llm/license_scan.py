@@ -167,10 +167,11 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
                                F.array(*map(F.lit, key.split("|"))).alias("keywords"),
                                F.lit(pattern).alias("pattern"))
                       for i, (p, label, key, pattern) in enumerate(rules)))
-    # White space becomes single blanks, so that line breaks do not hide a keyword.
-    some = docs.withColumn("low", F.regexp_replace(F.lower("text"), r"\s+", " "))
-    some = some.withColumn("present", F.filter(
-        F.array(*map(F.lit, keywords)), lambda k: F.contains(F.col("low"), k)))
+    # White space becomes single blanks, so that line breaks do not hide a keyword.  The array
+    # of one text has it made once, not for every keyword.
+    low = F.array(F.regexp_replace(F.lower("text"), r"\s+", " "))
+    some = docs.withColumn("present", F.flatten(F.transform(low, lambda t: F.filter(
+        F.array(*map(F.lit, keywords)), lambda k: F.contains(t, k)))))
     tried = some.filter(F.size("present") > 0).select("key", "text", F.explode(F.filter(
         table, lambda r: F.arrays_overlap("present", r["keywords"]))).alias("r"))
     pattern = F.col("r.pattern")
