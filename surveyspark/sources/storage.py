@@ -12,9 +12,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Where ``write_and_read`` put the tables that are still in use.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that driver and executors share: the session's checkpoint directory.
@@ -50,7 +54,21 @@ def write_and_read(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[back] = path
+    return back
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself, on any file system Spark knows."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``write_and_read`` wrote, once nothing reads them any more."""
+    for table in tables:
+        delete_folder(table.sparkSession, _WRITTEN.pop(table))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str = "survey_id",
