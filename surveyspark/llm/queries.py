@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surveyspark.llm import (
-    byte_bpe, exact_dedup, language, license_scan, mixing, near_dedup, secret_scan, token_files, warc)
+    byte_bpe, exact_dedup, importance_resampling, language, license_scan, mixing, near_dedup,
+    secret_scan, simhash, token_files, vector_clusters, warc)
 from surveyspark.sources.storage import run_dir, write_and_read
 from surveyspark.sources.tables import read_table
 
@@ -109,3 +110,20 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.join(stored, "refers_to", "left").select(
         "page_id", F.coalesce("payload_bytes", "n").alias("payload_bytes"),
         F.coalesce("payload_digest", "d").alias("payload_digest"), "record_type", "refers_to")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding among 40, with its distance and the clusters' inertia."""
+    return vector_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document looks like the benchmark texts, and the quarter drawn by that."""
+    return importance_resampling.importance_ranks(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of those that almost agree."""
+    return simhash.simhash_duplicates(read_table(spark, tables_dir, "documents")).withColumn(
+        "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
