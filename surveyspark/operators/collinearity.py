@@ -17,8 +17,8 @@ from surveyspark.plans.spec import PopulationSpec
 
 
 def correlation_inputs(pop: PopulationSpec, columns: list[str]) -> list[str]:
-    """Predictors used in the matrix: every predictor except the age bands."""
-    return [p for p in pop.names("predictor") if p != "age_group" and p in columns]
+    """Predictors used in the matrix: those of the population's models."""
+    return [p for p in pop.model_predictors() if p in columns]
 
 
 def _numeric(pop: PopulationSpec, name: str):

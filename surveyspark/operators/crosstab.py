@@ -36,14 +36,11 @@ def crosstab_cells(
     pop: PopulationSpec,
     stratifiers: tuple[StratifierSpec, ...] | None = None,
     outcomes: list[str] | None = None,
-    outcome_weights: bool = False,
 ) -> DataFrame:
     """Counts and raw weight sums of outcome 0 and 1 by stratifier code.
 
     Rows with a NULL outcome or NULL stratifier are excluded; duplicates count
-    each time.  With ``outcome_weights`` an outcome whose model uses the
-    registry's weight column is weighted by it; otherwise the population's
-    default weight is used.
+    each time.  Every outcome is weighted by its own weight column.
     """
     stratifiers = pop.stratifiers if stratifiers is None else stratifiers
     models = [m for m in pop.models if outcomes is None or m.outcome in outcomes]
@@ -52,7 +49,7 @@ def crosstab_cells(
     for m in models:
         if m.outcome not in cols:
             continue
-        w = weight_column(pop_df, pop, m if outcome_weights else None)
+        w = weight_column(pop_df, pop, m)
         for s in stratifiers:
             if s.name not in cols:
                 continue

@@ -60,10 +60,11 @@ SECTION_NAMES = {UNWEIGHTED: "Unweighted", WEIGHTED: "Weighted"}
 CHI2_95 = 3.841459
 LONELY_RULES = ("adjust", "certainty", "remove")
 
-MAX_ITER = 25
+MAX_ITER = 100
 PROFILE_MAX_ITER = 60
-# Longest step of an interval search on the log-odds scale, and the distance
-# after which a profile that is still flat has no end on that side.
+# Longest step of an interval search, and the distance after which a profile that
+# is still flat has no end on that side.  Both are log-odds of the term's largest
+# value, so a predictor's unit doesn't matter.
 PROFILE_STEP, FLAT_DISTANCE = 2.0, 30.0
 
 # Partitions one model's cells may span in the Newton passes.
@@ -137,29 +138,56 @@ def _present(pop_df: DataFrame, spec: FitSpec) -> list[str]:
     return [p for p in spec.predictors if p in pop_df.columns]
 
 
+def _quoted(values) -> str:
+    """Texts as a list of SQL literals."""
+    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in sorted(values))
+
+
+def unasked_variables(pop_df: DataFrame, specs: list[FitSpec]) -> dict[str, set[str]]:
+    """For each survey the outcomes and predictors without a single value there.
+
+    Such a survey never asked the question.  One row a survey reaches the driver.
+    """
+    used = {c for s in specs for c in (s.model.outcome, *s.predictors)} & set(pop_df.columns)
+    if not used:
+        return {}
+    counts = pop_df.groupBy("survey_id").agg(*[F.count(c).alias(c) for c in sorted(used)]).collect()
+    return {r["survey_id"]: {c for c in used if not r[c]} for r in counts}
+
+
 def model_frame(
-    pop_df: DataFrame, specs: list[FitSpec], covs: list[Covariate]
+    pop_df: DataFrame, specs: list[FitSpec], covs: list[Covariate],
+    unasked: dict[str, set[str]] | None = None,
 ) -> DataFrame:
     """Rows of every model of one population, complete cases only.
 
+    A survey does without the predictors that it never asked for (``unasked``).
+
     Columns: survey_id, spec_id, y, w (raw weight), wname, strata, cluster
     and one column per covariate (0 / NULL when the model does not use it).
     Each population row is expanded by ``inline`` into one narrow row per
     model it belongs to; the expansion is written as one SQL expression.
     """
     cols = set(pop_df.columns)
+    without = {p: [s for s, names in (unasked or {}).items() if p in names] for p in cols}
     structs = []
     for s in specs:
         if s.model.outcome not in cols:
             warnings.warn(f"outcome {s.model.outcome} missing for {s.population.name}; "
                           "model skipped", stacklevel=2)
             continue
+        for survey in without[s.model.outcome]:
+            if s.surveys is None or survey in s.surveys:
+                warnings.warn(f"outcome {s.model.outcome} missing for {s.population.name} of {survey}; "
+                              "model skipped", stacklevel=2)
         preds = _present(pop_df, s)
-        keep = [f"`{s.model.outcome}` IS NOT NULL"] + [f"`{p}` IS NOT NULL" for p in preds]
+        keep = [f"`{s.model.outcome}` IS NOT NULL"]
+        keep += [f"(`{p}` IS NOT NULL" + (f" OR survey_id IN ({_quoted(without[p])}))" if without[p] else ")")
+                 for p in preds]
         if s.condition:
             keep.append(f"COALESCE(({s.condition}), false)")
         if s.surveys is not None:
-            keep.append("survey_id IN (" + ", ".join(f"'{x}'" for x in s.surveys) + ")")
+            keep.append(f"survey_id IN ({_quoted(s.surveys)})")
         fields = [
             f"'spec_id', {s.spec_id}",
             f"'y', CAST(`{s.model.outcome}` AS INT)",
@@ -178,7 +206,7 @@ def model_frame(
                 fields.append(f"'{lvl}', " + (f"CAST(`{lvl}` AS INT)" if used and lvl in cols
                                               else "CAST(NULL AS INT)"))
             else:
-                fields.append(f"'{c.name}', " + (f"CAST(`{c.name}` AS DOUBLE)" if used
+                fields.append(f"'{c.name}', " + (f"COALESCE(CAST(`{c.name}` AS DOUBLE), 0.0D)" if used
                                                  else "0.0D"))
         structs.append("named_struct(" + ", ".join(fields) + ")")
     if not structs:
@@ -269,7 +297,7 @@ def _factor_levels(cells: DataFrame, covs: list[Covariate]) -> dict:
 
 
 def _unit_terms(
-    survey_id: str, spec: FitSpec, pop_cols: set, covs: dict, levels: dict,
+    survey_id: str, spec: FitSpec, known: set, covs: dict, levels: dict,
     catalogue: dict[str, int], terms: list[Term],
 ) -> list[int]:
     def idx(term: Term) -> int:
@@ -280,7 +308,7 @@ def _unit_terms(
 
     out = [idx(Term(INTERCEPT, None))]
     for p in spec.predictors:
-        if p not in pop_cols:
+        if p not in known:
             continue
         if covs[p].factor:
             present = levels.get((survey_id, spec.spec_id, p), [])
@@ -471,14 +499,20 @@ def fit_models(
     specs: list[FitSpec],
     lonely_psu: str = "adjust",
 ) -> FitOutput:
-    """Fit every spec for every survey; see the module docstring for the plan."""
+    """Fit every spec for every survey; see the module docstring for the plan.
+
+    A predictor that a survey never asked for is dropped there.  An outcome
+    that it never asked for and a fit that fails or does not converge give a
+    warning and no rows.
+    """
     covs = covariates_of(specs)
     cov_by_name = {c.name: c for c in covs}
-    frames = {}
+    frames, unasked = {}, {}
     for name, pop_df in populations.items():
         mine = [s for s in specs if s.population.name == name]
         if mine:
-            f = model_frame(pop_df, mine, covs)
+            unasked[name] = unasked_variables(pop_df, mine)
+            f = model_frame(pop_df, mine, covs, unasked[name])
             if f is not None:
                 frames[name] = f
     if not frames:
@@ -496,8 +530,9 @@ def fit_models(
     units: dict[tuple, _Unit] = {}
     for r in sizes:
         spec = spec_by_id[r["spec_id"]]
-        pop_cols = set(populations[spec.population.name].columns)
-        t_idx = _unit_terms(r["survey_id"], spec, pop_cols, cov_by_name, levels, catalogue, terms)
+        name = spec.population.name
+        known = set(populations[name].columns) - unasked[name].get(r["survey_id"], set())
+        t_idx = _unit_terms(r["survey_id"], spec, known, cov_by_name, levels, catalogue, terms)
         for section in (UNWEIGHTED, WEIGHTED):
             if section == WEIGHTED and not spec.weighted:
                 continue
@@ -569,19 +604,21 @@ def _newton(spark, sec_cells, terms, units: dict) -> None:
                     u.converged = True
     for u in units.values():
         if not u.converged and u.failed is None:
-            warnings.warn(
-                f"fit of {u.spec.model.outcome} ({u.survey_id}, "
-                f"{SECTION_NAMES[u.section]}) did not converge", stacklevel=3,
-            )
+            u.failed = "it did not converge"
 
 
 def _profile(spark, sec_cells, terms, units: dict) -> None:
     """Profile-likelihood interval ends for the unweighted fits."""
     q = CHI2_95
     root_q = math.sqrt(q)
+    wanted = [u for u in units.values() if u.section == UNWEIGHTED and u.spec.profile]
+    if not wanted:
+        return
+    largest = sec_cells.agg(*[F.max(F.abs(F.col("X")[i])) for i in range(len(terms))]).first()
+    longest = [PROFILE_STEP / x if x else PROFILE_STEP for x in largest]
     problems = []
-    for u in units.values():
-        if u.section != UNWEIGHTED or u.failed or u.A is None or not u.spec.profile:
+    for u in wanted:
+        if u.failed or u.A is None:
             continue
         act = u.terms
         Aa = u.A[np.ix_(act, act)]
@@ -593,7 +630,7 @@ def _profile(spark, sec_cells, terms, units: dict) -> None:
             se = math.sqrt(max(V[pos, pos], 0.0))
             for side in (-1, 1):
                 beta = u.beta.copy()
-                dc = side * min(root_q * se, PROFILE_STEP)
+                dc = side * min(root_q * se, longest[j])
                 shift = V[:, pos] / V[pos, pos] * dc if V[pos, pos] > 0 else np.zeros(len(act))
                 beta[act] = u.beta[act] + shift
                 problems.append({
@@ -645,14 +682,14 @@ def _profile(spark, sec_cells, terms, units: dict) -> None:
             if abs(excess - q) < 1e-8 * q and abs(decrement) < 1e-9:
                 p["done"], p["value"] = True, c
                 continue
-            if excess < 1e-3 * q and abs(c - p["b_hat"]) > FLAT_DISTANCE:
+            if excess < 1e-3 * q and abs(c - p["b_hat"]) > FLAT_DISTANCE / PROFILE_STEP * longest[j]:
                 p["done"] = True  # separated: the deviance never reaches the cut-off
                 continue
             deriv = -s_eff / r if r != 0 else 0.0
             if not math.isfinite(deriv) or deriv < 1e-12:
-                dc = p["side"] * PROFILE_STEP
+                dc = p["side"] * longest[j]
             else:
-                limit = min(5 * max(p["se"], 0.1), PROFILE_STEP)
+                limit = min(5 * max(p["se"], 0.1 * longest[j]), longest[j])
                 dc = max(-limit, min(limit, (target - r) / deriv))
             beta = p["beta"].copy()
             if others:
@@ -679,7 +716,7 @@ def _design_variance(spark, frame: DataFrame, covs, terms, units: dict) -> None:
         "survey_id", "spec_id", "strata", "cluster", "y",
         (F.col("w").cast("double") / F.lit(1e6)).alias("wu"),
         *[t.column().alias(f"x{i}") for i, t in enumerate(terms)],
-    ).join(bdf, ["survey_id", "spec_id"], "inner")
+    ).join(F.broadcast(bdf), ["survey_id", "spec_id"], "inner")  # one row a survey and model
     mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-_eta(terms)))
     rows = rows.select(
         "survey_id", "spec_id", "strata", "cluster",

@@ -7,7 +7,7 @@ all of them share the same Spark passes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +72,7 @@ def run_fits(
     auto: bool = False,
     manual: tuple[SensitivityRun, ...] = (),
     profile: bool = True,
+    sections: tuple[str, ...] = ("Weighted", "Unweighted"),
 ) -> FitTables:
     """Fit the requested model grids in shared passes and return tidy tables."""
     specs = []
@@ -93,10 +94,8 @@ def run_fits(
         s = M.sensitivity_specs(study, runs, start=len(specs))
         groups["sensitivity"] = [x.spec_id for x in s]
         specs += s
-    if not profile:
-        from dataclasses import replace
-
-        specs = [replace(s, profile=False) for s in specs]
+    specs = [replace(s, profile=s.profile and profile, weighted="Weighted" in sections,
+                     unweighted="Unweighted" in sections) for s in specs]
     out = fit_models(spark, pops, specs, study.lonely_psu)
     spec_df = M.spec_table(spark, specs)
     odds = M.odds_ratio_rows(out.coefficients, spec_df)

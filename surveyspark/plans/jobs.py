@@ -26,22 +26,31 @@ from surveyspark.sources import ingest as _G
 from surveyspark.sources.codebook import decode_labels as _decode_labels
 from surveyspark.sources.codebook import factor_levels
 from surveyspark.sources.codebook import ingest_codebook as _ingest_codebook
+from surveyspark.sources.storage import folder_state
 from surveyspark.sources.storage import run_dir as _run_dir
-from surveyspark.sources.tables import SurveyTables, read_table
+from surveyspark.sources.storage import shared_dir as _shared_dir
+from surveyspark.sources.tables import LOOKUP_TABLES, RECORD_TABLES, SurveyTables, read_table
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> SurveyTables:
     return SurveyTables.load(spark, tables_dir)
 
 
-# Persisted populations of the default study, per session and table folder.
+# Persisted populations of the default study, per session and state of the tables.
 # Every analysis job of a session reads the same two populations, so they are
 # derived and cached once; release_populations() frees them.
-_POPULATIONS: dict[tuple[str, str], tuple] = {}
+_POPULATIONS: dict[tuple, tuple] = {}
+
+
+def _state(spark: SparkSession, tables_dir: str) -> tuple:
+    """Changes whenever one of the tables does."""
+    folder = tables_dir.rstrip("/")
+    files = (f"{folder}/{t}.parquet" for t in (*RECORD_TABLES, *LOOKUP_TABLES[:2]))
+    return (spark.sparkContext.applicationId, folder, *(folder_state(spark, f) for f in files))
 
 
 def _populations(spark: SparkSession, tables_dir: str):
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    key = _state(spark, tables_dir)
     if key not in _POPULATIONS:
         t = _tables(spark, tables_dir)
         cb = _ingest_codebook(t.value_labels)
@@ -291,7 +300,6 @@ def factor_relevel(spark, tables_dir, variable: str = "hv270", ref: str = "riche
         F.col("label").alias("wealth_factor"), "level_index",
     )
     m = t.members
-    lv = F.broadcast(lv)  # fixed-size codebook
     j = m.join(lv, (m["survey_id"] == lv["_s"]) & (m[variable] == lv["_c"]), "left")
     return j.select(*link.MEMBER_KEY, F.col(variable).alias(variable), "wealth_factor", "level_index")
 
@@ -331,10 +339,16 @@ def children_population(spark, tables_dir):
 
 
 def apply_schema(spark, tables_dir):
-    """The default women's schema applied to the linked women's records."""
+    """The default schemas applied to the linked records of women and children.
+
+    Raw columns stay; those that only the other population has are NULL.
+    """
     t = _tables(spark, tables_dir)
-    frame = P.women_frame(t)
-    return P.apply_schema(frame, WOMEN.variables, _ingest_codebook(t.value_labels))
+    cb = _ingest_codebook(t.value_labels)
+    women, children = (
+        P.apply_schema(P.population_frame(t, p), p.variables, cb).withColumn("population", F.lit(p.name))
+        for p in (WOMEN, CHILDREN))
+    return women.unionByName(children, allowMissingColumns=True)
 
 
 # ----------------------------------------------------------------------------
@@ -434,15 +448,15 @@ def collinear_pairs(spark, tables_dir, threshold: float = DEFAULT_STUDY.collinea
     )
 
 
-def _battery(spark, tables_dir, profile: bool = True):
+def _battery(spark, tables_dir, profile: bool = True, sections=("Weighted", "Unweighted")):
     _, _, pops = _populations(spark, tables_dir)
-    return _A.run_fits(spark, pops, DEFAULT_STUDY, profile=profile)
+    return _A.run_fits(spark, pops, DEFAULT_STUDY, profile=profile, sections=sections)
 
 
 def logit_unweighted(spark, tables_dir):
     """Unweighted logistic fits of the default models with model-based inference."""
-    fits = _battery(spark, tables_dir, profile=False)
-    c = fits.coefficients.where(F.col("section") == "Unweighted").join(fits.specs, "spec_id")
+    fits = _battery(spark, tables_dir, profile=False, sections=("Unweighted",))
+    c = fits.coefficients.join(fits.specs, "spec_id")
     return c.select(
         *_KEY, "term", "term_order", "estimate", "std_error", "statistic", "p_value", "n"
     )
@@ -450,15 +464,15 @@ def logit_unweighted(spark, tables_dir):
 
 def logit_profile_ci(spark, tables_dir):
     """Profile-likelihood 95% intervals of the unweighted fits."""
-    fits = _battery(spark, tables_dir)
-    c = fits.coefficients.where(F.col("section") == "Unweighted").join(fits.specs, "spec_id")
+    fits = _battery(spark, tables_dir, sections=("Unweighted",))
+    c = fits.coefficients.join(fits.specs, "spec_id")
     return c.select(*_KEY, "term", "conf_low", "conf_high")
 
 
 def logit_survey(spark, tables_dir):
     """Survey-weighted logistic fits with linearised design standard errors."""
-    fits = _battery(spark, tables_dir, profile=False)
-    c = fits.coefficients.where(F.col("section") == "Weighted").join(fits.specs, "spec_id")
+    fits = _battery(spark, tables_dir, profile=False, sections=("Weighted",))
+    c = fits.coefficients.join(fits.specs, "spec_id")
     return c.select(
         *_KEY, "term", "term_order", "estimate", "std_error", "statistic", "p_value", "n",
         "df", "conf_low", "conf_high",
@@ -467,7 +481,7 @@ def logit_survey(spark, tables_dir):
 
 def lonely_psu(spark, tables_dir):
     """Design standard errors under the three single-PSU stratum rules."""
-    fits = _battery(spark, tables_dir, profile=False)
+    fits = _battery(spark, tables_dir, profile=False, sections=("Weighted",))
     return fits.lonely.join(fits.specs, "spec_id").select(*_KEY, "term", "rule", "std_error")
 
 
@@ -483,7 +497,11 @@ def regression_battery(spark, tables_dir):
     """Both fits of every default model, written to the regressions destination."""
     columns = (*_KEY, "section", "term", "estimate", "std_error", "p_value", "conf_low",
                "conf_high", "stars", "n", "table_name")
-    table = _battery(spark, tables_dir).battery.select(*columns, "section_order", "term_order")
+    from surveyspark.plans.models import table_name
+
+    name = table_name(F.col("population_label"), F.col("outcome_label"), "Regressions")
+    table = _battery(spark, tables_dir).battery.withColumn("table_name", name).select(
+        *columns, "section_order", "term_order")
     written = publish(table, "regressions", "regression_battery")
     return written.orderBy(*_KEY, "section_order", "term_order").select(*columns)
 
@@ -532,7 +550,7 @@ def sensitivity_manual(spark, tables_dir, runs=EXAMPLE_RUNS):
     out = fits.sensitivity.select(*_SENS_COLUMNS)
     if auto:
         clash = spark.createDataFrame(auto, "survey_id string, run_key string")
-        out = out.join(F.broadcast(clash), ["survey_id", "run_key"], "left_anti")
+        out = out.join(clash, ["survey_id", "run_key"], "left_anti")
     return publish(out, "diagnostics", "sensitivity_manual")
 
 
@@ -553,20 +571,20 @@ def term_labels(spark, tables_dir):
     """Readable chart labels of the regression terms."""
     from surveyspark.functions.text import term_label
 
-    odds = _battery(spark, tables_dir, profile=False).battery
+    odds = _battery(spark, tables_dir, profile=False, sections=("Weighted",)).battery
     terms = odds.where(F.col("term") != "(Intercept)").select("term").distinct()
     return terms.select("term", term_label(F.col("term")).alias("label"))
 
 
 def forest_table(spark, tables_dir, x_min: float | None = None, x_max: float | None = None):
     """Weighted non-intercept odds ratios with clamped intervals and display text."""
-    odds = _battery(spark, tables_dir, profile=False).battery
+    odds = _battery(spark, tables_dir, profile=False, sections=("Weighted",)).battery
     return _FO.forest_table(odds, x_min, x_max)
 
 
 def forest_axis(spark, tables_dir):
     """Log-scale axis limits and ticks of each forest plot."""
-    odds = _battery(spark, tables_dir, profile=False).battery
+    odds = _battery(spark, tables_dir, profile=False, sections=("Weighted",)).battery
     return _FO.forest_axis(_FO.forest_table(odds))
 
 
@@ -632,7 +650,8 @@ def spec_binding_check(spark, tables_dir):
 
 def sample_funnel(spark, tables_dir):
     """Row counts after each step of building the two populations, per survey."""
-    return publish(_S.sample_funnel(_tables(spark, tables_dir)), "diagnostics", "sample_log")
+    log = publish(_S.sample_funnel(_tables(spark, tables_dir)), "diagnostics", "sample_log")
+    return log.drop("variable", "condition", "note")
 
 
 # ----------------------------------------------------------------------------
@@ -667,59 +686,64 @@ def indicator_world_series(spark, tables_dir):
 
 def ingest_survey_files(spark, tables_dir, out_dir: str | None = None):
     """Conform the three record files to their declared schemas, write them
-    partitioned by survey and count rows and keys per file and survey."""
+    partitioned by survey and count rows and keys per file and survey.
+
+    Without ``out_dir`` they go to the session's ``ingested`` folder, where a
+    rerun replaces the surveys that it reads."""
     sources = {n: read_table(spark, tables_dir, n) for n in ("members", "women", "children")}
-    out_dir = out_dir or _run_dir(spark, "ingest")
+    out_dir = out_dir or f"{_shared_dir(spark)}/ingested"
     return _G.ingest_survey_files(spark, sources, out_dir)
 
 
-# Results of the whole default study, per session and table folder: the
+# Results of the whole default study, per session and state of the tables: the
 # export, legend, snapshot and full-run jobs all read the same results, which
 # are computed once (fit coefficients are small local tables).
-_ANALYSES: dict[tuple[str, str], object] = {}
+_ANALYSES: dict[tuple, object] = {}
 
 
 def _analysis(spark, tables_dir):
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    key = _state(spark, tables_dir)
     if key not in _ANALYSES:
         t, cb, pops = _populations(spark, tables_dir)
         _ANALYSES[key] = _S.analyse(t, DEFAULT_STUDY, populations=pops, codebook=cb)
     return _ANALYSES[key]
 
 
+def _survey_ids(tables: SurveyTables) -> list[str]:
+    return [r[0] for r in tables.members.select("survey_id").distinct().collect()]
+
+
 def result_legend(spark, tables_dir):
     """Sheet numbering of every result table within its destination."""
     return _S.result_legend(_analysis(spark, tables_dir))
 
 
-def survey_analysis(spark, tables_dir, out_dir: str | None = None):
-    """Every enabled analysis of the default study over all surveys, exported
+def survey_analysis(spark, tables_dir, surveys: list[str] | None = None, study=DEFAULT_STUDY,
+                    out_dir: str | None = None):
+    """Every enabled analysis of ``study`` over ``surveys`` (default: all), exported
     by destination; returns the tables written with their sheet names."""
-    res = _analysis(spark, tables_dir)
+    tables = _tables(spark, tables_dir)
+    if surveys is None and study == DEFAULT_STUDY:
+        res = _analysis(spark, tables_dir)
+    else:
+        res = _S.analyse(tables if surveys is None else tables.only_surveys(surveys), study)
     out_dir = out_dir or _run_dir(spark, "analysis")
-    written = _S.export_results(res, out_dir)
-    legend = spark.read.parquet(f"{out_dir}/legend").drop("survey_id")
-    return legend.join(written.select("destination").distinct(), "destination")
+    _S.export_results(res, out_dir, surveys or _survey_ids(tables))
+    return spark.read.parquet(f"{out_dir}/legend").drop("survey_id")
 
 
 def export_results(spark, tables_dir, out_dir: str | None = None):
     """Write every non-empty result table to its destination dataset."""
-    res = _analysis(spark, tables_dir)
-    out_dir = out_dir or _run_dir(spark, "export")
-    written = _S.export_results(res, out_dir)
-    return written
+    return _S.export_results(_analysis(spark, tables_dir), out_dir or _run_dir(spark, "export"),
+                             _survey_ids(_tables(spark, tables_dir)))
 
 
 def result_snapshot(spark, tables_dir, out_dir: str | None = None):
     """Store all result tables of a run and read them back: one row per
     analysis with the rows written and read."""
     res = _analysis(spark, tables_dir)
-    out_dir = out_dir or _run_dir(spark, "snapshot")
-    path = _S.write_snapshot(res, out_dir)
-    back = _S.read_snapshot(spark, path)
-    rows = []
-    for name, df in back.tables.items():
-        rows.append((name, res.tables[name].count(), df.count()))
+    back = _S.read_snapshot(spark, _S.write_snapshot(res, out_dir or _run_dir(spark, "snapshot")))
+    rows = [(name, res.tables[name].count(), df.count()) for name, df in back.tables.items()]
     return spark.createDataFrame(rows, "analysis string, rows_written bigint, rows_read bigint")
 
 

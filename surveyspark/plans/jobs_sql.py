@@ -267,7 +267,7 @@ SELECT survey_id, v001, v002, v003, anemic, pregterm, hypertension, dirtyfuel, e
 FROM ({WOMEN_ROWS_SQL}) p
 """
 
-# Children's rows with derived variables plus the raw weight hv005.
+# Children's rows with derived variables plus the raw weight hv005 and that of anemia.
 CHILDREN_ROWS_SQL = """
 SELECT j.survey_id, j.hv001, j.hv002, j.hvidx,
   CAST(CASE WHEN b19 BETWEEN 6 AND 59 THEN
@@ -293,7 +293,7 @@ SELECT j.survey_id, j.hv001, j.hv002, j.hvidx,
   hv024 AS region, hv270 AS wealth,
   CAST(hv005 AS DOUBLE) / 1000000.0 AS survey_weight,
   hv021 AS cluster, hv023 AS strata,
-  hv005 AS raw_weight, hv028
+  hv005 AS raw_weight, CASE WHEN r.weight_var = 'hv028' THEN hv028 ELSE hv005 END AS anemia_weight
 FROM (
   SELECT m.*, k.b19, k.h31, k.m19, k.m19a
   FROM (SELECT * FROM members WHERE hv103 = 1) m
@@ -301,6 +301,7 @@ FROM (
     ON m.survey_id = k.survey_id AND m.hv001 = k.v001 AND m.hv002 = k.v002 AND m.hvidx = k.b16
   WHERE k.b19 < 60
 ) j
+LEFT JOIN survey_registry r ON j.survey_id = r.survey_id
 LEFT JOIN (SELECT DISTINCT survey_id, code, label FROM value_labels WHERE variable = 'hv270') l
   ON j.survey_id = l.survey_id AND j.hv270 = l.code
 """
@@ -312,7 +313,7 @@ SELECT survey_id, hv001, hv002, hvidx, anemic, cough, low_birthweight, dirtyfuel
 FROM ({CHILDREN_ROWS_SQL}) p
 """
 
-# One row per population row, outcome and stratifier, with the raw weight.
+# One row per population row, outcome and stratifier, with the outcome's raw weight.
 _CROSSTAB_LONG = f"""
 WITH wp AS ({WOMEN_ROWS_SQL}), cp AS ({CHILDREN_ROWS_SQL}),
 long AS (
@@ -329,7 +330,7 @@ long AS (
          CASE s.stratifier WHEN 'region' THEN region ELSE wealth END AS code,
          CASE o.outcome WHEN 'anemic' THEN anemic WHEN 'cough' THEN cough
                         ELSE low_birthweight END AS y,
-         raw_weight AS w
+         CASE o.outcome WHEN 'anemic' THEN anemia_weight ELSE raw_weight END AS w
   FROM cp,
        (VALUES ('anemic'), ('cough'), ('low_birthweight')) o(outcome),
        (VALUES ('region'), ('wealth')) s(stratifier)
@@ -482,8 +483,7 @@ GROUP BY survey_id, o
 UNION ALL
 SELECT c.survey_id, 'children', o,
        CASE WHEN o = 'anemic' AND r.weight_var = 'hv028' THEN 'hv028' ELSE 'hv005' END,
-       COALESCE(CAST(sum(CASE WHEN o = 'anemic' AND r.weight_var = 'hv028' THEN hv028
-                              ELSE raw_weight END)
+       COALESCE(CAST(sum(CASE o WHEN 'anemic' THEN anemia_weight ELSE raw_weight END)
             FILTER (WHERE (CASE o WHEN 'anemic' THEN anemic WHEN 'cough' THEN cough
                  ELSE low_birthweight END) IS NOT NULL) AS BIGINT), 0) / 1e6
 FROM cp c LEFT JOIN survey_registry r ON c.survey_id = r.survey_id,
@@ -741,7 +741,7 @@ long AS (
                            WHEN 'urban' THEN urban ELSE male END AS code,
          CASE o.outcome WHEN 'anemic' THEN anemic WHEN 'cough' THEN cough
                         ELSE low_birthweight END AS y,
-         raw_weight AS w
+         CASE o.outcome WHEN 'anemic' THEN anemia_weight ELSE raw_weight END AS w
   FROM cp,
        (VALUES ('anemic'), ('cough'), ('low_birthweight')) o(outcome),
        (VALUES ('region'), ('wealth'), ('urban'), ('male')) s(stratifier)

@@ -88,6 +88,7 @@ def spec_table(spark: SparkSession, specs: list[FitSpec]) -> DataFrame:
 
 
 def table_name(population_label: Column, outcome: Column, analysis: str = "Regression") -> Column:
+    """The name of a model's table in legends and in what refers to it."""
     return F.concat(population_label, F.lit(f" - {analysis} - "), outcome)
 
 

@@ -3,9 +3,9 @@
 ``apply_schema`` turns an ordered list of :class:`VariableSpec` into one
 projection: each spec becomes a composed ``Column``, so a later spec that reads
 an earlier result simply nests its expression and Catalyst folds the whole
-schema into a single code-generated ``Project``.  Factor variables are the one
-exception; they need their survey's labels, which arrive through a join to the
-codebook (a fixed-size table, broadcast explicitly).
+schema into a single code-generated ``Project``.  Factor variables look their
+code up in their survey's labels, which a join to the codebook brings as one map
+a survey.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from surveyspark.sources.tables import SurveyTables
 
 REGISTRY_PREFIX = "registry_"
 WEIGHT_CANDIDATES = ("v005", "hv005", "hv028")
+# A column <weight>_norm holds that weight in units, ready to use.
+NORMALISED = "_norm"
 
 
 def level_column(name: str) -> str:
@@ -71,25 +73,16 @@ def apply_schema(
         if spec.kind == "factor":
             if codebook is None:
                 raise ValueError(f"factor variable {spec.name} needs a codebook")
-            if spec.source not in df.columns:
-                continue
-            lv = factor_levels(codebook, spec.source, spec.ref).select(
-                F.col("survey_id").alias("_fs"),
-                F.col("code").alias("_fc"),
-                F.col("label").alias(f"_lbl_{spec.name}"),
-                F.col("level_index").alias(f"_idx_{spec.name}"),
+            level = F.struct("code", F.struct("label", "level_index"))
+            labels = (
+                factor_levels(codebook, spec.labels_of or spec.source, spec.ref)
+                .groupBy(F.col("survey_id").alias("_fs"))
+                .agg(F.map_from_entries(F.collect_list(level)).alias(f"_labels_{spec.name}"))
             )
-            # The codebook is a fixed-size table: broadcasting it keeps the
-            # member rows from shuffling on (survey, code), a skewed key.
-            lv = F.broadcast(lv)
-            df = df.join(
-                lv,
-                (df["survey_id"] == lv["_fs"]) & (df[spec.source].cast("int") == lv["_fc"]),
-                "left",
-            ).drop("_fs", "_fc")
+            df = df.join(labels, df["survey_id"] == labels["_fs"], "left").drop("_fs")
 
     exprs: dict[str, Column] = {c: F.col(c) for c in df.columns}
-    helper = [c for c in df.columns if c.startswith("_lbl_") or c.startswith("_idx_")]
+    helper = [c for c in df.columns if c.startswith("_labels_")]
     for spec in specs:
         if spec.registry_source:
             reg = f"{REGISTRY_PREFIX}{spec.registry_source}"
@@ -113,10 +106,9 @@ def apply_schema(
                 continue
             src = exprs[spec.source]
         if spec.kind == "factor":
-            if f"_lbl_{spec.name}" not in exprs:
-                continue
-            exprs[spec.name] = exprs[f"_lbl_{spec.name}"]
-            exprs[level_column(spec.name)] = exprs[f"_idx_{spec.name}"]
+            level = F.try_element_at(exprs[f"_labels_{spec.name}"], src.cast("int"))
+            exprs[spec.name] = level["label"]
+            exprs[level_column(spec.name)] = level["level_index"]
             continue
         col = _spec_column(spec, src, exprs)
         if col is not None:
@@ -134,7 +126,7 @@ def _registry(tables: SurveyTables) -> DataFrame:
 
 
 def _with_registry(df: DataFrame, tables: SurveyTables) -> DataFrame:
-    reg = F.broadcast(_registry(tables))  # one row per survey
+    reg = _registry(tables)
     return df.join(reg, df["survey_id"] == reg["_rs"], "left").drop("_rs")
 
 
@@ -148,8 +140,14 @@ def _design(df: DataFrame, pop: PopulationSpec) -> DataFrame:
     )
 
 
+def weight_columns(pop: PopulationSpec) -> list[str]:
+    """Weight columns that some outcome may use, and their normalised forms."""
+    named = [*WEIGHT_CANDIDATES, pop.weight, *(m.weight for m in pop.models if m.weight)]
+    return [c for w in dict.fromkeys(named) for c in (w, f"{w}{NORMALISED}")]
+
+
 def _needed(pop: PopulationSpec, extra: tuple[str, ...]) -> set[str]:
-    cols = set(extra) | {pop.weight, pop.cluster, pop.strata, "hv028"}
+    cols = set(extra) | {pop.cluster, pop.strata, *weight_columns(pop)}
     for v in pop.variables:
         cols.update(v.source_columns())
     return cols
@@ -206,7 +204,7 @@ def build_population(
     # keys, derived variables, factor level positions, design and weights.
     keep = ["survey_id", *pop.key, *[v.name for v in pop.variables], "male",
             *[level_column(v.name) for v in pop.variables if v.kind == "factor"],
-            "survey_weight", "cluster", "strata", *WEIGHT_CANDIDATES,
+            "survey_weight", "cluster", "strata", *weight_columns(pop),
             f"{REGISTRY_PREFIX}weight_var", f"{REGISTRY_PREFIX}hypertension_var"]
     seen: list[str] = []
     for c in keep:
@@ -221,23 +219,29 @@ def build_population(
 def weight_sql(pop_df: DataFrame, pop: PopulationSpec, model: ModelSpec | None) -> str:
     """SQL for the raw integer weight (millionths) of a model's outcome, per row.
 
-    The population's weight, unless the model follows the registry's
-    ``weight_var`` and the population has the column it names.
+    The model's own weight or else the population's, unless the model follows
+    the registry's ``weight_var`` and the population has the column it names.
+    Where the population has a normalised form of the column, that one counts.
     """
-    default = f"CAST(`{pop.weight}` AS BIGINT)"
+    def raw(column: str) -> str:
+        if f"{column}{NORMALISED}" in pop_df.columns:
+            return f"CAST(ROUND(`{column}{NORMALISED}` * 1e6) AS BIGINT)"
+        return f"CAST(`{column}` AS BIGINT)"
+
+    default = raw((model and model.weight) or pop.weight)
     reg = f"{REGISTRY_PREFIX}weight_var"
     if model is None or not model.registry_weight or reg not in pop_df.columns:
         return default
     present = [c for c in WEIGHT_CANDIDATES if c in pop_df.columns]
     if not present:
         return default
-    arms = " ".join(f"WHEN `{reg}` = '{c}' THEN CAST(`{c}` AS BIGINT)" for c in present)
+    arms = " ".join(f"WHEN `{reg}` = '{c}' THEN {raw(c)}" for c in present)
     return f"CASE {arms} ELSE {default} END"
 
 
 def weight_name_sql(pop_df: DataFrame, pop: PopulationSpec, model: ModelSpec | None) -> str:
     """SQL for the name of the column :func:`weight_sql` picks, per row."""
-    default = f"'{pop.weight}'"
+    default = f"'{(model and model.weight) or pop.weight}'"
     reg = f"{REGISTRY_PREFIX}weight_var"
     if model is None or not model.registry_weight or reg not in pop_df.columns:
         return default

@@ -25,7 +25,8 @@ class VariableSpec:
     ``low_birthweight`` (``source`` grams, ``flag_source`` the weight's source).
     When ``registry_source`` is set, the source column differs by survey and is
     named by that column of the survey registry; ``candidates`` lists the
-    columns it may name.
+    columns it may name.  A factor takes its labels from the codebook variable
+    ``labels_of``, by default the one named like its source.
     """
 
     name: str
@@ -50,6 +51,7 @@ class VariableSpec:
     registry_source: str | None = None
     candidates: tuple[str, ...] = ()
     dtype: str | None = None
+    labels_of: str | None = None
 
     def source_columns(self) -> list[str]:
         cols = [c for c in (self.source, self.age_source, self.flag_source) if c]
@@ -67,15 +69,17 @@ def recode(name: str, source: str, role: str = PREDICTOR, **kw) -> VariableSpec:
 class ModelSpec:
     """A logistic model: outcome on predictors (in this order), with intercept.
 
-    ``registry_weight`` makes the weight column of the fit and of the
-    weighted crosstab the one the survey registry's ``weight_var`` names,
-    where the population has that column.
+    ``weight`` names the weight column of the fit and of the weighted
+    crosstabs; by default it is the population's.  ``registry_weight`` makes
+    it the one the survey registry's ``weight_var`` names, where the
+    population has that column.
     """
 
     outcome: str
     predictors: tuple[str, ...]
     label: str | None = None
     registry_weight: bool = False
+    weight: str | None = None
 
 
 @dataclass(frozen=True)
@@ -107,6 +111,10 @@ class PopulationSpec:
     def names(self, role: str) -> list[str]:
         return [v.name for v in self.variables if v.role == role]
 
+    def model_predictors(self) -> list[str]:
+        """Every predictor of some model, in the models' order."""
+        return list(dict.fromkeys(p for m in self.models for p in m.predictors))
+
     def variable(self, name: str) -> VariableSpec:
         for v in self.variables:
             if v.name == name:
@@ -175,12 +183,12 @@ CHILDREN_VARIABLES = (
     VariableSpec("wealth_factor", "hv270", PREDICTOR, "factor", ref=WEALTH_LEVELS_REF),
     recode("male_head", "hv219"),
     recode("urban", "hv025"),
-    recode("male", "hv104"),
     VariableSpec("age", "b19", PREDICTOR, "scale", factor=1 / 12),
     VariableSpec(
         "age_group", "b19", PREDICTOR, "age_group",
         breaks=CHILD_AGE_BREAKS, labels=CHILD_AGE_LABELS,
     ),
+    recode("male", "hv104"),
     VariableSpec("region", "hv024", STRATIFIER, "passthrough", dtype="int"),
     VariableSpec("wealth", "hv270", STRATIFIER, "passthrough", dtype="int"),
 )
@@ -195,14 +203,14 @@ CHILDREN_PREDICTORS = (
 )
 
 WOMEN_MODELS = (
-    ModelSpec("anemic", WOMEN_PREDICTORS, "Anemia"),
-    ModelSpec("pregterm", WOMEN_PREDICTORS, "Pregnancy termination"),
+    ModelSpec("anemic", WOMEN_PREDICTORS, "Anemia (women)"),
+    ModelSpec("pregterm", WOMEN_PREDICTORS, "Pregnancy terminated"),
     ModelSpec("hypertension", WOMEN_PREDICTORS, "Hypertension"),
 )
 CHILDREN_MODELS = (
-    ModelSpec("anemic", CHILDREN_PREDICTORS, "Anemia", registry_weight=True),
-    ModelSpec("cough", CHILDREN_PREDICTORS, "Cough"),
-    ModelSpec("low_birthweight", CHILDREN_PREDICTORS[:-1], "Low birth weight"),
+    ModelSpec("anemic", CHILDREN_PREDICTORS, "Anemia (children 6-59mo)", registry_weight=True),
+    ModelSpec("cough", CHILDREN_PREDICTORS, "Cough (past 2 weeks)"),
+    ModelSpec("low_birthweight", CHILDREN_PREDICTORS[:-1], "Low birth weight (<2500g)"),
 )
 
 WOMEN = PopulationSpec(
@@ -271,11 +279,15 @@ class Study:
 DEFAULT_STUDY = Study()
 
 
-# An example user-defined run: rural households only, so residence is dropped.
-RURAL_ONLY = SensitivityRun(
-    key="rural_only",
-    label="Rural households only",
-    filters={"women": "urban = 0", "children": "urban = 0"},
-    drop={"women": ("urban",), "children": ("urban",)},
+# User-defined runs: are the odds of solid fuel the same where nobody smokes at
+# home, and for mothers in the middle of their childbearing years?
+SMOKE_FREE_HOMES = SensitivityRun(
+    key="smoke_free_homes",
+    label="Homes without regular smoking",
+    filters={"women": "smoking_frequent = 0", "children": "smoking_frequent = 0"},
+    drop={"women": ("smoking_frequent",), "children": ("smoking_frequent",)},
+)
+AGED_20_TO_34 = SensitivityRun(
+    key="aged_20_to_34", label="Women aged 20 to 34", filters={"women": "age BETWEEN 20 AND 34"},
 )
-EXAMPLE_RUNS = (RURAL_ONLY,)
+EXAMPLE_RUNS = (SMOKE_FREE_HOMES, AGED_20_TO_34)

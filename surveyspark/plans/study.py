@@ -13,7 +13,6 @@ import time
 import warnings
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,10 +20,11 @@ from surveyspark.operators import crosstab as X
 from surveyspark.operators import forest as FO
 from surveyspark.operators import link
 from surveyspark.plans import analysis as A
+from surveyspark.plans import models as M
 from surveyspark.plans import populations as P
 from surveyspark.plans.spec import DEFAULT_STUDY, PopulationSpec, Study
 from surveyspark.sources.codebook import ingest_codebook
-from surveyspark.sources.storage import write_partitioned
+from surveyspark.sources.storage import discard, replace_surveys, write_and_read, write_partitioned
 from surveyspark.sources.tables import SurveyTables
 
 # ----------------------------------------------------------------------------
@@ -121,21 +121,22 @@ def warn_missing(check: DataFrame) -> list[tuple[str, str, str]]:
 # Sample log
 # ----------------------------------------------------------------------------
 
+# Order, population, step; the variable it looks at, its condition, and a note.
 FUNNEL_STEPS = (
-    (1, "Both", "PR loaded"),
-    (2, "Children", "De facto filter"),
-    (3, "Children", "KR filter"),
-    (4, "Children", "Left join PR + KR"),
-    (5, "Children", "Age filter"),
-    (6, "Children", "Final analysis sample"),
-    (7, "Women", "De facto filter"),
-    (8, "Women", "Inner join PR + IR"),
-    (9, "Women", "Final analysis sample"),
+    (1, "Both", "PR loaded", None, None, "Household members as delivered"),
+    (2, "Children", "De facto filter", "hv103", "hv103 = 1", "Slept in the household last night"),
+    (3, "Children", "KR filter", "b16", "b16 >= 1", "Birth records of children listed in a household"),
+    (4, "Children", "Left join PR + KR", "hvidx, b16", "hvidx = b16", "Members without a record stay"),
+    (5, "Children", "Age filter", "b19", "b19 < 60", "Under five years"),
+    (6, "Children", "Final analysis sample", None, None, "Rows the children's analyses start from"),
+    (7, "Women", "De facto filter", "hv103", "hv103 = 1", "Slept in the household last night"),
+    (8, "Women", "Inner join PR + IR", "hvidx, v003", "hvidx = v003", "Members with an interview"),
+    (9, "Women", "Final analysis sample", None, None, "Rows the women's analyses start from"),
 )
 
 
 def sample_funnel(tables: SurveyTables) -> DataFrame:
-    """Row counts after each load, filter and join step, per survey.
+    """Row counts after each load, filter and join step, per survey, with what the step does.
 
     Counts come from separate aggregates of the same lazy plans the
     populations use (one scan of members yields steps 1, 2 and 7; the
@@ -164,11 +165,14 @@ def sample_funnel(tables: SurveyTables) -> DataFrame:
             F.lit(order).alias("step_order"), F.lit(pop).alias("population"),
             F.lit(step).alias("step"),
             F.coalesce(F.col(source[order]), F.lit(0)).cast("long").alias("n"),
+            *(F.lit(text).cast("string").alias(name)
+              for name, text in zip(("variable", "condition", "note"), texts, strict=True)),
         )
-        for order, pop, step in FUNNEL_STEPS
+        for order, pop, step, *texts in FUNNEL_STEPS
     ]))
     return joined.select("survey_id", steps).select(
-        "survey_id", F.col("step_order").cast("int"), "population", "step", "n"
+        "survey_id", F.col("step_order").cast("int"), "population", "step", "n",
+        "variable", "condition", "note",
     )
 
 
@@ -193,8 +197,8 @@ SAMPLE_LOG_NAME = "Sample Sizes"
 
 @dataclass
 class StudyResults:
-    """Result tables of one run, by analysis; each has ``table_name`` and
-    ``table_order`` columns and carries ``survey_id``."""
+    """Result tables of one run, by analysis; each has ``table_name``,
+    ``legend_name`` and ``table_order`` columns and carries ``survey_id``."""
 
     tables: dict[str, DataFrame]
     populations: dict[str, DataFrame]
@@ -204,8 +208,10 @@ class StudyResults:
             df.unpersist()
 
 
-def _ordered(df: DataFrame, module: int, name: F.Column, order: F.Column) -> DataFrame:
+def _ordered(df: DataFrame, module: int, name: F.Column, order: F.Column,
+             legend: F.Column | None = None) -> DataFrame:
     return df.withColumn("table_name", name).withColumn(
+        "legend_name", name if legend is None else legend).withColumn(
         "table_order", (F.lit(module * 1_000_000) + order).cast("long")
     )
 
@@ -263,13 +269,13 @@ def analyse(tables: SurveyTables, study: Study = DEFAULT_STUDY,
     if study.regression and fits.battery is not None:
         out["regression"] = _ordered(
             fits.battery.drop("table_name"), module["regression"],
-            F.concat(label, F.lit(" - Regression - "), F.col("outcome")),
-            pop_i * 1000 + out_i,
+            M.table_name(label, F.col("outcome_label"), "Regressions"), pop_i * 1000 + out_i,
+            M.table_name(label, F.col("outcome")),
         )
     if study.crosstabs:
         cells = levels = None
         for p in study.populations:
-            c = X.crosstab_cells(pops[p.name], p, outcome_weights=True)
+            c = X.crosstab_cells(pops[p.name], p)
             lv = X.stratifier_levels(pops[p.name], p, codebook)
             cells = c if cells is None else cells.unionByName(c)
             levels = lv if levels is None else levels.unionByName(lv)
@@ -320,7 +326,8 @@ def result_legend(results: StudyResults) -> DataFrame:
         dest = DESTINATION[analysis]
         if dest not in ("crosstabs", "regressions", "diagnostics"):
             continue
-        part = df.select(F.lit(dest).alias("destination"), "table_name", "table_order").distinct()
+        part = df.select(F.lit(dest).alias("destination"), F.col("legend_name").alias("table_name"),
+                         "table_order").distinct()
         names = part if names is None else names.unionByName(part)
     order = Window.partitionBy("destination").orderBy("table_order", "table_name")
     return names.select(
@@ -330,48 +337,51 @@ def result_legend(results: StudyResults) -> DataFrame:
     )
 
 
-def export_results(results: StudyResults, out_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Write every non-empty result table to ``<out_dir>/<destination>/<analysis>``,
-    partitioned by survey, overwriting the surveys it writes.  Returns what
-    was written: (destination, analysis, path)."""
+def staged(results: StudyResults) -> StudyResults:
+    """The results as written tables: every fit and count has then succeeded."""
+    return StudyResults({k: write_and_read(df, k) for k, df in results.tables.items()}, {})
+
+
+def export_results(results: StudyResults, out_dir: str, surveys: list[str],
+                   fmt: str = "parquet") -> DataFrame:
+    """Write every result table to ``<out_dir>/<destination>/<analysis>``, by survey.
+
+    ``surveys`` are those analysed.  Their earlier rows go, also from tables
+    that are now empty; other surveys keep theirs.  Everything is computed
+    before the first earlier row is replaced.  Returns the tables with rows:
+    (destination, analysis, path).
+    """
     spark = next(iter(results.tables.values())).sparkSession
+    ready = staged(results)
     written = []
-    for analysis, df in results.tables.items():
-        if df is None or df.isEmpty():
-            continue
+    for analysis, df in ready.tables.items():
         dest = DESTINATION[analysis]
         path = f"{out_dir.rstrip('/')}/{dest}/{analysis}"
-        write_partitioned(df, path, fmt=fmt)
-        written.append((dest, analysis, path))
-    legend = result_legend(results)
-    write_partitioned(
-        legend.withColumn("survey_id", F.lit("all")), f"{out_dir.rstrip('/')}/legend", fmt=fmt
-    )
+        replace_surveys(df, path, surveys, fmt)
+        if not df.isEmpty():
+            written.append((dest, analysis, path))
+    replace_surveys(result_legend(ready).withColumn("survey_id", F.lit("all")),
+                    f"{out_dir.rstrip('/')}/legend", ["all"], fmt)
+    discard(*ready.tables.values())
     return spark.createDataFrame(written, "destination string, analysis string, path string")
 
 
 def write_snapshot(results: StudyResults, out_dir: str) -> str:
     """Store every result table as Parquet so it can be re-exported without
-    refitting; returns the snapshot folder."""
+    refitting; returns the snapshot folder.  Empty tables keep their columns."""
     path = f"{out_dir.rstrip('/')}/snapshot"
     for analysis, df in results.tables.items():
-        write_partitioned(df, f"{path}/{analysis}")
+        df.write.mode("overwrite").parquet(f"{path}/{analysis}")
+    spark = next(iter(results.tables.values())).sparkSession
+    names = spark.createDataFrame([(x,) for x in results.tables], "analysis string")
+    names.coalesce(1).write.mode("overwrite").parquet(f"{path}/tables")
     return path
 
 
 def read_snapshot(spark: SparkSession, path: str) -> StudyResults:
-    """The result tables of a snapshot, by analysis (only those written)."""
-    import os
-
-    tables = {}
-    for analysis, _ in ANALYSES:
-        p = f"{path}/{analysis}"
-        if p.startswith("file:") or "://" not in p:
-            local = p[5:] if p.startswith("file:") else p
-            if not os.path.exists(local):
-                continue
-        tables[analysis] = spark.read.parquet(p)
-    return StudyResults(tables, {})
+    """The result tables of a snapshot, by analysis."""
+    names = [r[0] for r in spark.read.parquet(f"{path}/tables").collect()]
+    return StudyResults({x: spark.read.parquet(f"{path}/{x}") for x in names}, {})
 
 
 # ----------------------------------------------------------------------------
@@ -394,9 +404,9 @@ def multi_survey_analysis(
     alone so only the failing ones are marked ERROR; with ``stop_on_error``
     the first failure ends the run and later surveys get no row.  SKIPPED
     marks an enabled survey without member rows.  Results and the status
-    table are written partitioned by survey; results of a survey are only
-    written once all of its tables are computed, so a failed survey leaves
-    no partial output.
+    table are written partitioned by survey, in place of earlier ones; results
+    of a survey are only written once all of its tables are computed, so a
+    failed survey leaves no partial output.
     """
     spark = tables.members.sparkSession
     enabled = [
@@ -415,12 +425,7 @@ def multi_survey_analysis(
     def run(surveys: list[str]) -> None:
         res = analyse(tables.only_surveys(surveys), study)
         try:
-            staged = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in res.tables.items()}
-            for v in staged.values():
-                v.count()
-            export_results(StudyResults(staged, {}), out_dir)
-            for v in staged.values():
-                v.unpersist()
+            export_results(res, out_dir, surveys)
         finally:
             res.release()
 

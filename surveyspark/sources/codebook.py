@@ -49,13 +49,12 @@ def decode_labels(
     """Distinct ``(survey_id, code)`` of a column with the display label.
 
     The label is the codebook text when the code is labelled and the code as
-    decimal text otherwise; a NULL code keeps a NULL label.  The codebook is
-    a fixed-size table and is broadcast, so the member side never shuffles
-    on ``(survey_id, code)``.
+    decimal text otherwise; a NULL code keeps a NULL label.  Codes are made
+    distinct before the join.
     """
     codes = df.select("survey_id", F.col(code_col).cast("int").alias("code")).distinct()
     labels = variable_labels(codebook, variable)
-    return codes.join(F.broadcast(labels), ["survey_id", "code"], "left").select(
+    return codes.join(labels, ["survey_id", "code"], "left").select(
         "survey_id",
         "code",
         F.coalesce(F.col("label"), F.col("code").cast("string")).alias("label"),

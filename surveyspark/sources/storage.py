@@ -15,6 +15,7 @@ import uuid
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Where ``write_and_read`` put the tables that are still in use.
 _WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -71,6 +72,33 @@ def discard(*tables: DataFrame) -> None:
         delete_folder(table.sparkSession, _WRITTEN.pop(table))
 
 
+def folder_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, files and time of change of a table's folder; another state means other data."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    content = system.getContentSummary(place)
+    return (content.getLength(), content.getFileCount(),
+            system.getFileStatus(place).getModificationTime())
+
+
+def replace_surveys(df: DataFrame, path: str, surveys: list[str], fmt: str = "parquet") -> None:
+    """Write ``df`` by survey; of ``surveys`` no earlier row stays, also where ``df`` has none.
+
+    Other surveys' files are not touched.
+    """
+    spark = df.sparkSession
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    earlier = {}
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        old = spark.read.schema("survey_id string").format(fmt).load(path).select(
+            "survey_id", F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct()
+        earlier = dict(old.filter(F.col("survey_id").isin(surveys)).collect())  # a row a survey
+    write_partitioned(df, path, fmt=fmt)
+    written = {r[0] for r in df.select("survey_id").distinct().collect()} if earlier else set()
+    for survey in earlier.keys() - written:
+        df.limit(0).drop("survey_id").write.mode("overwrite").format(fmt).save(earlier[survey])
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: str = "survey_id",
                       fmt: str = "parquet") -> None:
     """Overwrite only the partitions present in ``df`` (dynamic overwrite), so

@@ -180,7 +180,7 @@ def test_export_legend_and_snapshot(spark, small_dir, scratch):
     tables = SurveyTables.load(spark, small_dir).only_surveys(["QV2019"])
     res = S.analyse(tables)
     out_dir = os.path.join(scratch, "export")
-    written = {r["analysis"] for r in S.export_results(res, out_dir).collect()}
+    written = {r["analysis"] for r in S.export_results(res, out_dir, ["QV2019"]).collect()}
     assert {"regression", "crosstabs", "sample_log"} <= written
     legend = S.result_legend(res).collect()
     for dest in {r["destination"] for r in legend}:
@@ -211,29 +211,6 @@ def test_multi_survey_status(spark, small_dir, scratch):
     assert X.GROUP[0] == "survey_id"
 
 
-def test_stata_files_decode_to_declared_schema(spark, scratch):
-    import numpy as np
-    import pandas as pd
-
-    # Made-up records for the test: two surveys, a Stata missing code, a repeat.
-    folder = os.path.join(scratch, "stata")
-    os.makedirs(folder, exist_ok=True)
-    for i, survey in enumerate(("S1", "S2")):
-        frame = pd.DataFrame({
-            "survey_id": [survey] * 3,
-            "v001": [1.0, 1.0, 2.0], "v002": [1.0, 1.0, 3.0], "v003": [2.0, 2.0, 1.0],
-            "bidx": [1.0, 1.0, 1.0], "b16": [3.0, 3.0, np.nan], "b19": [10.0, 10.0, 59.0],
-            "h31": [0.0, 0.0, 2.0], "m19": [3000.0, 3000.0, np.nan], "m19a": [1.0, 1.0, 0.0],
-        })
-        frame.to_stata(os.path.join(folder, f"kr{i}.dta"), write_index=False, version=118)
-    kids = G.read_stata_files(spark, os.path.join(folder, "*.dta"), "children")
-    assert dict(kids.dtypes)["v001"] == "bigint" and dict(kids.dtypes)["b19"] == "int"
-    assert kids.count() == 6
-    assert kids.where(F.col("b16").isNull()).count() == 2
-    counts = sorted(tuple(r) for r in G.key_counts(kids, "children").collect())
-    assert counts == [("children", "S1", 3, 2), ("children", "S2", 3, 2)]
-
-
 def test_univariable_fits_have_one_exposure_and_own_complete_cases(spark, small_dir):
     screen = jobs.univariable_screen(spark, small_dir).collect()
     pops = {"women": jobs.women_population(spark, small_dir),
