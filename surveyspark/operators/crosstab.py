@@ -11,7 +11,7 @@ by 1e6 happens once, after the sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyspark.functions.recode import flagged_count, suppression_flag
@@ -31,42 +31,44 @@ def _units(raw, digits: int = 0):
     return F.bround(raw.cast("double") / F.lit(1e6), digits).cast("long")
 
 
-def crosstab_cells(
+def outcome_pairs(
     pop_df: DataFrame,
     pop: PopulationSpec,
     stratifiers: tuple[StratifierSpec, ...] | None = None,
     outcomes: list[str] | None = None,
-) -> DataFrame:
+    surveys: list[str] | None = None,
+) -> list[Column]:
+    """A narrow struct for each outcome and stratifier that the population has.
+
+    Every outcome is weighted by its own weight column.  In surveys other than
+    ``surveys`` the outcome is NULL, so they give no counts.
+    """
+    cols = set(pop_df.columns)
+    mine = F.lit(True) if surveys is None else F.col("survey_id").isin(surveys)
+    return [
+        F.struct(
+            F.lit(m.outcome).alias("outcome"),
+            F.when(mine, F.col(m.outcome).cast("int")).alias("y"),
+            F.lit(s.name).alias("stratifier"),
+            F.col(s.name).cast("int").alias("code"),
+            weight_column(pop_df, pop, m).alias("w"),
+        )
+        for m in pop.models if m.outcome in cols and (outcomes is None or m.outcome in outcomes)
+        for s in (pop.stratifiers if stratifiers is None else stratifiers) if s.name in cols
+    ]
+
+
+def count_cells(pop_df: DataFrame, population: str, pairs: list[Column]) -> DataFrame:
     """Counts and raw weight sums of outcome 0 and 1 by stratifier code.
 
     Rows with a NULL outcome or NULL stratifier are excluded; duplicates count
-    each time.  Every outcome is weighted by its own weight column.
+    each time.
     """
-    stratifiers = pop.stratifiers if stratifiers is None else stratifiers
-    models = [m for m in pop.models if outcomes is None or m.outcome in outcomes]
-    cols = set(pop_df.columns)
-    structs = []
-    for m in models:
-        if m.outcome not in cols:
-            continue
-        w = weight_column(pop_df, pop, m)
-        for s in stratifiers:
-            if s.name not in cols:
-                continue
-            structs.append(
-                F.struct(
-                    F.lit(m.outcome).alias("outcome"),
-                    F.col(m.outcome).cast("int").alias("y"),
-                    F.lit(s.name).alias("stratifier"),
-                    F.col(s.name).cast("int").alias("code"),
-                    w.alias("w"),
-                )
-            )
-    if not structs:
-        raise ValueError(f"no outcome/stratifier pair present for {pop.name}")
+    if not pairs:
+        raise ValueError(f"no outcome/stratifier pair present for {population}")
     y = F.col("y")
     return (
-        pop_df.select("survey_id", F.inline(F.array(*structs)))
+        pop_df.select("survey_id", F.inline(F.array(*pairs)))
         .where(y.isNotNull() & F.col("code").isNotNull())
         .groupBy("survey_id", "outcome", "stratifier", "code")
         .agg(
@@ -75,10 +77,20 @@ def crosstab_cells(
             F.coalesce(F.sum(F.when(y == 0, F.col("w"))), F.lit(0)).cast("long").alias("no_raw"),
             F.coalesce(F.sum(F.when(y == 1, F.col("w"))), F.lit(0)).cast("long").alias("yes_raw"),
         )
-        .withColumn("population", F.lit(pop.name))
+        .withColumn("population", F.lit(population))
     )
 
 
+def crosstab_cells(
+    pop_df: DataFrame,
+    pop: PopulationSpec,
+    stratifiers: tuple[StratifierSpec, ...] | None = None,
+    outcomes: list[str] | None = None,
+) -> DataFrame:
+    """The cells of every outcome and stratifier of a population; see :func:`count_cells`."""
+    return count_cells(pop_df, pop.name, outcome_pairs(pop_df, pop, stratifiers, outcomes))
+
+
 def crosstab_unweighted(cells: DataFrame) -> DataFrame:
     total = F.col("no_n") + F.col("yes_n")
     return cells.select(

@@ -67,6 +67,10 @@ PROFILE_MAX_ITER = 60
 # value, so a predictor's unit doesn't matter.
 PROFILE_STEP, FLAT_DISTANCE = 2.0, 30.0
 
+# A coefficient that still moves this far when the deviance has settled has no
+# finite estimate: where a term separates the outcome, each step adds about one.
+DRIFT = 0.1
+
 # Partitions one model's cells may span in the Newton passes.
 UNIT_SPREAD = 8
 
@@ -110,6 +114,7 @@ class _Unit:
     converged: bool = False
     failed: str | None = None
     iterations: int = 0
+    drifting: list[int] = field(default_factory=list)
     profile: dict = field(default_factory=dict)
     design: dict = field(default_factory=dict)
 
@@ -491,20 +496,29 @@ class FitOutput:
     coefficients: DataFrame
     lonely: DataFrame
     units: list
+    cells: ModelCells | None = None
 
 
-def fit_models(
-    spark: SparkSession,
-    populations: dict[str, DataFrame],
-    specs: list[FitSpec],
-    lonely_psu: str = "adjust",
-) -> FitOutput:
-    """Fit every spec for every survey; see the module docstring for the plan.
+@dataclass
+class ModelCells:
+    """What every pass over some models reads: rows, terms, units and design cells.
 
-    A predictor that a survey never asked for is dropped there.  An outcome
-    that it never asked for and a fit that fails or does not converge give a
-    warning and no rows.
+    ``cells`` has a row for each survey, model, section and covariate pattern
+    with its weight ``N``, that of its events ``Y`` and its model-matrix row ``X``.
     """
+
+    rows: DataFrame
+    covariates: list[Covariate]
+    terms: list[Term]
+    units: dict[tuple, _Unit]
+    cells: DataFrame
+
+    def release(self) -> None:
+        self.cells.unpersist()
+
+
+def cell_models(populations: dict[str, DataFrame], specs: list[FitSpec]) -> ModelCells | None:
+    """Complete cases of every spec for every survey, collapsed to cells; None without any."""
     covs = covariates_of(specs)
     cov_by_name = {c.name: c for c in covs}
     frames, unasked = {}, {}
@@ -516,7 +530,7 @@ def fit_models(
             if f is not None:
                 frames[name] = f
     if not frames:
-        return _empty_output(spark)
+        return None
     frame = reduce(lambda a, b: a.unionByName(b), frames.values())
     cells = _materialize(model_cells(frame, covs))
 
@@ -554,15 +568,46 @@ def fit_models(
     sec_cells = _materialize(
         design_cells(_sections(cells), terms).repartition("survey_id", "spec_id", "section", spread)
     )
-    _newton(spark, sec_cells, terms, units)
-    _profile(spark, sec_cells, terms, units)
-    _design_variance(spark, frame, covs, terms, units)
-
-    coef = _coefficient_rows(spark, terms, units, lonely_psu)
-    lonely = _lonely_rows(spark, terms, units)
-    sec_cells.unpersist()
     cells.unpersist()
-    return FitOutput(coef, lonely, list(units.values()))
+    return ModelCells(frame, covs, terms, units, sec_cells)
+
+
+def fit_models(
+    spark: SparkSession,
+    populations: dict[str, DataFrame],
+    specs: list[FitSpec],
+    lonely_psu: str = "adjust",
+    keep_cells: bool = False,
+) -> FitOutput:
+    """Fit every spec for every survey; see the module docstring for the plan.
+
+    A predictor that a survey never asked for is dropped there.  An outcome
+    that it never asked for and a fit that fails or does not converge give a
+    warning and no rows.  With ``keep_cells`` the cells stay in memory for
+    further passes; the caller releases them.
+    """
+    m = cell_models(populations, specs)
+    if m is None:
+        return _empty_output(spark)
+    _newton(spark, m.cells, m.terms, m.units)
+    _profile(spark, m.cells, m.terms, m.units)
+    _design_variance(spark, m.rows, m.covariates, m.terms, m.units)
+    coef = _coefficient_rows(spark, m.terms, m.units, lonely_psu)
+    lonely = _lonely_rows(spark, m.terms, m.units)
+    if not keep_cells:
+        m.release()
+    return FitOutput(coef, lonely, list(m.units.values()), m if keep_cells else None)
+
+
+def cross_products(m: ModelCells) -> dict[tuple, np.ndarray]:
+    """Sum of x x' over the complete cases of every unit, intercept included.
+
+    That is four times the information matrix where all coefficients are zero.
+    """
+    zero = [0.0] * len(m.terms)
+    betas = [(survey, spec, section, 0, zero) for survey, spec, section in m.units]
+    found = _score_pass(m.cells.sparkSession, m.cells, m.terms, betas)
+    return {key[:3]: 4 * A for key, (_, A, _) in found.items()}
 
 
 def _newton(spark, sec_cells, terms, units: dict) -> None:
@@ -595,6 +640,7 @@ def _newton(spark, sec_cells, terms, units: dict) -> None:
             u.A = A
             u.prev_dev, u.dev = u.dev, dev
             u.beta[act] += step
+            u.drifting = [j for j, x in zip(act, step, strict=True) if abs(x) > DRIFT]
             small = np.max(np.abs(step)) < 1e-8 * (1.0 + np.max(np.abs(u.beta[act])))
             if u.prev_dev is not None:
                 rel = abs(u.dev - u.prev_dev) / (abs(u.dev) + 0.1)
@@ -842,6 +888,7 @@ COEF_SCHEMA = T.StructType([
     T.StructField("n_weighted", T.DoubleType()),
     T.StructField("weight_var", T.StringType()),
     T.StructField("converged", T.BooleanType()),
+    T.StructField("finite", T.BooleanType()),
 ])
 
 LONELY_SCHEMA = T.StructType([
@@ -903,7 +950,7 @@ def _coefficient_rows(spark, terms, units: dict, rule: str) -> DataFrame:
                 _num(est), _num(se), _num(stat), _num(p), _num(lo), _num(hi),
                 None if df is None else int(df), int(u.n),
                 u.n_weighted if u.section == WEIGHTED else None,
-                u.weight_var, bool(u.converged),
+                u.weight_var, bool(u.converged), j in act and j not in u.drifting,
             ))
     return spark.createDataFrame(rows, COEF_SCHEMA)
 
