@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surveyspark.sources.storage import write_and_read
+from surveyspark.sources.storage import discard, write_and_read
 
 
 def _to_smallest(edges: DataFrame) -> DataFrame:
@@ -49,4 +49,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             return edges.select(F.col("v").alias("node"), F.col("u").alias("component"))
         seen = state
-        edges = write_and_read(_to_smallest(edges), "links")
+        flatter = write_and_read(_to_smallest(edges), "links")
+        discard(edges)
+        edges = flatter

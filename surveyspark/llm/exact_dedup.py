@@ -67,8 +67,12 @@ def drop_exact_copies(docs: DataFrame, keep: str = "min") -> DataFrame:
     Rows that repeat both ``doc_id`` and text leave one of them.
     """
     found = exact_duplicates(docs, keep)
-    dropped = found.filter(~F.col("kept")).select("doc_id")
+    # The hash tells apart different texts that share an id.
+    dropped = found.filter(~F.col("kept")).select(
+        F.col("doc_id").alias("_dropped_id"), F.col("text_sha256").alias("_dropped_hash"))
+    same = [F.col("doc_id") == F.col("_dropped_id"),
+            F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("_dropped_hash")]
     return (
-        docs.join(dropped, "doc_id", "left_anti")
+        docs.join(dropped, same, "left_anti")
         .dropDuplicates(["doc_id", "text"]).select(docs.columns)
     )

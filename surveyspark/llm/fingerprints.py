@@ -4,7 +4,7 @@ A fingerprint is an invertible Bloom lookup sketch of a text's paragraphs:
 every paragraph's digest is added to one cell of each of ``HASHES`` tables.
 Subtracting two sketches cancels what both texts share.  Cells with a single
 digest left are peeled off until the differing digests are known.  If too many
-differ for the sketch, the digests themselves are compared.
+differ for the sketch, peeling fails and is tried again with larger sketches.
 
 Paragraphs end at line breaks and sentences.  What is still long is cut at places
 chosen by the characters around them, so that an edit changes few digests.
@@ -26,6 +26,10 @@ from surveyspark.llm.word_sets import mix64
 HASHES = 3
 #: Cells of each table of a stored fingerprint.
 TABLE_CELLS = 12
+#: How much larger the tables of the next try are.
+GROWTH = 4
+#: Rows are compared side by side until they have about this many digests.
+DIGESTS_AT_ONCE = 20_000
 
 #: Longer paragraphs are cut, on average after every ``PIECE`` characters.
 LONG = 96
@@ -65,79 +69,118 @@ def paragraph_digests(text: str) -> np.ndarray:
     return np.frombuffer(b"".join(digests), dtype="<u8").astype(np.uint64)
 
 
-def _cells(digests: np.ndarray, size: int) -> np.ndarray:
-    """The cell of each digest in each table of ``size`` cells."""
+def _cells(owners: np.ndarray, digests: np.ndarray, size: int) -> np.ndarray:
+    """The cell of each digest in each table, counted through the sketches of all owners."""
     place = (mix64(digests ^ _SALTS) % np.uint64(size)).astype(np.int64)
-    return (place + size * np.arange(HASHES)[:, None]).reshape(-1)
+    return (owners * (HASHES * size) + place + size * np.arange(HASHES)[:, None]).reshape(-1)
 
 
-def sketch(digests: np.ndarray, size: int) -> np.ndarray:
-    """Rows: number of digests, their sum and the sum of their checks, for each cell."""
-    table = np.zeros((3, HASHES * size), dtype=np.uint64)
-    at = _cells(digests, size)
+def sketches(digests: list[np.ndarray], size: int) -> np.ndarray:
+    """For each text: number of digests, their sum and the sum of their checks, for each cell."""
+    owners = np.repeat(np.arange(len(digests)), [len(d) for d in digests])
+    every = np.concatenate(digests) if digests else np.zeros(0, dtype=np.uint64)
+    table = np.zeros((3, len(digests) * HASHES * size), dtype=np.uint64)
+    at = _cells(owners, every, size)
     np.add.at(table[0], at, np.uint64(1))
-    np.add.at(table[1], at, np.tile(digests, HASHES))
-    np.add.at(table[2], at, np.tile(mix64(digests + np.uint64(1)), HASHES))
-    return table
-
-
-def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
-    """Digests only in the first and only in the second text; None if the sketch is too small."""
-    size = difference.shape[1] // HASHES
-    counts, sums, checks = table = difference.copy()
-    found, signs = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.uint64)]
-    left = difference.shape[1]  # more digests than cells cannot be recovered
-    while left >= 0:
-        # Counts wrap around: 1 stands for the first text, 2**64 - 1 (minus 1) for the second.
-        single = np.flatnonzero(counts + np.uint64(1) <= np.uint64(2))
-        single = single[counts[single] != 0]
+    np.add.at(table[1], at, np.tile(every, HASHES))
+    np.add.at(table[2], at, np.tile(mix64(every + np.uint64(1)), HASHES))
+    return table.reshape(3, len(digests), HASHES * size)
+
+
+def peel(difference: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What sketches differ in: pair, digest and sign of each digest found, and the pairs that failed.
+
+    All pairs are peeled side by side, one of their tables at a time.  The sign
+    is 1 for a digest of the first text and -1 (as an unsigned number) for one
+    of the second.  A pair fails if its sketch is too small.
+    """
+    pairs, size = difference.shape[1], difference.shape[2] // HASHES
+    table = difference.reshape(3, -1).copy()
+    found, idle = [], 0
+    for turn in range(HASHES * (HASHES * size + 1)):  # each full turn recovers a digest or is the last
+        counts, sums, checks = (x.reshape(pairs, HASHES, size)[:, turn % HASHES].reshape(-1) for x in table)
+        single = np.flatnonzero((counts + np.uint64(1) <= np.uint64(2)) & (counts != 0))
         sign = counts[single]
         digests = sums[single] * sign
         pure = checks[single] * sign == mix64(digests + np.uint64(1))
-        digests, first = np.unique(digests[pure], return_index=True)
-        if not len(digests):
-            break
-        sign = sign[pure][first]
-        found.append(digests)
-        signs.append(sign)
-        left -= len(digests)
-        at = _cells(digests, size)
+        if not pure.any():
+            idle += 1
+            if idle == HASHES:
+                break
+            continue
+        idle = 0
+        owners, digests, sign = single[pure] // size, digests[pure], sign[pure]
+        found.append((owners, digests, sign))
+        at = _cells(owners, digests, size)
         for row, value in enumerate((sign, digests * sign, mix64(digests + np.uint64(1)) * sign)):
             np.subtract.at(table[row], at, np.tile(value, HASHES))
-    if table.any():
-        return None
-    digests, sign = np.concatenate(found), np.concatenate(signs)
-    return digests[sign == 1], digests[sign != 1]
+    failed = np.flatnonzero(table.reshape(3, pairs, -1).any(axis=(0, 2)))
+    if not found:
+        return np.zeros(0, dtype=np.int64), *np.zeros((2, 0), dtype=np.uint64), failed
+    return *(np.concatenate(x) for x in zip(*found, strict=True)), failed
 
 
-@lru_cache(maxsize=8)
-def stored_sketch(text: str) -> np.ndarray:
-    """The sketch that a fingerprint holds."""
-    return sketch(paragraph_digests(text), TABLE_CELLS)
+def differences(ours: list[np.ndarray], theirs: list[np.ndarray],
+                first: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """For each pair of digest lists: those only in the first, only in the second, and the tries it took.
+
+    The first try uses sketches of the stored size (``first``, if they are at
+    hand); pairs that fail are tried again with tables ``GROWTH`` times as large.
+    """
+    out: list = [None] * len(ours)
+    left, size, tries = np.arange(len(ours)), TABLE_CELLS, 1
+    difference = first
+    while len(left):
+        if difference is None:
+            difference = sketches([ours[i] for i in left], size) - sketches([theirs[i] for i in left], size)
+        owners, digests, sign, failed = peel(difference)
+        order = np.argsort(owners, kind="stable")
+        bounds = np.searchsorted(owners[order], np.arange(len(left) + 1))
+        for i in np.setdiff1d(np.arange(len(left)), failed):
+            mine = order[bounds[i] : bounds[i + 1]]
+            is_first = sign[mine] == 1
+            out[left[i]] = digests[mine][is_first], digests[mine][~is_first], tries
+        left, size, tries, difference = left[failed], size * GROWTH, tries + 1, None
+    return out
 
 
 def differing_paragraphs(a: str, b: str) -> tuple[np.ndarray, np.ndarray]:
     """Digests of the paragraphs that only ``a`` and only ``b`` has."""
-    found = peel(stored_sketch(a) - stored_sketch(b))
-    if found is None:
-        ours, theirs = paragraph_digests(a), paragraph_digests(b)
-        found = (np.setdiff1d(ours, theirs, assume_unique=True),
-                 np.setdiff1d(theirs, ours, assume_unique=True))
-    return found
+    return differences([paragraph_digests(a)], [paragraph_digests(b)])[0][:2]
+
+
+def _shared(n_ours: int, only_ours: np.ndarray, only_theirs: np.ndarray) -> float:
+    either = n_ours + len(only_theirs)
+    return (either - len(only_ours) - len(only_theirs)) / either if either else 1.0
 
 
 def likeness(a: str, b: str) -> float:
     """Shared paragraphs as a share of all that either text has; 1 if neither has any."""
-    only_a, only_b = differing_paragraphs(a, b)
-    either = len(paragraph_digests(a)) + len(only_b)
-    return (either - len(only_a) - len(only_b)) / either if either else 1.0
+    return _shared(len(paragraph_digests(a)), *differing_paragraphs(a, b))
+
+
+def _encoded(sketch: np.ndarray) -> str:
+    counts, sums, checks = sketch
+    return base64.b64encode(
+        counts.astype("<u4").tobytes() + sums.astype("<u8").tobytes() + checks.astype("<u4").tobytes()).decode()
 
 
 def fingerprint(text: str) -> str:
     """The stored sketch of a text, in base64; equal texts have equal fingerprints."""
-    counts, sums, checks = stored_sketch(text)
-    data = counts.astype("<u4").tobytes() + sums.astype("<u8").tobytes() + checks.astype("<u4").tobytes()
-    return base64.b64encode(data).decode()
+    return _encoded(sketches([paragraph_digests(text)], TABLE_CELLS)[:, 0])
+
+
+def _compare_rows(rows: list[list[np.ndarray]]) -> list[dict]:
+    """Fingerprints of each row's texts, given as digests, and the likeness of the first to the others."""
+    width = len(rows[0])
+    stored = sketches([d for row in rows for d in row], TABLE_CELLS).reshape(3, len(rows), width, -1)
+    out = [{"fingerprints": [_encoded(stored[:, i, j]) for j in range(width)], "likeness": []}
+           for i in range(len(rows))]
+    for j in range(1, width):
+        found = differences([r[0] for r in rows], [r[j] for r in rows], stored[:, :, 0] - stored[:, :, j])
+        for row, result, (only_ours, only_theirs, _) in zip(rows, out, found, strict=True):
+            result["likeness"].append(_shared(len(row[0]), only_ours, only_theirs))
+    return out
 
 
 def compare_versions(text: str, *others: str) -> Column:
@@ -149,12 +192,15 @@ def compare_versions(text: str, *others: str) -> Column:
     """
     @F.arrow_udf("fingerprints array<string>, likeness array<double>")
     def compare(*columns: pa.Array) -> pa.Array:
-        rows = []
-        for first, *rest in zip(*columns, strict=True):
-            own, texts = first.as_py() or "", [x.as_py() or "" for x in rest]
-            rows.append({"fingerprints": [fingerprint(t) for t in (own, *texts)],
-                         "likeness": [likeness(own, t) for t in texts]})
-        return pa.array(rows, pa.struct([("fingerprints", pa.list_(pa.string())),
-                                         ("likeness", pa.list_(pa.float64()))]))
+        out, held, size = [], [], 0
+        for texts in zip(*columns, strict=True):
+            held.append([paragraph_digests(x.as_py() or "") for x in texts])
+            size += sum(map(len, held[-1]))
+            if size >= DIGESTS_AT_ONCE:
+                out += _compare_rows(held)
+                held, size = [], 0
+        out += _compare_rows(held) if held else []
+        return pa.array(out, pa.struct([("fingerprints", pa.list_(pa.string())),
+                                        ("likeness", pa.list_(pa.float64()))]))
 
     return compare(text, *others)

@@ -10,6 +10,7 @@ weights: one row of scores for each bucket.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -87,27 +88,36 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def fit(texts: list[bytes], labels: list[str], epochs: int = 4, rate: float = 0.5,
+def pack_bag(text: bytes) -> bytes:
+    """How often each bucket occurs in a text: the numbers of the used buckets, then their counts."""
+    counts = np.zeros(1 << BUCKET_BITS, dtype="<u4")
+    for buckets, _ in subwords([text]):
+        np.add.at(counts, buckets, np.uint32(1))
+    used = np.flatnonzero(counts)
+    return used.astype("<u2").tobytes() + counts[used].tobytes()
+
+
+def unpack_bag(bag: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The used buckets and each one's share of all subwords."""
+    n = len(bag) // 6
+    counts = np.frombuffer(bag, dtype="<u4", offset=2 * n)
+    return np.frombuffer(bag, dtype="<u2", count=n), counts / max(counts.sum(), 1)
+
+
+def fit(bags: list[bytes], labels: list[str], epochs: int = 4, rate: float = 0.5,
         seed: int = 7) -> LanguageModel:
-    """Train on labelled texts; part of them calibrates the scores."""
+    """Train on the packed subwords of labelled texts; part of them calibrates the scores."""
     languages = sorted(set(labels))
     target = np.array([languages.index(x) for x in labels])
-    bags = []
-    for text in texts:
-        counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
-        for buckets, _ in subwords([text]):
-            counts += np.bincount(buckets, minlength=1 << BUCKET_BITS)
-        used = np.flatnonzero(counts)
-        bags.append((used, counts[used] / max(counts.sum(), 1)))
     rng = np.random.default_rng(seed)
     embeddings = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSIONS))
     weights, bias = np.zeros((DIMENSIONS, len(languages))), np.zeros(len(languages))
-    held = np.arange(len(texts)) % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
+    held = np.arange(len(bags)) % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
     train = np.flatnonzero(~held)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in rng.permutation(train):
-            used, share = bags[i]
+            used, share = unpack_bag(bags[i])
             mean = share @ embeddings[used]
             error = _softmax(mean @ weights + bias)
             error[target[i]] -= 1
@@ -117,9 +127,9 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = 4, rate: float = 0.
             weights -= step * np.outer(mean, error)
             bias -= 0.1 * step * error
 
-    model = LanguageModel(languages, (embeddings @ weights).astype(np.float32), bias, 1.0, 0.5)
+    scores = (embeddings @ weights).astype(np.float32)
     check = np.flatnonzero(held) if held.any() else train
-    logits = model.logits([texts[i] for i in check])
+    logits = np.array([share @ scores[used] + bias for used, share in (unpack_bag(bags[i]) for i in check)])
     rows = np.arange(len(check))
 
     def loss(sharpness: float) -> float:
@@ -128,7 +138,7 @@ def fit(texts: list[bytes], labels: list[str], epochs: int = 4, rate: float = 0.
     sharpness = min((2.0 ** k for k in np.arange(-2, 5, 0.5)), key=loss)
     chances = _softmax(logits * sharpness)
     score, right = chances.max(axis=1), chances.argmax(axis=1) == target[check]
-    return LanguageModel(languages, model.bucket_scores, bias, float(sharpness),
+    return LanguageModel(languages, scores, bias, float(sharpness),
                          lowest_accepted(score, right))
 
 
@@ -156,6 +166,7 @@ def train_language_model(docs: DataFrame, usable: Column | None = None) -> Langu
 
     ``usable`` restricts the rows to learn from.  The sample has about
     ``SAMPLE_PER_LANGUAGE`` rows of each language, the same ones on every run.
+    Their subwords are counted by the tasks; no text reaches the driver.
     """
     rows = docs.filter("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     rows = rows.filter(usable) if usable is not None else rows
@@ -167,8 +178,22 @@ def train_language_model(docs: DataFrame, usable: Column | None = None) -> Langu
     for lang, n in sizes.items():
         share = min(1.0, SAMPLE_PER_LANGUAGE / n)
         chosen = chosen | ((F.col("lang") == lang) & (place < int(1_000_000 * share) + 1))
-    sample = sorted(rows.filter(chosen).select("doc_id", "lang", "text").collect())
-    return fit([r["text"].encode() for r in sample], [r["lang"] for r in sample]) if sample else None
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bags = [pack_bag(x.as_py().encode()) for x in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("lang"), pa.array(bags, pa.binary())],
+                ["doc_id", "lang", "bag"])
+
+    sample = rows.filter(chosen).select(F.col("doc_id").cast("string").alias("doc_id"), "lang", "text").mapInArrow(
+        pack, "doc_id string, lang string, bag binary").toArrow()
+    if not sample.num_rows:
+        return None
+    ids, langs = sample.column("doc_id").to_pylist(), sample.column("lang").to_pylist()
+    bags = sample.column("bag").to_pylist()
+    order = sorted(range(len(ids)), key=lambda i: (ids[i], langs[i], bags[i]))
+    return fit([bags[i] for i in order], [langs[i] for i in order])
 
 
 def language_of(text: str, model: LanguageModel | None) -> Column:
@@ -206,5 +231,12 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that a model learnt from their own labels rejects."""
-    return docs.filter(~language_of("text", train_language_model(docs))["rejected"])
+    """``docs`` without the rows that a model learnt from their own labels rejects.
+
+    If no row is labelled, nothing can be learnt and all rows stay.
+    """
+    model = train_language_model(docs)
+    if model is None:
+        warnings.warn("no labelled document to learn languages from; all are kept", stacklevel=2)
+        return docs
+    return docs.filter(~language_of("text", model)["rejected"])

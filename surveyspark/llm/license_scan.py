@@ -158,7 +158,8 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
     """``key, label, start, end, priority, confidence`` of the detections in ``docs(key, text)``.
 
     ``start`` counts code points from 0 and ``end`` is exclusive.  Detections
-    inside another one of the same or a higher priority are left out.
+    inside another one of the same or a higher priority are left out.  Rows
+    that repeat a key count once.
     """
     rules = signature_rules()
     keywords = sorted({word for _, _, key, _ in rules for word in key.split("|")})
@@ -180,6 +181,7 @@ def detect_licenses(docs: DataFrame) -> DataFrame:
         .select("key", "r.rule", "r.priority", "r.label",
                 F.transform(F.split("text", pattern, -1), F.length).alias("gaps"),
                 F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), F.length).alias("sizes"))
+        .dropDuplicates(["key", "rule"])
         .select("key", "rule", "priority", "label",
                 F.posexplode(F.arrays_zip("gaps", "sizes")).alias("n", "m"))
     )
@@ -207,7 +209,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     signatures too (both sorted, joined by commas); ``score`` is the confidence
     of the best detection, 0 if there is none.  Null texts count as empty.
     """
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+    row = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.lit(":"), F.coalesce("text", F.lit("")))
+    keyed = docs.select("doc_id", "text", F.md5(row).alias("key"))
     found = detect_licenses(keyed.select("key", "text")).groupBy("key").agg(
         F.collect_set("label").alias("more"), F.max("confidence").alias("best"))
     base = keyed.select("doc_id", "key", count_phrases("text").alias("b")).select("doc_id", "key", "b.*")

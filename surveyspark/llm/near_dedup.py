@@ -14,8 +14,9 @@ Groups of copies cost no pairs: equal shingle sets are one node, and in a
 bucket every node is first compared with the bucket's smallest one only.  Nodes
 with too many shingles of their own to be similar to any other then leave the
 bucket, and the others are compared with a few picked nodes.  Just nodes that
-are in different components after that are compared with each other, if enough
-of their signatures agrees.
+are in different components after that are compared with each other: first by
+long sketches of one bit for each of ``LONG_BITS`` hash functions, then, if
+those are alike enough, by their full sets.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surveyspark.llm.components import connected_components
 from surveyspark.llm.word_sets import in_slices, mix64, shingle_sets
-from surveyspark.sources.storage import write_and_read
+from surveyspark.sources.storage import discard, write_and_read
 
 CHUNKS, CHUNK_WIDTH, CHUNK_ERRORS = 12, 7, 1
 MIN_SIMILARITY_PCT = 75
@@ -46,6 +47,13 @@ PICKS, PAYING_SHARE = 4, 0.1
 MIN_AGREEING = 48
 _LONGS = -(-_SIZE // 16)
 
+#: The last comparison has that many hash functions, with one bit of each least value.  At a
+#: similarity of 0.75 fewer bits than this agree with a chance below one in 100,000.
+LONG_BITS, MIN_AGREEING_BITS = 2048, 1728
+_LONG_SEEDS = mix64(np.arange(1001, 1001 + 2 * LONG_BITS, dtype=np.uint64)).astype(np.uint32)
+_LONG_FACTORS, _LONG_SHIFTS = (_LONG_SEEDS[:LONG_BITS] | np.uint32(1))[:, None], _LONG_SEEDS[LONG_BITS:][:, None]
+_AGREEING_BITS = f"({LONG_BITS} - {' - '.join(f'bit_count(x.bits[{i}] ^ y.bits[{i}])' for i in range(LONG_BITS // 64))})"
+
 
 def _differing(i: int) -> str:
     """SQL for the number of values that differ in long ``i`` of the sketches of x and y."""
@@ -64,13 +72,35 @@ _READS = np.array([[i not in left_out for i in range(CHUNK_WIDTH)]
                    for left_out in combinations(range(CHUNK_WIDTH), CHUNK_ERRORS)], dtype=np.uint64)
 
 
+def _least_values(shingles: np.ndarray, factors: np.ndarray, shifts: np.ndarray, step: int) -> np.ndarray:
+    """A well-spread number for the smallest value of each hash function over a non-empty set."""
+    base = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(factors), 0xFFFFFFFF, dtype=np.uint32)
+    for at in range(0, len(base), step):
+        np.minimum(least, (base[at : at + step] * factors + shifts).min(axis=1), out=least)
+    return mix64(least.astype(np.uint64))
+
+
 def signature(shingles: np.ndarray) -> bytes:
     """The MinHash values of a non-empty shingle set, 16 bits each."""
-    base = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(_SIZE, 0xFFFFFFFF, dtype=np.uint32)
-    for at in range(0, len(base), _STEP):
-        np.minimum(least, (base[at : at + _STEP] * _FACTORS + _SHIFTS).min(axis=1), out=least)
-    return (mix64(least.astype(np.uint64)) & np.uint64(0xFFFF)).astype("<u2").tobytes()
+    return (_least_values(shingles, _FACTORS, _SHIFTS, _STEP) & np.uint64(0xFFFF)).astype("<u2").tobytes()
+
+
+def long_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Longs with one bit for each of ``LONG_BITS`` hash functions."""
+    bits = _least_values(shingles, _LONG_FACTORS, _LONG_SHIFTS, _STEP // 16) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = 0
+        for texts in in_slices(x.as_py() for x in batch.column("text")):
+            bits = [long_sketch(s) for s in shingle_sets(texts)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").slice(at, len(texts)), pa.array(bits, pa.list_(pa.int64()))],
+                ["node", "bits"])
+            at += len(texts)
 
 
 def sketches(signatures: np.ndarray) -> np.ndarray:
@@ -90,7 +120,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, set size, 128-bit set hash and signature of each text."""
+    """Set size, 128-bit set hash and signature of each text."""
     import hashlib
 
     for batch in batches:
@@ -98,12 +128,12 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in in_slices(x.as_py() for x in batch.column("text")):
             sets = shingle_sets(texts)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").slice(at, len(texts)),
+                *(batch.column(c).slice(at, len(texts)) for c in ("doc_id", "text_hash")),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None
                           for s in sets], pa.binary()),
                 pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
-            ], ["doc_id", "n_shingles", "set_hash", "signature"])
+            ], ["doc_id", "text_hash", "n_shingles", "set_hash", "signature"])
             at += len(texts)
 
 
@@ -226,7 +256,7 @@ def _closest_picks(open_rows: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs(doc_id, text)``.
+    """``doc_id, n_shingles, component_id, kept, text_hash`` for each row of ``docs(doc_id, text)``.
 
     Two documents are linked if their sets of five-word shingles have a
     Jaccard similarity of 0.75 or more.  ``component_id`` is the smallest
@@ -236,10 +266,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     (null) and stay.  Of rows that repeat a ``doc_id`` all have the same
     outcome if their texts are equal.  Other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     sets = write_and_read(
         rows.mapInArrow(_describe,
-                        "doc_id long, n_shingles long, set_hash binary, signature binary"),
+                        "doc_id long, text_hash long, n_shingles long, set_hash binary, signature binary"),
         "signatures")
     # One node for each distinct shingle set, named by its smallest document.
     named = sets.filter("doc_id IS NOT NULL AND n_shingles > 0")
@@ -249,17 +279,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("node", F.col("n_shingles").alias("size"), "signature")
         .dropDuplicates(["node"]), "nodes")
 
-    keys = described.mapInArrow(_spread_keys, "key long, node long, size long")
-    buckets = write_and_read(
-        keys.groupBy("key")
-        .agg(F.count("*").alias("n"), F.min("node").alias("a"), F.max("node").alias("b"))
-        .filter("n > 1 AND a < b"), "buckets")
-    crowded = write_and_read(
-        keys.join(buckets.filter("n > 2").select("key", "a"), "key"), "buckets")
-    first = write_and_read(
-        buckets.filter("n = 2").select("a", "b")
-        .union(crowded.filter("node > a").select("a", F.col("node").alias("b"))).distinct(),
-        "pairs")
+    # All nodes of a bucket but the smallest, ``a``; one shuffle of the keys finds both.
+    bucket = Window.partitionBy("key")
+    met = write_and_read(
+        described.mapInArrow(_spread_keys, "key long, node long, size long")
+        .withColumns({"n": F.count("*").over(bucket), "a": F.min("node").over(bucket)})
+        .filter("node > a"), "buckets")
+    first = write_and_read(met.select("a", F.col("node").alias("b")).distinct(), "pairs")
 
     members = first.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = write_and_read(
@@ -270,27 +296,37 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Join components that share a bucket, first through a few nodes of each bucket
     # for as long as that pays, then by comparing all nodes that are left.
-    crowded = write_and_read(_open_rows(crowded.filter("node > a"), found).drop("component"), "buckets")
+    still_open = write_and_read(
+        _open_rows(met.filter("n > 2").select("key", "node", "size"), found).drop("component"), "buckets")
+    discard(met)
     crowded = write_and_read(
-        _linkable_rows(crowded, texts)
+        _linkable_rows(still_open, texts)
         .join(described.mapInArrow(_sketch, "node long, sketch array<long>"), "node"), "buckets")
-    paying = True
-    while paying:
+    discard(still_open, described)
+    while True:
         open_rows = write_and_read(_open_rows(crowded, found), "buckets")
         tried = write_and_read(_closest_picks(open_rows), "pairs")
         more = _similar(tried, texts)
-        joined = more.count()
-        paying = joined > PAYING_SHARE * tried.count()
+        joined, n_tried = more.count(), tried.count()
+        discard(tried)
         if joined:
             links = links.union(more)
             found = connected_components(links)
-    x, y = (_open_rows(crowded, found).alias(side) for side in "xy")
+        if joined <= PAYING_SHARE * n_tried:
+            break
+        discard(open_rows)
+    bits = write_and_read(
+        texts.join(open_rows.select("node").distinct(), "node").select("node", "text")
+        .mapInArrow(_long_sketches, "node long, bits array<long>"), "sketches")
+    x, y = (open_rows.join(bits, "node").alias(side) for side in "xy")
+    alike = f"{_COMPARABLE} AND {_AGREEING_BITS} >= {MIN_AGREEING_BITS}"
     rest = (
-        x.join(y, F.expr(f"x.key = y.key AND x.component < y.component AND {_COMPARABLE}"))
+        x.join(y, F.expr(f"x.key = y.key AND x.component < y.component AND {alike}"))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct().join(first, ["a", "b"], "left_anti")
     )
     more = _similar(rest, texts)
+    discard(crowded, open_rows, bits, first, texts)
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
@@ -299,12 +335,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return (
         sets.join(groups, "set_hash", "left")
         .select("doc_id", "n_shingles",
-                F.coalesce("component_id", "doc_id").alias("component_id"))
+                F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash")
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .select("doc_id", "n_shingles", "component_id", "kept", "text_hash")
     )
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows that have an earlier near duplicate; all columns stay."""
-    dropped = near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # The hash tells apart different texts that share an id.
+    dropped = near_duplicates(docs).filter(~F.col("kept")).select(
+        F.col("doc_id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_hash"))
+    return docs.join(
+        dropped, [F.col("doc_id") == F.col("_dropped_id"), F.xxhash64("text") == F.col("_dropped_hash")], "left_anti")

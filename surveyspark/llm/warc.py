@@ -80,7 +80,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     first = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
     revisits = write_and_read(
         large.select("page_id", "digest").join(first.filter("first < last"), "digest")
-        .filter("page_id > first").select("page_id", F.col("first").alias("refers_to")).distinct(),
+        .filter("page_id > first").select("page_id", "digest", F.col("first").alias("refers_to")).distinct(),
         "revisits")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                      pa.array(lengths, pa.int64())],
                     ["page_id", "url", "digest", "record_type", "path", "offset", "length"])
 
-    index = rows.join(revisits, "page_id", "left").mapInArrow(
+    index = rows.join(revisits, ["page_id", "digest"], "left").mapInArrow(
         write, "page_id long, url string, digest string, record_type string, path string, "
                "offset long, length long")
     return write_and_read(index, "warc_index")

@@ -115,3 +115,11 @@ def test_exact_groups_of_odd_rows(spark, odd_texts):
     left = drop_exact_copies(repeated)
     assert left.columns == repeated.columns and left.count() == docs.count() - 3
     assert exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_stay(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(1, text), (2, text), (2, "a text of its own that no other row has"), (3, text + " eleven")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in drop_exact_copies(docs).collect()} == {rows[0], rows[2], rows[3]}
+    assert {tuple(r) for r in keep_one_of_each_group(docs).collect()} == {rows[0], rows[2]}

@@ -1,9 +1,11 @@
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from surveyspark.llm.fingerprints import (
-    compare_versions, differing_paragraphs, fingerprint, likeness, paragraph_digests)
+    HASHES, TABLE_CELLS, compare_versions, differences, differing_paragraphs, fingerprint, likeness,
+    paragraph_digests)
 
 PARTS = st.lists(st.integers(0, 400).map(lambda i: f"Paragraph number {i} of some text."), max_size=150)
 
@@ -18,6 +20,19 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(a, b):
     assert likeness(a, b) == pytest.approx(len(ours & theirs) / len(ours | theirs) if ours | theirs else 1)
 
 
+def test_larger_sketches_are_tried_until_one_is_large_enough():
+    rng = np.random.default_rng(1)
+    sizes = [0, 1, 5, 20, 200, 3000]
+    common = rng.integers(0, 2**63, 50).astype(np.uint64)
+    ours = [np.concatenate([common, rng.integers(0, 2**63, n).astype(np.uint64)]) for n in sizes]
+    found = differences(ours, [common] * len(sizes))
+    tries = [t for _, _, t in found]
+    assert tries[:3] == [1, 1, 1] and tries == sorted(tries) and tries[-1] > tries[3] > 0
+    for n, own, (only_ours, only_theirs, t) in zip(sizes, ours, found):
+        assert set(only_ours.tolist()) == set(own[50:].tolist()) and not len(only_theirs)
+        assert n <= HASHES * TABLE_CELLS * 4 ** (t - 1)
+
+
 @pytest.mark.parametrize("text", [
     " ".join(f"word{i * i % 977}" for i in range(300)),
     "".join(chr(0x4E00 + i * i * i % 2003) for i in range(1500)),

@@ -62,3 +62,5 @@ def test_odd_rows(spark, odd_texts):
     assert train_language_model(docs.limit(0)) is None
     assert identify_language(docs, None).filter("rejected").count() == len(odd_texts)
     assert keep_known_languages(docs.limit(0)).count() == 0
+    with pytest.warns(UserWarning):  # nothing to learn from
+        assert keep_known_languages(docs.withColumn("lang", F.lit(None).cast("string"))).count() == len(odd_texts)

@@ -59,3 +59,8 @@ def test_every_signature_fires_on_its_own(spark):
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
     assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {
         i: label for i, (_, label) in enumerate(rows)}
+
+
+def test_repeated_rows_have_the_labels_of_one(spark):
+    docs = spark.createDataFrame([(1, "some words, then MIT No Attribution")] * 3, "doc_id long, text string")
+    assert [r.labels for r in scan_licenses(docs).collect()] == ["mit-0"] * 3

@@ -41,3 +41,12 @@ def test_empty_table(spark, tmp_path):
     ([(0, 9 << 20), (9 << 20, 1)], [[(0, 9 << 20)], [(9 << 20, 1)]])])
 def test_neighbouring_ranges_share_a_read(ranges, want):
     assert list(coalesce_ranges(ranges)) == want
+
+
+def test_different_pages_under_one_id_keep_their_payloads(spark, tmp_path):
+    same, own = "<p>" + "same " * 50, "<p>" + "own " * 50
+    pages = spark.createDataFrame([(1, "a", same), (2, "b", same), (2, "c", own)],
+                                  "page_id long, url string, html string")
+    got = {(r.url, r.record_type, r.payload and bytes(r.payload).decode())
+           for r in read_records(write_archives(pages, str(tmp_path))).collect()}
+    assert got == {("a", "response", same), ("b", "revisit", None), ("c", "response", own)}
