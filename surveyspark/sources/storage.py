@@ -90,8 +90,10 @@ def replace_surveys(df: DataFrame, path: str, surveys: list[str], fmt: str = "pa
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     earlier = {}
     if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        # File paths are encoded as in a URI.
+        folder = F.url_decode(F.regexp_replace(F.regexp_replace("_metadata.file_path", "/[^/]*$", ""), "[+]", "%2B"))
         old = spark.read.schema("survey_id string").format(fmt).load(path).select(
-            "survey_id", F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")).distinct()
+            "survey_id", folder.alias("folder")).distinct()
         earlier = dict(old.filter(F.col("survey_id").isin(surveys)).collect())  # a row a survey
     write_partitioned(df, path, fmt=fmt)
     written = {r[0] for r in df.select("survey_id").distinct().collect()} if earlier else set()

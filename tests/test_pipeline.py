@@ -195,6 +195,41 @@ def test_export_legend_and_snapshot(spark, small_dir, scratch):
     res.release()
 
 
+def test_a_rerun_replaces_the_surveys_it_covers(spark, scratch):
+    schema = "survey_id string, n int, table_name string, legend_name string, table_order long"
+
+    def results(rows):
+        return S.StudyResults({"crosstabs": spark.createDataFrame([(*r, "t", "t", 1) for r in rows], schema)}, {})
+
+    folder = os.path.join(scratch, "rerun")
+    path = os.path.join(folder, "crosstabs", "crosstabs")
+
+    def stored():
+        return {(r.survey_id, r.n) for r in spark.read.schema(schema).parquet(path).collect()}
+
+    S.export_results(results([("it's A", 1), ("it's A", 2), ("B", 3)]), folder, ["it's A", "B"])
+    assert stored() == {("it's A", 1), ("it's A", 2), ("B", 3)}
+    S.export_results(results([("B", 4)]), folder, ["B"])
+    assert stored() == {("it's A", 1), ("it's A", 2), ("B", 4)}
+    assert S.export_results(results([]), folder, ["it's A"]).count() == 0
+    assert stored() == {("B", 4)}
+    snapshot = S.read_snapshot(spark, S.write_snapshot(results([]), folder))
+    assert snapshot.tables["crosstabs"].count() == 0
+
+
+def test_factor_reads_an_earlier_result(spark):
+    from surveyspark.plans.populations import apply_schema
+    from surveyspark.plans.spec import VariableSpec
+
+    labels = spark.createDataFrame([("S", "hv270", 1, "poorest"), ("S", "hv270", 5, "richest")],
+                                   "survey_id string, variable string, code int, label string")
+    rows = spark.createDataFrame([("S", 1), ("S", 5), ("S", 3), ("T", 1)], "survey_id string, q int")
+    specs = [VariableSpec("wealth", "q", "predictor"),
+             VariableSpec("factor", "wealth", "predictor", "factor", ref="richest", labels_of="hv270")]
+    got = {(r.survey_id, r.q): (r.factor, r.factor_level) for r in apply_schema(rows, specs, labels).collect()}
+    assert got == {("S", 1): ("poorest", 2), ("S", 5): ("richest", 1), ("S", 3): (None, None), ("T", 1): (None, None)}
+
+
 def test_multi_survey_status(spark, small_dir, scratch):
     tables = SurveyTables.load(spark, small_dir)
     enabled = [r["survey_id"] for r in tables.survey_registry.where("enabled").collect()]
