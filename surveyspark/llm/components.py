@@ -32,6 +32,16 @@ def _to_smallest(edges: DataFrame) -> DataFrame:
     )
 
 
+def _is_flat(edges: DataFrame) -> bool:
+    """Whether every vertex has one edge down at most and none that leads on."""
+    end = "struct({} AS vertex, {} AS down, {} AS up)"
+    busiest = (
+        edges.select(F.inline(F.expr(f"array({end.format('v', 1, 0)}, {end.format('u', 0, 1)})")))
+        .groupBy("vertex").agg((F.sum("down") + F.max("up")).alias("n")).agg(F.max("n")).first()[0]
+    )
+    return busiest is None or busiest == 1
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)`` but each component's smallest.
 
@@ -42,13 +52,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = write_and_read(
         links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u"))
         .filter("u < v").distinct(), "links")
-    seen = None
-    while True:
-        # The same edges twice in a row: every edge leads to its component's smallest node.
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("v", "u"))).first()
-        if state == seen or not state[0]:
-            return edges.select(F.col("v").alias("node"), F.col("u").alias("component"))
-        seen = state
+    while not _is_flat(edges):
         flatter = write_and_read(_to_smallest(edges), "links")
         discard(edges)
         edges = flatter
+    return edges.select(F.col("v").alias("node"), F.col("u").alias("component"))

@@ -185,6 +185,11 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long"), "links")
 
 
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components that ``found`` becomes with further ``links``."""
+    return connected_components(found.select(F.col("component").alias("a"), F.col("node").alias("b")).union(links))
+
+
 def _open_rows(crowded: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of buckets whose nodes are in several components, with their components."""
     placed = (
@@ -293,6 +298,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .join(members, "node").dropDuplicates(["node"]), "texts")
     links = _similar(first, texts)
     found = connected_components(links)
+    discard(links)
 
     # Join components that share a bucket, first through a few nodes of each bucket
     # for as long as that pays, then by comparing all nodes that are left.
@@ -309,12 +315,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         more = _similar(tried, texts)
         joined, n_tried = more.count(), tried.count()
         discard(tried)
-        if joined:
-            links = links.union(more)
-            found = connected_components(links)
         if joined <= PAYING_SHARE * n_tried:
             break
-        discard(open_rows)
+        found = _joined(found, more)
+        discard(open_rows, more)
     bits = write_and_read(
         texts.join(open_rows.select("node").distinct(), "node").select("node", "text")
         .mapInArrow(_long_sketches, "node long, bits array<long>"), "sketches")
@@ -325,10 +329,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct().join(first, ["a", "b"], "left_anti")
     )
-    more = _similar(rest, texts)
+    last = _similar(rest, texts)
     discard(crowded, open_rows, bits, first, texts)
-    if not more.isEmpty():
-        found = connected_components(links.union(more))
+    if joined or not last.isEmpty():
+        found = _joined(found, more.union(last))
+    discard(more, last)
 
     groups = nodes.join(found, "node", "left").select(
         "set_hash", F.coalesce("component", "node").alias("component_id"))
