@@ -309,16 +309,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _linkable_rows(still_open, texts)
         .join(described.mapInArrow(_sketch, "node long, sketch array<long>"), "node"), "buckets")
     discard(still_open, described)
-    while True:
-        open_rows = write_and_read(_open_rows(crowded, found), "buckets")
+    open_rows, paying = write_and_read(_open_rows(crowded, found), "buckets"), True
+    while paying:
         tried = write_and_read(_closest_picks(open_rows), "pairs")
         more = _similar(tried, texts)
-        joined, n_tried = more.count(), tried.count()
-        discard(tried)
-        if joined <= PAYING_SHARE * n_tried:
-            break
-        found = _joined(found, more)
-        discard(open_rows, more)
+        joined = more.count()
+        paying = joined > PAYING_SHARE * tried.count()
+        if joined:
+            # Groups that are one by now must not be compared pair by pair below.
+            found = _joined(found, more)
+            discard(open_rows)
+            open_rows = write_and_read(_open_rows(crowded, found), "buckets")
+        discard(tried, more)
     bits = write_and_read(
         texts.join(open_rows.select("node").distinct(), "node").select("node", "text")
         .mapInArrow(_long_sketches, "node long, bits array<long>"), "sketches")
@@ -331,9 +333,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     last = _similar(rest, texts)
     discard(crowded, open_rows, bits, first, texts)
-    if joined or not last.isEmpty():
-        found = _joined(found, more.union(last))
-    discard(more, last)
+    if not last.isEmpty():
+        found = _joined(found, last)
+    discard(last)
 
     groups = nodes.join(found, "node", "left").select(
         "set_hash", F.coalesce("component", "node").alias("component_id"))
