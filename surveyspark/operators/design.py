@@ -118,29 +118,29 @@ def outcome_weights(pop_df: DataFrame, pop: PopulationSpec) -> DataFrame:
 
 
 def binary_exposure_association(
-    pop_df: DataFrame, outcome: str, exposure: str, weight: str
+    pop_df: DataFrame, outcome: str, exposure: str, weight: str, by: tuple[str, ...] = ("survey_id",)
 ) -> DataFrame:
     """Weighted log odds ratio of a binary outcome for a binary exposure, with
-    its linearised design standard error, in closed form per survey.
+    its linearised design standard error, in closed form per survey or other group.
 
     With ``S_y(x)`` the weight sums by outcome and exposure, the estimate is
     ``ln(S1(1)/S0(1)) - ln(S1(0)/S0(0))``; its influence total in PSU j of
     stratum h is ``z_hj = sum (2x - 1) w (y / S1(x) - (1 - y) / S0(x))`` and
     ``se = sqrt(sum_h n_h * var_samp(z_hj))``, a single-PSU stratum adding
-    ``z_hj**2``.  Only surveys with all four sums positive give a row.  The
-    per-survey sums (one row per survey) are joined back to the rows; the
+    ``z_hj**2``.  Only groups with all four sums positive give a row.  The
+    groups' sums (one row per group) are joined back to the rows; the
     rest are aggregates by PSU, stratum and survey.
     """
     y, x = F.col(outcome).cast("int"), F.col(exposure).cast("int")
     w = F.col(weight).cast("double") / F.lit(1e6)
     rows = pop_df.where(y.isNotNull() & x.isNotNull()).select(
-        "survey_id", "strata", "cluster", y.alias("y"), x.alias("x"), w.alias("w")
+        *by, "strata", "cluster", y.alias("y"), x.alias("x"), w.alias("w")
     )
 
     def s(yv: int, xv: int):
         return F.sum(F.when((F.col("y") == yv) & (F.col("x") == xv), F.col("w")))
 
-    sums = rows.groupBy("survey_id").agg(
+    sums = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         s(1, 1).alias("s11"), s(0, 1).alias("s01"), s(1, 0).alias("s10"), s(0, 0).alias("s00"),
     ).where(
@@ -151,16 +151,16 @@ def binary_exposure_association(
     s0 = F.when(F.col("x") == 1, F.col("s01")).otherwise(F.col("s00"))
     infl = sign * F.col("w") * (F.col("y") / s1 - (F.lit(1) - F.col("y")) / s0)
     z = (
-        rows.join(F.broadcast(sums.select("survey_id", "s11", "s01", "s10", "s00")), "survey_id")
-        .groupBy("survey_id", "strata", "cluster")
+        rows.join(F.broadcast(sums.select(*by, "s11", "s01", "s10", "s00")), list(by))
+        .groupBy(*by, "strata", "cluster")
         .agg(F.sum(infl).alias("z"))
     )
-    strata = z.groupBy("survey_id", "strata").agg(
+    strata = z.groupBy(*by, "strata").agg(
         F.count(F.lit(1)).alias("n_h"),
         F.var_samp("z").alias("v"),
         F.sum(F.col("z") * F.col("z")).alias("zz"),
     )
-    per_survey = strata.groupBy("survey_id").agg(
+    variance = strata.groupBy(*by).agg(
         F.sum(F.when(F.col("n_h") > 1, F.col("n_h") * F.col("v")).otherwise(F.col("zz")))
         .alias("var"),
         F.sum("n_h").alias("psus"),
@@ -169,8 +169,8 @@ def binary_exposure_association(
     log_or = (
         F.log(F.col("s11") / F.col("s01")) - F.log(F.col("s10") / F.col("s00"))
     )
-    return sums.join(per_survey, "survey_id").select(
-        "survey_id",
+    return sums.join(variance, list(by)).select(
+        *by,
         F.col("n").cast("long").alias("n"),
         log_or.alias("log_or"),
         F.sqrt("var").alias("se"),

@@ -11,13 +11,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surveyspark.operators import effects, fuel, quality, sampling
+from surveyspark.operators import effects, families, fuel, inequality, missing, modifiers, quality, sampling
 from surveyspark.operators.logit import fit_models
 from surveyspark.plans import models as M
 from surveyspark.plans import per_survey
 from surveyspark.plans import study as S
 from surveyspark.plans.jobs import _analysis, _battery, _populations, publish
-from surveyspark.plans.spec import DEFAULT_STUDY, Study
+from surveyspark.plans.populations import build_population, weight_column
+from surveyspark.plans.spec import CHILDREN, DEFAULT_STUDY, PREDICTOR, Study, VariableSpec
 from surveyspark.sources.codebook import ingest_codebook
 from surveyspark.sources.storage import run_dir
 from surveyspark.sources.tables import SurveyTables, read_table
@@ -95,6 +96,50 @@ def pooled_odds_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return effects.pooled_odds_ratios(coefficients)
 
 
+def wealth_inequality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Concentration of every outcome and of solid fuel among poor or rich, per survey."""
+    pops = _populations(spark, tables_dir)[2]
+    women, children = (inequality.concentration_indices(pops[p.name], p) for p in DEFAULT_STUDY.populations)
+    return women.unionByName(children)
+
+
+def complete_case_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the rows that each model drops for missing answers differ from those it keeps.
+
+    Children under 6 months are never tested for anemia, so that model doesn't drop them.
+    """
+    pops = _populations(spark, tables_dir)[2]
+    tested = {"children": {"anemic": "age_group != '<6'"}}
+    women, children = (missing.complete_case_bias(pops[p.name], p, tested.get(p.name))
+                       for p in DEFAULT_STUDY.populations)
+    return women.unionByName(children)
+
+
+def mother_child_anemia(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly anemia of child and mother go together, per survey and cooking fuel."""
+    tables = SurveyTables.load(spark, tables_dir)
+    linked = replace(CHILDREN, variables=(*CHILDREN.variables, VariableSpec("mother_line", "v003", PREDICTOR)))
+    children = build_population(tables, linked, persist=False)
+    anemia = next(m for m in CHILDREN.models if m.outcome == "anemic")
+    children = children.select(
+        "survey_id", F.col("hv001").alias("v001"), F.col("hv002").alias("v002"), F.col("mother_line").alias("v003"),
+        "strata", "cluster", "anemic", "dirtyfuel", weight_column(children, CHILDREN, anemia).alias("w"))
+    return families.shared_anemia(families.with_mothers(children, tables.women))
+
+
+def fuel_effect_modifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Odds ratios of solid fuel with and without outdoor cooking, smoking at home and urban residence."""
+    return modifiers.effect_modifiers(
+        spark, _populations(spark, tables_dir)[2], M.battery_specs(DEFAULT_STUDY), "dirtyfuel",
+        ("outsidecook", "smoking_frequent", "urban"), DEFAULT_STUDY.lonely_psu)
+
+
+def outcome_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each outcome's change between a country's successive surveys, split by predictor."""
+    return modifiers.change_drivers(spark, _populations(spark, tables_dir)[2], M.battery_specs(DEFAULT_STUDY),
+                                    read_table(spark, tables_dir, "survey_registry"))
+
+
 # For each exported analysis: the columns that name a row within its table, and its numbers.
 _FIT_NUMBERS = ("estimate", "std_error", "p_value")
 OUTPUT_NUMBERS = {

@@ -142,3 +142,130 @@ SELECT s.survey_id, country, CAST(survey_year AS INTEGER) AS survey_year, s.Dim1
 FROM s JOIN survey_registry r USING (survey_id)
 LEFT JOIN f ON f.Location = country AND f.Period = survey_year AND f.Dim1 = s.Dim1
 """
+
+# Ranks, influences and PSU totals row by row, from the definition.
+CONCENTRATION_OVER_WEALTH_SQL = _INDICATORS.replace("urban, region,", "wealth,") + """,
+usable AS (SELECT * FROM people WHERE y IS NOT NULL AND w IS NOT NULL AND wealth IS NOT NULL),
+levels AS (
+  SELECT a.survey_id, a.population, a.indicator, a.wealth,
+         sum(CASE WHEN b.wealth < a.wealth THEN b.w WHEN b.wealth = a.wealth THEN b.w / 2.0 ELSE 0 END)
+           / sum(b.w) AS r,
+         sum(CASE WHEN b.wealth > a.wealth THEN b.w * b.y WHEN b.wealth = a.wealth THEN b.w * b.y / 2.0 ELSE 0 END)
+           / sum(b.w * b.y) AS q
+  FROM (SELECT DISTINCT survey_id, population, indicator, wealth FROM usable) a
+  JOIN usable b USING (survey_id, population, indicator)
+  GROUP BY ALL HAVING sum(b.w * b.y) > 0
+),
+ranked AS (SELECT * FROM usable JOIN levels USING (survey_id, population, indicator, wealth)),
+shares AS (
+  SELECT survey_id, population, indicator, count(*) AS n, sum(w) AS s, sum(w * y) / sum(w) AS share,
+         sum(r * w * y) / sum(w * y) AS a, count(DISTINCT (strata, cluster)) AS psus
+  FROM ranked GROUP BY ALL
+),
+design AS (SELECT DISTINCT survey_id, population, strata, cluster FROM people),
+psu AS (
+  SELECT s.survey_id, s.population, s.indicator, d.strata, d.cluster,
+         COALESCE(sum(2 * w / s.s * (y * (r - a) / share + q - a)), 0) AS z
+  FROM shares s JOIN design d ON s.survey_id = d.survey_id AND s.population = d.population
+  LEFT JOIN ranked u ON u.survey_id = s.survey_id AND u.population = s.population
+       AND u.indicator = s.indicator AND u.strata = d.strata AND u.cluster = d.cluster
+  GROUP BY ALL
+),
+strata AS (
+  SELECT survey_id, population, indicator, strata,
+         CASE WHEN count(*) > 1 THEN count(*) * var_samp(z) ELSE sum(z * z) END AS v
+  FROM psu GROUP BY ALL
+),
+variance AS (SELECT survey_id, population, indicator, sum(v) AS v FROM strata GROUP BY ALL)
+SELECT survey_id, population, indicator, CAST(n AS BIGINT) AS n, share, 2 * a - 1 AS concentration,
+       4 * share * (2 * a - 1) AS erreygers, CASE WHEN psus > 1 THEN sqrt(v) END AS se
+FROM shares JOIN variance USING (survey_id, population, indicator)
+"""
+
+_MODEL_ROWS = f"""
+WITH wp AS ({WOMEN_ROWS_SQL}), cp AS ({CHILDREN_ROWS_SQL}),
+people AS (
+  SELECT survey_id, 'women' AS population, o.outcome, raw_weight AS w, true AS eligible, dirtyfuel, elec,
+         CASE o.outcome WHEN 'anemic' THEN anemic WHEN 'pregterm' THEN pregterm ELSE hypertension END AS y,
+         outsidecook, smoking_frequent, wealth_factor, male_head, urban, male, CAST(age AS DOUBLE) AS age
+  FROM wp, (VALUES ('anemic'), ('pregterm'), ('hypertension')) o(outcome)
+  UNION ALL
+  SELECT survey_id, 'children', o.outcome, CASE o.outcome WHEN 'anemic' THEN anemia_weight ELSE raw_weight END,
+         o.outcome != 'anemic' OR age_group != '<6', dirtyfuel, elec,
+         CASE o.outcome WHEN 'anemic' THEN anemic WHEN 'cough' THEN cough ELSE low_birthweight END,
+         outsidecook, smoking_frequent, wealth_factor, male_head, urban, male, age
+  FROM cp, (VALUES ('anemic'), ('cough'), ('low_birthweight')) o(outcome)
+)"""
+
+USED_AND_DROPPED_MEANS_SQL = _MODEL_ROWS + """,
+flagged AS (
+  SELECT *, COALESCE(y + dirtyfuel + elec + outsidecook + smoking_frequent + male_head + urban + male + age, -1) >= 0
+            AND wealth_factor IS NOT NULL AS used
+  FROM people WHERE eligible
+),
+labels AS (SELECT DISTINCT survey_id, population, wealth_factor AS level FROM people WHERE wealth_factor IS NOT NULL),
+long AS (
+  SELECT survey_id, population, outcome, used, w, variable, NULL AS level,
+         CASE variable WHEN 'dirtyfuel' THEN dirtyfuel WHEN 'elec' THEN elec WHEN 'outsidecook' THEN outsidecook
+              WHEN 'smoking_frequent' THEN smoking_frequent WHEN 'male_head' THEN male_head WHEN 'urban' THEN urban
+              WHEN 'male' THEN male WHEN 'age' THEN age ELSE y END AS x
+  FROM flagged, (SELECT unnest(['dirtyfuel', 'elec', 'outsidecook', 'smoking_frequent', 'male_head', 'urban', 'male',
+                                'age', 'outcome']) AS variable) v
+  WHERE population = 'children' OR variable != 'male'
+  UNION ALL
+  SELECT survey_id, population, outcome, used, w, 'wealth_factor', level, CAST(wealth_factor = level AS INTEGER)
+  FROM flagged JOIN labels USING (survey_id, population)
+),
+m AS (
+  SELECT survey_id, population, outcome, variable, level, used, count(x) AS n,
+         CASE WHEN sum(w) FILTER (x IS NOT NULL) > 0 THEN sum(w * x) / sum(w) FILTER (x IS NOT NULL) END AS mean
+  FROM long GROUP BY ALL
+),
+v AS (
+  SELECT l.survey_id, l.population, l.outcome, l.variable, l.level, l.used, any_value(n) AS n, any_value(mean) AS mean,
+         CASE WHEN any_value(mean) IS NOT NULL
+              THEN sum(w * (x - mean) * (x - mean)) / sum(w) FILTER (x IS NOT NULL) END AS v
+  FROM long l JOIN m ON l.survey_id = m.survey_id AND l.population = m.population AND l.outcome = m.outcome
+   AND l.variable = m.variable AND l.level IS NOT DISTINCT FROM m.level AND l.used = m.used
+  GROUP BY ALL
+)
+SELECT a.survey_id, a.population, a.outcome, CASE a.variable WHEN 'outcome' THEN a.outcome ELSE a.variable END AS variable,
+       a.level, CAST(a.n AS BIGINT) AS n_used, CAST(COALESCE(b.n, 0) AS BIGINT) AS n_dropped, a.mean AS mean_used,
+       b.mean AS mean_dropped, CASE WHEN a.v + b.v > 1e-20 THEN (b.mean - a.mean) / sqrt((a.v + b.v) / 2) END AS std_diff
+FROM (SELECT * FROM v WHERE used) a LEFT JOIN (SELECT * FROM v WHERE NOT used) b
+  ON a.survey_id = b.survey_id AND a.population = b.population AND a.outcome = b.outcome
+ AND a.variable = b.variable AND a.level IS NOT DISTINCT FROM b.level
+"""
+
+MOTHER_AND_CHILD_ANEMIA_SQL = """
+WITH pairs AS (
+  SELECT m.survey_id, m.hv023 AS strata, m.hv021 AS cluster,
+         CASE WHEN hc57 <= 3 THEN 1 WHEN hc57 = 4 THEN 0 END AS y, CASE WHEN v457 <= 3 THEN 1 WHEN v457 = 4 THEN 0 END AS x,
+         COALESCE(CASE WHEN r.weight_var = 'hv028' THEN hv028 ELSE hv005 END, 0) AS w,
+         CASE WHEN hv226 IN (1, 2, 3, 4, 12) THEN 'clean' WHEN hv226 BETWEEN 5 AND 11 THEN 'solid' END AS fuel
+  FROM members m JOIN children k ON m.survey_id = k.survey_id AND hv001 = k.v001 AND hv002 = k.v002 AND hvidx = b16
+  JOIN women w ON w.survey_id = k.survey_id AND w.v001 = k.v001 AND w.v002 = k.v002 AND w.v003 = k.v003
+  LEFT JOIN survey_registry r ON r.survey_id = m.survey_id
+  WHERE hv103 = 1 AND b16 >= 1 AND b19 BETWEEN 6 AND 59 AND hc57 BETWEEN 1 AND 4 AND v457 BETWEEN 1 AND 4
+),
+rows AS (SELECT * FROM pairs WHERE fuel IS NOT NULL UNION ALL SELECT * REPLACE ('all' AS fuel) FROM pairs),
+s AS (
+  SELECT survey_id, fuel, count(*) AS n, sum(w * x * y) AS s11, sum(w * x * (1 - y)) AS s01,
+         sum(w * (1 - x) * y) AS s10, sum(w * (1 - x) * (1 - y)) AS s00
+  FROM rows GROUP BY ALL
+),
+psu AS (
+  SELECT survey_id, fuel, strata, cluster,
+         sum((2 * x - 1) * w * (y / CASE x WHEN 1 THEN s11 ELSE s10 END - (1 - y) / CASE x WHEN 1 THEN s01 ELSE s00 END)) AS z
+  FROM rows JOIN s USING (survey_id, fuel) WHERE least(s11, s01, s10, s00) > 0 GROUP BY ALL
+),
+strata AS (
+  SELECT survey_id, fuel, strata, count(*) AS psus,
+         CASE WHEN count(*) > 1 THEN count(*) * var_samp(z) ELSE sum(z * z) END AS v FROM psu GROUP BY ALL
+),
+variance AS (SELECT survey_id, fuel, sqrt(sum(v)) AS se, sum(psus) - count(*) - 1 AS df FROM strata GROUP BY ALL)
+SELECT survey_id, fuel, CAST(n AS BIGINT) AS n, 100.0 * s11 / NULLIF(s11 + s01, 0) AS pct_anemic_mother,
+       100.0 * s10 / NULLIF(s10 + s00, 0) AS pct_other_mother,
+       CASE WHEN se IS NOT NULL THEN ln(s11 / s01) - ln(s10 / s00) END AS log_or, se, CAST(df AS BIGINT) AS df
+FROM s LEFT JOIN variance USING (survey_id, fuel)
+"""

@@ -165,11 +165,16 @@ def women_frame(tables: SurveyTables, pop: PopulationSpec = WOMEN) -> DataFrame:
 
 
 def children_frame(tables: SurveyTables, pop: PopulationSpec = CHILDREN) -> DataFrame:
-    """De facto members linked to their birth records, under five years."""
+    """De facto members linked to their birth records, under five years.
+
+    A population whose variables read further columns of the birth records gets them too.
+    """
     need = _needed(pop, link.MEMBER_KEY)
     members = link.de_facto_filter(tables.members)
     members = members.select(*[c for c in members.columns if c in need])
-    kids = link.child_record_filter(tables.children)
+    more = [c for c in tables.children.columns
+            if c in need and c not in link.CHILD_COLUMNS and c not in tables.members.columns]
+    kids = link.child_record_filter(tables.children, (*link.CHILD_COLUMNS, *more))
     linked = link.under_five_filter(link.link_children(members, kids))
     return _with_registry(linked, tables)
 

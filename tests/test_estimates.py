@@ -23,6 +23,9 @@ CASES = [
     (jobs.record_quality_audit, sql.QUESTIONABLE_RECORDS_SQL),
     (jobs.fuel_distribution, sql.FUEL_SHARES_SQL),
     (jobs.clean_fuel_benchmark, sql.NATIONAL_CLEAN_FUEL_COMPARISON_SQL),
+    (jobs.wealth_inequality, sql.CONCENTRATION_OVER_WEALTH_SQL),
+    (jobs.complete_case_bias, sql.USED_AND_DROPPED_MEANS_SQL),
+    (jobs.mother_child_anemia, sql.MOTHER_AND_CHILD_ANEMIA_SQL),
 ]
 
 
