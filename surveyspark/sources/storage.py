@@ -81,6 +81,13 @@ def folder_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
             system.getFileStatus(place).getModificationTime())
 
 
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset written by survey exists and has a survey's folder."""
+    folders = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/survey_id=*")
+    found = folders.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folders)
+    return found is not None and len(found) > 0
+
+
 def replace_surveys(df: DataFrame, path: str, surveys: list[str], fmt: str = "parquet") -> None:
     """Write ``df`` by survey; of ``surveys`` no earlier row stays, also where ``df`` has none.
 
