@@ -24,7 +24,7 @@ from surveyspark.plans import models as M
 from surveyspark.plans import populations as P
 from surveyspark.plans.spec import DEFAULT_STUDY, PopulationSpec, Study
 from surveyspark.sources.codebook import ingest_codebook
-from surveyspark.sources.storage import discard, replace_surveys, write_and_read, write_partitioned
+from surveyspark.sources.storage import discard, is_written, replace_surveys, write_and_read, write_partitioned
 from surveyspark.sources.tables import SurveyTables
 
 # ----------------------------------------------------------------------------
@@ -204,8 +204,8 @@ class StudyResults:
     populations: dict[str, DataFrame]
 
     def release(self) -> None:
-        for df in self.populations.values():
-            df.unpersist()
+        """Delete the written populations; tables that aren't written yet can't be read afterwards."""
+        discard(*filter(is_written, self.populations.values()))
 
 
 def _ordered(df: DataFrame, module: int, name: F.Column, order: F.Column,
@@ -241,7 +241,7 @@ def analyse(tables: SurveyTables, study: Study = DEFAULT_STUDY,
     """Run every enabled analysis of ``study`` over all surveys in ``tables``.
 
     ``populations`` (with their ``codebook``) may be passed when the caller
-    already holds the persisted populations; otherwise they are built here.
+    already holds the written populations; otherwise they are built here.
     """
     spark = tables.members.sparkSession
     codebook = codebook if codebook is not None else ingest_codebook(tables.value_labels)
