@@ -3,6 +3,7 @@
 import pytest
 
 from surveyspark.operators import link
+from surveyspark.operators.crosstab import stratifier_levels
 from surveyspark.plans.populations import build_population
 from surveyspark.plans.spec import WOMEN
 from surveyspark.sources.storage import discard, is_written, shared_dir
@@ -43,3 +44,14 @@ def test_a_population_is_read_from_its_written_copy(spark, tables):
         (n, 1, "richest") for n in (2, 2, 3)]
     discard(women)
     assert not is_written(women)
+
+
+def test_levels_of_all_stratifiers_take_one_pass(spark):
+    df = spark.createDataFrame([("AA", 1, 5), ("AA", 2, None), ("AA", None, 5)], "survey_id string, region int, wealth int")
+    labels = spark.createDataFrame(
+        [("AA", "v024", 1, "north"), ("AA", "hv270", 4, "richer")],
+        "survey_id string, variable string, code int, label string")
+    levels = stratifier_levels(df.repartition(3), WOMEN, labels)
+    assert sorted((r.stratifier, r.code, r.label) for r in levels.collect()) == [
+        ("region", 1, "north"), ("region", 2, "2"), ("wealth", 4, "richer"), ("wealth", 5, "5")]
+    assert levels._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
