@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from surveyspark.functions.distributions import t_quantile, t_two_sided_p
 from surveyspark.operators.design import binary_exposure_association
-from surveyspark.operators.logit import FitSpec, fit_models
+from surveyspark.operators.logit import FitSpec, covariates_of, fit_models, model_frame, model_rows
 from surveyspark.plans.spec import ModelSpec, PopulationSpec, VariableSpec
 
 LEVELS = ("richest", "poorest", "middle")
@@ -295,3 +295,30 @@ def test_separated_level_leaves_other_intervals_intact(spark):
             r = un[(survey, t)]
             assert r["conf_low"] is not None and r["conf_high"] is not None
             assert r["conf_low"] < r["estimate"] < r["conf_high"]
+
+
+def test_models_multiply_patterns_of_answers_and_not_rows(spark):
+    rows = make_rows() * 4
+    df = spark.createDataFrame(rows, SCHEMA)
+    specs = [FitSpec(i, POP, ModelSpec("y", ("x",)), ("x",)) for i in range(3)]
+    covs = covariates_of(specs)
+    frame = model_frame(model_rows(df, specs, covs), covs)
+    complete = [r for r in rows if r[1] is not None and r[2] is not None]
+    assert frame.agg(F.sum("n")).first()[0] == 3 * len(complete)
+    assert frame.count() <= 3 * len({(r[0], r[1], r[2]) for r in complete})
+
+
+def test_a_psu_that_spans_batches_counts_once(spark):
+    df = spark.createDataFrame(make_rows(), SCHEMA)
+    spec = FitSpec(0, POP, ModelSpec("y", ("x",)), ("x",), unweighted=False, profile=False)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    whole = {(r.survey_id, r.term): (r.std_error, r.df) for r in fit_models(spark, {"test": df}, [spec]).coefficients.collect()}
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        cut = {(r.survey_id, r.term): (r.std_error, r.df) for r in fit_models(spark, {"test": df}, [spec]).coefficients.collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert whole and cut.keys() == whole.keys()
+    for key, values in whole.items():
+        assert cut[key] == pytest.approx(values, rel=1e-9)
