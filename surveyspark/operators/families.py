@@ -19,7 +19,7 @@ def with_mothers(children: DataFrame, women: DataFrame) -> DataFrame:
     """
     yes, no = RECODE_PRESETS["anemic"]
     mothers = women.select(*MOTHER_KEY, recode_binary(F.col("v457"), yes, no).alias("mother_anemic"))
-    return children.join(mothers, MOTHER_KEY)
+    return children.hint("shuffle_hash").join(mothers, MOTHER_KEY)
 
 
 def shared_anemia(pairs: DataFrame) -> DataFrame:
