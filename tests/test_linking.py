@@ -1,9 +1,12 @@
 """Linking the records once, without sorting the members, for all analyses."""
 
+from dataclasses import replace
+
 import pytest
 
 from surveyspark.operators import link
 from surveyspark.operators.crosstab import stratifier_levels
+from surveyspark.operators.families import with_mothers
 from surveyspark.plans.populations import build_population
 from surveyspark.plans.spec import WOMEN
 from surveyspark.sources.storage import discard, is_written, shared_dir
@@ -55,3 +58,33 @@ def test_levels_of_all_stratifiers_take_one_pass(spark):
     assert sorted((r.stratifier, r.code, r.label) for r in levels.collect()) == [
         ("region", 1, "north"), ("region", 2, "2"), ("wealth", 4, "richer"), ("wealth", 5, "5")]
     assert levels._jdf.queryExecution().optimizedPlan().toString().count("Repartition") == 1
+
+
+@pytest.mark.filterwarnings("ignore")
+def test_rows_of_a_psu_are_written_together(spark, tables):
+    members = spark.range(400).selectExpr(
+        "'AA' AS survey_id", "id % 4 AS hv001", "id AS hv002", "1L AS hvidx", "1 AS hv103", "7 AS hv226", "5 AS hv270")
+    women = members.selectExpr(
+        "survey_id", "hv001 AS v001", "hv002 AS v002", "hvidx AS v003", "1000000L AS v005", "30 AS v012",
+        "hv001 AS v021", "1 AS v023", "4 AS v457")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        written = build_population(replace(tables, members=members, women=women), WOMEN)
+    finally:
+        spark.conf.set(coalesce, before)
+    files = written.select("cluster", "_metadata.file_path").distinct().collect()
+    assert len(files) == 4 and written.count() == 400
+    discard(written)
+
+
+def test_families_are_linked_without_sorting_the_women(spark):
+    children = spark.createDataFrame([("AA", 1, 1, 2)] * 2 + [("AA", 1, 1, None)],
+                                     "survey_id string, v001 long, v002 long, v003 long")
+    women = spark.createDataFrame([("AA", 1, 1, 2, 1), ("AA", 1, 1, 3, 4)],
+                                  "survey_id string, v001 long, v002 long, v003 long, v457 int")
+    pairs = with_mothers(children, women)
+    assert [r.mother_anemic for r in pairs.collect()] == [1, 1]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
