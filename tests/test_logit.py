@@ -308,6 +308,17 @@ def test_models_multiply_patterns_of_answers_and_not_rows(spark):
     assert frame.count() <= 3 * len({(r[0], r[1], r[2]) for r in complete})
 
 
+def test_outcomes_do_not_multiply_patterns(spark):
+    rows = make_rows()
+    df = spark.createDataFrame(rows, SCHEMA)
+    specs = [FitSpec(0, POP, ModelSpec("y", ("x",)), ("x",))]
+    covs = covariates_of(specs)
+    frame = model_frame(model_rows(df, specs, covs), covs)
+    complete = [r for r in rows if r[1] is not None and r[2] is not None]
+    assert frame.count() <= len({(r[0], r[2]) for r in complete})
+    assert frame.agg(F.sum("ny")).first()[0] == sum(r[1] for r in complete)
+
+
 def test_a_psu_that_spans_batches_counts_once(spark):
     df = spark.createDataFrame(make_rows(), SCHEMA)
     spec = FitSpec(0, POP, ModelSpec("y", ("x",)), ("x",), unweighted=False, profile=False)
