@@ -1,5 +1,6 @@
 """Linking the records once, without sorting the members, for all analyses."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -88,3 +89,14 @@ def test_families_are_linked_without_sorting_the_women(spark):
     assert [r.mother_anemic for r in pairs.collect()] == [1, 1]
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def shuffles(df):
+    """The columns that each shuffle of a plan deals rows by."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"([a-z_0-9]+)#", keys) for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan)]
+
+
+def test_links_shuffle_whole_households(tables):
+    by_household = [["survey_id", "hv001", "hv002"], ["_ws", "v001", "v002"]]
+    assert shuffles(link.link_women(tables.members, tables.women)) == by_household
