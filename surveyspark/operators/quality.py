@@ -1,7 +1,8 @@
 """Finding records that should not enter an analysis unseen.
 
 Rows equal in every column are first counted, so a record that was delivered
-many times is one row with its number of copies from then on.
+many times is one row with its number of copies from then on.  Records are
+shuffled once, by household: copies and rows of the same key then lie together.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ def questionable_records(tables: SurveyTables, file: str) -> DataFrame:
     ``outside_fieldwork`` interviews before or after their survey's fieldwork.
     """
     df = getattr(tables, file)
-    records = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    household = RECORD_KEYS[file][:3]
+    records = df.repartition(*household).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     same_key = Window.partitionBy(*RECORD_KEYS[file])
     issues = {
         "repeated": F.col("_copies") - 1,

@@ -8,6 +8,7 @@ import pytest
 from surveyspark.operators import link
 from surveyspark.operators.crosstab import stratifier_levels
 from surveyspark.operators.families import with_mothers
+from surveyspark.operators.quality import questionable_records
 from surveyspark.plans.populations import build_population
 from surveyspark.plans.spec import WOMEN
 from surveyspark.sources.storage import discard, is_written, shared_dir
@@ -100,3 +101,9 @@ def shuffles(df):
 def test_links_shuffle_whole_households(tables):
     by_household = [["survey_id", "hv001", "hv002"], ["_ws", "v001", "v002"]]
     assert shuffles(link.link_women(tables.members, tables.women)) == by_household
+
+
+def test_audited_members_are_shuffled_once(tables):
+    found = questionable_records(tables, "members")
+    assert shuffles(found) == [["survey_id", "hv001", "hv002"]]
+    assert sorted((r.hvidx, r.issue, r.n_rows) for r in found.collect()) == [(2, "repeated", 1)]
