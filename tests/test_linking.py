@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 
 from surveyspark.operators import link
+from surveyspark.operators.collinearity import correlation_matrix
 from surveyspark.operators.crosstab import stratifier_levels
 from surveyspark.operators.families import with_mothers
 from surveyspark.operators.quality import questionable_records
@@ -107,3 +108,11 @@ def test_audited_members_are_shuffled_once(tables):
     found = questionable_records(tables, "members")
     assert shuffles(found) == [["survey_id", "hv001", "hv002"]]
     assert sorted((r.hvidx, r.issue, r.n_rows) for r in found.collect()) == [(2, "repeated", 1)]
+
+
+def test_correlations_are_summed_over_patterns_of_answers(spark):
+    rows = [("AA", x, y) for x, y in ((0, 30), (1, 20), (1, 30), (0, 20), (1, 20))] * 3
+    df = spark.createDataFrame(rows, "survey_id string, dirtyfuel int, age int")
+    found = correlation_matrix(df, WOMEN, ["dirtyfuel", "age"])
+    assert ["survey_id", "c0", "c1"] in shuffles(found)
+    assert {(r.var1, r.var2): (r.r, r.n) for r in found.collect()}["dirtyfuel", "age"] == (-0.167, 15)
