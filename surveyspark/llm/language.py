@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -190,10 +191,9 @@ def train_language_model(docs: DataFrame, usable: Column | None = None) -> Langu
         pack, "doc_id string, lang string, bag binary").toArrow()
     if not sample.num_rows:
         return None
-    ids, langs = sample.column("doc_id").to_pylist(), sample.column("lang").to_pylist()
-    bags = sample.column("bag").to_pylist()
-    order = sorted(range(len(ids)), key=lambda i: (ids[i], langs[i], bags[i]))
-    return fit([bags[i] for i in order], [langs[i] for i in order])
+    order = pc.sort_indices(sample, [(c, "ascending") for c in ("doc_id", "lang", "bag")]).to_pylist()
+    # Views, so that the sample is in memory once.
+    return fit([sample["bag"][i].as_buffer() for i in order], [sample["lang"][i].as_py() for i in order])
 
 
 def language_of(text: str, model: LanguageModel | None) -> Column:
