@@ -52,7 +52,8 @@ _LONGS = -(-_SIZE // 16)
 LONG_BITS, MIN_AGREEING_BITS = 2048, 1728
 _LONG_SEEDS = mix64(np.arange(1001, 1001 + 2 * LONG_BITS, dtype=np.uint64)).astype(np.uint32)
 _LONG_FACTORS, _LONG_SHIFTS = (_LONG_SEEDS[:LONG_BITS] | np.uint32(1))[:, None], _LONG_SEEDS[LONG_BITS:][:, None]
-_AGREEING_BITS = f"({LONG_BITS} - {' - '.join(f'bit_count(x.bits[{i}] ^ y.bits[{i}])' for i in range(LONG_BITS // 64))})"
+#: Rows of a bucket that are compared with as many others at a time.
+BLOCK_ROWS = 256
 
 
 def _differing(i: int) -> str:
@@ -65,6 +66,8 @@ def _differing(i: int) -> str:
 _AGREEING = f"({_SIZE} - {' - '.join(map(_differing, range(_LONGS)))})"
 _COMPARABLE = f"""100 * least(x.size, y.size) >= {MIN_SIMILARITY_PCT} * greatest(x.size, y.size)
     AND {_AGREEING} >= {MIN_AGREEING}"""
+#: Size of the table that tells which texts met another one; 4 MB as bits.
+FILTER_BITS = 1 << 25
 #: Shingles hashed against all functions at a time.
 _STEP = 2048
 #: 1 where a key reads a value of its chunk, 0 where it leaves the value out.
@@ -98,8 +101,8 @@ def _long_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for texts in in_slices(x.as_py() for x in batch.column("text")):
             bits = [long_sketch(s) for s in shingle_sets(texts)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node").slice(at, len(texts)), pa.array(bits, pa.list_(pa.int64()))],
-                ["node", "bits"])
+                [*(batch.column(c).slice(at, len(texts)) for c in ("node", "keys")),
+                 pa.array(bits, pa.list_(pa.int64()))], ["node", "keys", "bits"])
             at += len(texts)
 
 
@@ -191,16 +194,34 @@ def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _open_rows(crowded: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of buckets whose nodes are in several components, with their components."""
-    placed = (
+    """The rows of buckets whose nodes are in several components, with their components.
+
+    ``least`` is the smallest size in the bucket.
+    """
+    bucket = Window.partitionBy("key")
+    return (
         crowded.join(found, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
+        .withColumns({"lo": F.min("component").over(bucket), "hi": F.max("component").over(bucket),
+                      "least": F.min("size").over(bucket)})
+        .filter("lo < hi").drop("lo", "hi")
     )
-    mixed = (
-        placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        .filter("lo < hi").select("key")
+
+
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``node`` is in ``ids``, without a shuffle of most others.
+
+    A table of ``FILTER_BITS`` bits, one set for the hash of each id, is small
+    enough for every task and drops them where they are read.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    marks = (
+        ids.select(place.alias("at")).groupBy(F.expr("at div 64").alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(at % 64 AS int)))").alias("bits"))
     )
-    return placed.join(mixed, "key")
+    likely = rows.withColumn("at", place).join(
+        F.broadcast(marks), F.expr("at div 64 = word AND getbit(bits, CAST(at % 64 AS int)) = 1"), "left_semi")
+    return likely.drop("at").join(ids, "node")
 
 
 def _spread_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,9 +252,8 @@ def _linkable_rows(crowded: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"))
         .filter("n = 1").groupBy("node").agg(F.count("*").alias("own"))
     )
-    least = crowded.groupBy("key").agg(F.min("size").alias("least"))
     return (
-        crowded.join(own, "node", "left").join(least, "key")
+        crowded.join(own, "node", "left")
         .filter(f"""{100 + MIN_SIMILARITY_PCT} * (size - coalesce(own, 0))
             >= {MIN_SIMILARITY_PCT} * (size + least)""")
         .drop("own", "least")
@@ -260,6 +280,63 @@ def _closest_picks(open_rows: DataFrame) -> DataFrame:
     )
 
 
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The alike pairs of two blocks of rows that share a bucket; ``y`` is null for pairs within ``x``."""
+    def columns(rows: pa.StructArray) -> tuple:
+        node, component, size = (rows.field(c).to_numpy(zero_copy_only=False) for c in ("node", "component", "size"))
+        bits = rows.field("bits").flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(len(rows), -1)
+        return node, component, size, bits, rows.field("keys")
+
+    for batch in batches:
+        found = []
+        for i, key in enumerate(batch.column("key").to_pylist()):
+            x = columns(batch.column("x").slice(i, 1).flatten())
+            within = not batch.column("y")[i].is_valid
+            y = x if within else columns(batch.column("y").slice(i, 1).flatten())
+            key_sets: dict = {}
+
+            def keys_of(side: tuple, at: int, known: dict = key_sets) -> set:
+                node = side[0][at]
+                if node not in known:
+                    known[node] = set(side[4][at].as_py())
+                return known[node]
+
+            for at in range(len(x[0])):
+                apart = x[1][at] < y[1] if within else x[1][at] != y[1]
+                near = 100 * np.minimum(x[2][at], y[2]) >= MIN_SIMILARITY_PCT * np.maximum(x[2][at], y[2])
+                others = np.flatnonzero(apart & near)
+                differing = np.bitwise_count(x[3][at] ^ y[3][others]).sum(axis=1, dtype=np.int64)
+                for other in others[LONG_BITS - differing >= MIN_AGREEING_BITS]:
+                    if min(keys_of(x, at) & keys_of(y, other)) == key:
+                        found.append(sorted((int(x[0][at]), int(y[0][other]))))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([pair[i] for pair in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def _alike_pairs(open_rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of nodes in different components that share a bucket and have alike sketches.
+
+    Near copies share many buckets; a pair is made in the one with the smallest key only.
+    """
+    keys = open_rows.groupBy("node").agg(F.collect_set("key").alias("keys"))
+    bits = write_and_read(
+        texts.join(keys, "node").select("node", "keys", "text")
+        .mapInArrow(_long_sketches, "node long, keys array<long>, bits array<long>"), "sketches")
+    block = F.expr(f"pmod(xxhash64(node), 1 + count(*) OVER (PARTITION BY key) div {BLOCK_ROWS})")
+    blocks = write_and_read(
+        open_rows.select("key", "node", "component", "size", block.alias("block")).join(bits, "node")
+        .groupBy("key", "block").agg(F.collect_list(F.struct("node", "component", "size", "keys", "bits")).alias("rows")),
+        "blocks")
+    x, y = blocks.alias("x"), blocks.alias("y")
+    across = x.join(y, F.expr("x.key = y.key AND x.block < y.block")).select(
+        "x.key", F.col("x.rows").alias("x"), F.col("y.rows").alias("y"))
+    within = blocks.filter("size(rows) > 1").select("key", F.col("rows").alias("x"), F.lit(None).alias("y"))
+    pairs = write_and_read(within.union(across)
+                           .mapInArrow(_compare_blocks, "a long, b long"), "pairs")
+    discard(bits, blocks)
+    return pairs
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept, text_hash`` for each row of ``docs(doc_id, text)``.
 
@@ -294,8 +371,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     members = first.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = write_and_read(
-        rows.withColumnRenamed("doc_id", "node").filter("text IS NOT NULL")
-        .join(members, "node").dropDuplicates(["node"]), "texts")
+        _with_ids(rows.withColumnRenamed("doc_id", "node").filter("text IS NOT NULL"), members)
+        .dropDuplicates(["node"]), "texts")
     links = _similar(first, texts)
     found = connected_components(links)
     discard(links)
@@ -321,18 +398,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             discard(open_rows)
             open_rows = write_and_read(_open_rows(crowded, found), "buckets")
         discard(tried, more)
-    bits = write_and_read(
-        texts.join(open_rows.select("node").distinct(), "node").select("node", "text")
-        .mapInArrow(_long_sketches, "node long, bits array<long>"), "sketches")
-    x, y = (open_rows.join(bits, "node").alias(side) for side in "xy")
-    alike = f"{_COMPARABLE} AND {_AGREEING_BITS} >= {MIN_AGREEING_BITS}"
-    rest = (
-        x.join(y, F.expr(f"x.key = y.key AND x.component < y.component AND {alike}"))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-        .distinct().join(first, ["a", "b"], "left_anti")
-    )
-    last = _similar(rest, texts)
-    discard(crowded, open_rows, bits, first, texts)
+    rest = _alike_pairs(open_rows, texts)
+    last = _similar(rest.join(first, ["a", "b"], "left_anti"), texts)
+    discard(crowded, open_rows, rest, first, texts)
     if not last.isEmpty():
         found = _joined(found, last)
     discard(last)

@@ -3,11 +3,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from surveyspark.llm import near_dedup
 from surveyspark.llm.components import connected_components
 from surveyspark.llm.exact_dedup import drop_exact_copies, exact_duplicates
-from surveyspark.llm.near_dedup import keep_one_of_each_group, near_duplicates
+from surveyspark.llm.near_dedup import _alike_pairs, _with_ids, keep_one_of_each_group, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -123,3 +125,22 @@ def test_different_texts_under_one_id_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {tuple(r) for r in drop_exact_copies(docs).collect()} == {rows[0], rows[2], rows[3]}
     assert {tuple(r) for r in keep_one_of_each_group(docs).collect()} == {rows[0], rows[2]}
+
+
+@pytest.mark.parametrize("block_rows", [1, 256])
+def test_a_pair_that_shares_many_buckets_is_made_once(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", block_rows)
+    words = [f"w{i}" for i in range(100)]
+    texts = spark.createDataFrame(
+        [(i, " ".join([*words, f"end{i}"])) for i in (1, 2, 3)], "node long, text string")
+    rows = [(key, node, 97, [0] * 6, node) for node in (1, 2, 3) for key in range(-5, 5) if key % node == 0]
+    open_rows = spark.createDataFrame(
+        rows, "key long, node long, size long, sketch array<long>, component long")
+    assert sorted(map(tuple, _alike_pairs(open_rows, texts).collect())) == [(1, 2), (1, 3), (2, 3)]
+
+
+def test_rows_are_found_by_their_ids(spark):
+    rows = spark.range(-500, 500).select(F.col("id").alias("node"), F.col("id").cast("string").alias("text"))
+    ids = spark.createDataFrame([(i,) for i in (-500, -1, 0, 63, 64, 499, 7000)], "node long")
+    found = _with_ids(rows.union(spark.sql("SELECT CAST(NULL AS long), 'no id'")), ids).collect()
+    assert {tuple(r) for r in found} == {(i, str(i)) for i in (-500, -1, 0, 63, 64, 499)}
