@@ -53,7 +53,7 @@ LONG_BITS, MIN_AGREEING_BITS = 2048, 1728
 _LONG_SEEDS = mix64(np.arange(1001, 1001 + 2 * LONG_BITS, dtype=np.uint64)).astype(np.uint32)
 _LONG_FACTORS, _LONG_SHIFTS = (_LONG_SEEDS[:LONG_BITS] | np.uint32(1))[:, None], _LONG_SEEDS[LONG_BITS:][:, None]
 #: Rows of a bucket that are compared with as many others at a time.
-BLOCK_ROWS = 256
+BLOCK_ROWS = 1024
 
 
 def _differing(i: int) -> str:
