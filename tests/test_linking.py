@@ -104,6 +104,21 @@ def test_links_shuffle_whole_households(tables):
     assert shuffles(link.link_women(tables.members, tables.women)) == by_household
 
 
+def test_a_members_own_answers_are_shuffled_side_by_side(tables):
+    members = link.own_columns_first(tables.members, {"survey_id", "hv001", "hv002", "hvidx", "hv103", "hv226", "b16"})
+    assert members.columns == ["hvidx", "hv103", "survey_id", "hv001", "hv002", "hv226"]
+
+
+@pytest.mark.filterwarnings("ignore")
+def test_populations_are_dealt_to_psus_as_recorded(tables, monkeypatch):
+    written = []
+    monkeypatch.setattr("surveyspark.plans.populations.write_and_read", lambda df, name: written.append(df))
+    build_population(tables, WOMEN)
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan[plan.index("RepartitionByExpression"):]
+    assert "hv226" in dealt and "dirtyfuel" not in dealt
+
+
 def test_audited_members_are_shuffled_once(tables):
     found = questionable_records(tables, "members")
     assert shuffles(found) == [["survey_id", "hv001", "hv002"]]
