@@ -138,27 +138,27 @@ FUNNEL_STEPS = (
 def sample_funnel(tables: SurveyTables) -> DataFrame:
     """Row counts after each load, filter and join step, per survey, with what the step does.
 
-    Counts come from separate aggregates of the same lazy plans the
-    populations use (one scan of members yields steps 1, 2 and 7; the
-    children's link yields 4 and 5), so no ``observe`` blocks pushdown.
+    One scan of members yields steps 1, 2 and 7.  The records of each household
+    line are counted before the members are linked to them, so a single link
+    yields the steps of both populations.
     """
     members = tables.members.groupBy("survey_id").agg(
         F.count(F.lit(1)).alias("s1"), F.count_if(F.col("hv103") == 1).alias("s2")
     )
     kids = link.child_record_filter(tables.children)
     s3 = kids.groupBy("survey_id").agg(F.count(F.lit(1)).alias("s3"))
+    # How many birth records and interviews name a line of a household.
+    line = ("survey_id", "v001", "v002", "b16")
+    records = kids.select(*line, F.lit(1).alias("kids"), (F.col("b19") < 60).cast("int").alias("under_five"),
+                          F.lit(0).alias("women")).unionByName(
+        tables.women.select("survey_id", "v001", "v002", F.col("v003").alias("b16"), F.lit(0).alias("kids"),
+                            F.lit(0).alias("under_five"), F.lit(1).alias("women")))
+    records = records.repartition("survey_id", "v001", "v002").groupBy(*line).agg(
+        *(F.sum(c).alias(c) for c in ("kids", "under_five", "women")))
     de_facto = link.de_facto_filter(tables.members).select(*link.MEMBER_KEY)
-    linked = link.link_children(de_facto, kids.select("survey_id", "v001", "v002", "b16", "b19"))
-    s45 = linked.groupBy("survey_id").agg(
-        F.count(F.lit(1)).alias("s4"), F.count_if(F.col("b19") < 60).alias("s5")
-    )
-    women = tables.women.select(*link.WOMAN_KEY)
-    s8 = link.link_women(de_facto, women).groupBy("survey_id").agg(
-        F.count(F.lit(1)).alias("s8")
-    )
-    joined = members.join(s3, "survey_id", "left").join(s45, "survey_id", "left").join(
-        s8, "survey_id", "left"
-    )
+    linked = link.link_children(de_facto, records).groupBy("survey_id").agg(
+        F.sum(F.greatest("kids", F.lit(1))).alias("s4"), F.sum("under_five").alias("s5"), F.sum("women").alias("s8"))
+    joined = members.join(s3, "survey_id", "left").join(linked, "survey_id", "left")
     source = {1: "s1", 2: "s2", 3: "s3", 4: "s4", 5: "s5", 6: "s5", 7: "s2", 8: "s8", 9: "s8"}
     steps = F.inline(F.array(*[
         F.struct(

@@ -12,6 +12,7 @@ from surveyspark.operators.families import with_mothers
 from surveyspark.operators.quality import questionable_records
 from surveyspark.plans.populations import build_population
 from surveyspark.plans.spec import WOMEN
+from surveyspark.plans.study import sample_funnel
 from surveyspark.sources.storage import discard, is_written, shared_dir
 from surveyspark.sources.tables import SurveyTables
 
@@ -119,6 +120,15 @@ def test_populations_are_dealt_to_psus_as_recorded(tables, monkeypatch):
     assert "hv226" in dealt and "dirtyfuel" not in dealt
 
 
+def test_the_sample_log_links_the_members_once(tables):
+    kids = tables.children.unionByName(tables.children.selectExpr("survey_id", "v001", "v002", "b16", "70 AS b19"))
+    funnel = sample_funnel(replace(tables, children=kids.selectExpr("*", "1 AS h31", "1 AS m19", "1 AS m19a")))
+    assert shuffles(funnel).count(["survey_id", "hv001", "hv002"]) == 1
+    steps = {r.step_order: r.n for r in funnel.where("survey_id = 'AA'").collect()}
+    # Line 2 comes twice and has two birth records; an interview names each of the lines 2 and 3.
+    assert [steps[i] for i in range(1, 10)] == [6, 5, 2, 7, 2, 2, 5, 3, 3]
+
+
 def test_audited_members_are_shuffled_once(tables):
     found = questionable_records(tables, "members")
     assert shuffles(found) == [["survey_id", "hv001", "hv002"]]
